@@ -74,9 +74,10 @@ def forward_fill(df: DataFrame, entity: str, order_col: str, value_col: str, out
     w = (Window.partitionBy(entity, "_slice").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df1 = df1.withColumn("_fill_in_slice", F.last(value_col, ignorenulls=True).over(w))
-    per_slice = (df1.filter(F.col(value_col).isNotNull())
-                 .groupBy(entity, "_slice")
-                 .agg(F.max_by(F.col(value_col), F.col(order_col)).alias("_slice_last")))
+    # Every non-empty slice gets a bridge row, even one without a value.
+    present = F.when(F.col(value_col).isNotNull(), F.col(order_col))
+    per_slice = (df1.groupBy(entity, "_slice")
+                 .agg(F.max_by(F.col(value_col), present).alias("_slice_last")))
     ws = (Window.partitionBy(entity).orderBy("_slice")
           .rowsBetween(Window.unboundedPreceding, -1))
     bridge = per_slice.select(entity, "_slice",

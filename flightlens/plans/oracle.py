@@ -1,2 +1,324 @@
-def oracle_queries():
-    return {}
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+Each constant is a self-contained query over views named as the landed
+tables (``state_vectors``, ``anomaly_events``, ``legacy_positions``,
+``sectors``), with the session time zone set to UTC. They are tests of the
+Spark jobs: the rows must agree. Rounding uses ``printf``, which rounds the
+exact binary value half to even, as the jobs do.
+"""
+
+from __future__ import annotations
+
+# White space stripped around callsigns (RE2 syntax).
+_WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+STORED_POSITIONS = f"""
+positions AS (
+  SELECT seq, icao24,
+         nullif(regexp_replace(callsign, '^{_WS}+|{_WS}+$', '', 'g'), '') AS callsign,
+         velocity, heading, to_timestamp(last_contact) AS last_contact, longitude, latitude
+  FROM state_vectors
+  WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
+    AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT coalesce(on_ground, false)
+    AND latitude BETWEEN 38 AND 43 AND longitude BETWEEN -78 AND -70
+  QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY seq) = 1
+)"""
+
+SPEED_PAIRS = STORED_POSITIONS + """,
+pairs AS (
+  SELECT icao24, callsign,
+         lag(velocity) OVER w AS prev_velocity, velocity AS new_velocity,
+         lag(last_contact) OVER w AS prev_contact, last_contact,
+         epoch(last_contact) - epoch(lag(last_contact) OVER w) AS time_gap_seconds
+  FROM positions WHERE velocity IS NOT NULL
+  WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact)
+  QUALIFY lag(last_contact) OVER w IS NOT NULL
+)"""
+
+EVIDENCE = SPEED_PAIRS + """,
+evidence AS (
+  SELECT icao24, callsign, prev_velocity, new_velocity,
+         CAST(printf('%.2f', abs(new_velocity - prev_velocity)) AS DOUBLE) AS delta_v,
+         time_gap_seconds,
+         CAST(printf('%.2f', abs(new_velocity - prev_velocity) / time_gap_seconds) AS DOUBLE)
+           AS implied_accel,
+         2.0 AS threshold, prev_contact, last_contact
+  FROM pairs
+  WHERE time_gap_seconds > 0 AND time_gap_seconds <= 25
+    AND abs(new_velocity - prev_velocity) / time_gap_seconds > 2.0
+)"""
+
+STORED_POSITIONS_SQL = "WITH" + STORED_POSITIONS + " SELECT * FROM positions"
+
+CONSECUTIVE_PAIRS_SQL = "WITH" + SPEED_PAIRS + " SELECT * FROM pairs"
+
+ACCELERATION_OUTLIERS_SQL = "WITH" + SPEED_PAIRS + """
+SELECT * FROM pairs WHERE time_gap_seconds > 0 AND time_gap_seconds <= 25
+  AND abs(new_velocity - prev_velocity) / time_gap_seconds > 2.0"""
+
+ANOMALY_EVIDENCE_SQL = "WITH" + SPEED_PAIRS + """
+SELECT *, CAST(printf('%.2f', abs(new_velocity - prev_velocity)) AS DOUBLE) AS delta_v,
+       CAST(printf('%.2f', abs(new_velocity - prev_velocity) / time_gap_seconds) AS DOUBLE)
+         AS implied_accel, 2.0 AS threshold
+FROM pairs WHERE time_gap_seconds > 0"""
+
+BACKFILL_EVIDENCE_SQL = "WITH" + EVIDENCE + " SELECT * FROM evidence"
+
+CYCLE_EVIDENCE_SQL = "WITH" + STORED_POSITIONS + """,
+win AS (SELECT * FROM positions WHERE velocity IS NOT NULL
+        AND last_contact BETWEEN TIMESTAMPTZ '2026-03-02 17:58:35+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'),
+pairs AS (
+  SELECT icao24, callsign, lag(velocity) OVER w AS prev_velocity, velocity AS new_velocity,
+         lag(last_contact) OVER w AS prev_contact, last_contact,
+         epoch(last_contact) - epoch(lag(last_contact) OVER w) AS time_gap_seconds
+  FROM win WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact)
+  QUALIFY lag(last_contact) OVER w IS NOT NULL)
+SELECT icao24, callsign, prev_velocity, new_velocity,
+       CAST(printf('%.2f', abs(new_velocity - prev_velocity)) AS DOUBLE) AS delta_v,
+       time_gap_seconds,
+       CAST(printf('%.2f', abs(new_velocity - prev_velocity) / time_gap_seconds) AS DOUBLE) AS implied_accel,
+       2.0 AS threshold, prev_contact, last_contact,
+       NOT EXISTS (SELECT 1 FROM anomaly_events a WHERE a.icao24 = p.icao24
+                   AND a.last_contact = p.last_contact) AS is_new
+FROM pairs p WHERE time_gap_seconds > 0 AND time_gap_seconds <= 25
+  AND abs(new_velocity - prev_velocity) / time_gap_seconds > 2.0"""
+
+APPENDED_ANOMALIES_SQL = "WITH" + EVIDENCE + """
+SELECT e.*, TIMESTAMPTZ '2026-03-03 00:00:00+00' AS detected_at FROM evidence e
+WHERE NOT EXISTS (SELECT 1 FROM anomaly_events a WHERE a.icao24 = e.icao24
+                  AND a.last_contact = e.last_contact)"""
+
+DETECTION_COUNTS_SQL = "WITH" + EVIDENCE + """
+SELECT count(*) AS candidates,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM anomaly_events a WHERE a.icao24 = e.icao24
+                                          AND a.last_contact = e.last_contact)) AS new,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM anomaly_events a WHERE a.icao24 = e.icao24
+                                      AND a.last_contact = e.last_contact)) AS known
+FROM evidence e"""
+
+MISSED_ANOMALIES_SQL = "WITH" + EVIDENCE + """
+SELECT coalesce(r.icao24, s.icao24) AS icao24, coalesce(r.last_contact, s.last_contact) AS last_contact,
+       CASE WHEN s.icao24 IS NULL THEN 'recomputed_only' WHEN r.icao24 IS NULL THEN 'stored_only'
+            ELSE 'differs' END AS status
+FROM evidence r FULL OUTER JOIN anomaly_events s
+  ON r.icao24 = s.icao24 AND r.last_contact = s.last_contact
+WHERE r.icao24 IS NULL OR s.icao24 IS NULL
+   OR r.prev_velocity IS DISTINCT FROM s.prev_velocity OR r.new_velocity IS DISTINCT FROM s.new_velocity
+   OR r.delta_v IS DISTINCT FROM s.delta_v OR r.time_gap_seconds IS DISTINCT FROM s.time_gap_seconds
+   OR r.implied_accel IS DISTINCT FROM s.implied_accel"""
+
+THRESHOLD_SWEEP_SQL = "WITH" + SPEED_PAIRS + """,
+acc AS (SELECT icao24, abs(new_velocity - prev_velocity) / time_gap_seconds AS a FROM pairs
+        WHERE time_gap_seconds > 0 AND time_gap_seconds <= 25),
+t AS (SELECT 1.0 + 0.5 * i AS threshold FROM range(9) r(i))
+SELECT t.threshold, count(acc.a) AS anomalies, count(DISTINCT acc.icao24) AS aircraft
+FROM t LEFT JOIN acc ON acc.a > t.threshold GROUP BY t.threshold"""
+
+PAIR_GAP_HISTOGRAM_SQL = "WITH" + SPEED_PAIRS + """
+SELECT CASE WHEN time_gap_seconds <= 60 THEN CAST(time_gap_seconds AS INTEGER) ELSE 61 END AS bucket,
+       count(*) AS pairs,
+       (CASE WHEN time_gap_seconds <= 60 THEN CAST(time_gap_seconds AS INTEGER) ELSE 61 END) <= 25
+         AS within_limit
+FROM pairs GROUP BY ALL"""
+
+WITHIN_BOX_SQL = """SELECT seq, icao24, longitude, latitude FROM state_vectors
+WHERE latitude BETWEEN 38 AND 43 AND longitude BETWEEN -78 AND -70"""
+
+AIRBORNE_SQL = """SELECT seq, icao24, last_contact, on_ground FROM state_vectors
+WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
+  AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT coalesce(on_ground, false)"""
+
+NORMALIZED_SQL = f"""SELECT seq, icao24,
+  nullif(regexp_replace(callsign, '^{_WS}+|{_WS}+$', '', 'g'), '') AS callsign,
+  velocity, heading, to_timestamp(last_contact) AS last_contact, longitude, latitude
+FROM state_vectors
+WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
+  AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT coalesce(on_ground, false)"""
+
+FIRST_OBSERVATIONS_SQL = """SELECT seq, icao24, last_contact, velocity, heading, longitude, latitude
+FROM state_vectors WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY seq) = 1"""
+
+REJECTIONS_SQL = """SELECT DISTINCT seq, icao24,
+  CASE WHEN icao24 IS NULL OR icao24 = '' THEN 'missing_icao24'
+       WHEN last_contact IS NULL THEN 'missing_time'
+       WHEN longitude IS NULL OR latitude IS NULL THEN 'missing_position'
+       WHEN coalesce(on_ground, false) THEN 'on_ground'
+       WHEN NOT (latitude BETWEEN 38 AND 43 AND longitude BETWEEN -78 AND -70) THEN 'outside_box'
+  END AS reason
+FROM state_vectors WHERE reason IS NOT NULL"""
+
+RECENT_POSITIONS_SQL = "WITH" + STORED_POSITIONS + """
+SELECT * FROM positions
+WHERE last_contact BETWEEN TIMESTAMPTZ '2026-03-02 17:58:35+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'"""
+
+ACTIVE_LATEST_SQL = "WITH" + STORED_POSITIONS + """
+SELECT * FROM positions
+WHERE last_contact BETWEEN TIMESTAMPTZ '2026-03-02 17:59:30+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY last_contact DESC) = 1"""
+
+RECENT_ANOMALIES_SQL = """SELECT icao24, callsign, prev_velocity, new_velocity, delta_v, time_gap_seconds,
+  implied_accel, threshold, last_contact, detected_at FROM anomaly_events
+WHERE detected_at BETWEEN TIMESTAMPTZ '2026-03-02 17:55:00+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY detected_at DESC, last_contact DESC) = 1"""
+
+FEED_CHANGES_SQL = "WITH" + STORED_POSITIONS + """,
+cur AS (SELECT DISTINCT icao24 FROM positions WHERE last_contact BETWEEN
+        TIMESTAMPTZ '2026-03-02 17:59:30+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'),
+prev AS (SELECT DISTINCT icao24 FROM positions WHERE last_contact BETWEEN
+         TIMESTAMPTZ '2026-03-02 17:59:20+00' AND TIMESTAMPTZ '2026-03-02 17:59:50+00')
+SELECT coalesce(c.icao24, p.icao24) AS icao24,
+       CASE WHEN p.icao24 IS NULL THEN 'added' WHEN c.icao24 IS NULL THEN 'removed' ELSE 'kept' END AS status
+FROM cur c FULL OUTER JOIN prev p ON c.icao24 = p.icao24"""
+
+ALERT_LINES_SQL = """SELECT icao24, last_contact,
+  'Implied acceleration ' || printf('%.1f', implied_accel) || ' m/s² over ' || printf('%.0f', time_gap_seconds)
+    || 's exceeds the ' || printf('%.1f', threshold) || ' m/s² threshold' AS summary,
+  '[ANOMALY] ' || coalesce(nullif(callsign, ''), 'UNKNOWN') || ' (' || icao24 || '): '
+    || 'Implied acceleration ' || printf('%.1f', implied_accel) || ' m/s² over '
+    || printf('%.0f', time_gap_seconds) || 's exceeds the ' || printf('%.1f', threshold)
+    || ' m/s² threshold' AS alert
+FROM anomaly_events"""
+
+ANOMALY_HOURS_SQL = """SELECT date_trunc('hour', detected_at) AS hour, count(*) AS events,
+  count(DISTINCT icao24) AS aircraft, max(implied_accel) AS max_accel, avg(implied_accel) AS mean_accel
+FROM anomaly_events GROUP BY 1"""
+
+REPEAT_OFFENDERS_SQL = """SELECT icao24, count(*) AS events, min(detected_at) AS first_detected,
+  max(detected_at) AS last_detected, max(implied_accel) AS max_accel,
+  count(DISTINCT callsign) AS callsigns
+FROM anomaly_events GROUP BY icao24 HAVING count(*) >= 2"""
+
+UPGRADED_LEGACY_SQL = """SELECT id AS seq, icao24, callsign, velocity, heading,
+  CAST(last_contact AS TIMESTAMPTZ) AS last_contact, longitude, latitude
+FROM legacy_positions QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY id) = 1"""
+
+MERGED_LEGACY_SQL = "WITH" + STORED_POSITIONS + """,
+up AS (""" + UPGRADED_LEGACY_SQL + """)
+SELECT * FROM up WHERE NOT EXISTS (SELECT 1 FROM positions p WHERE p.icao24 = up.icao24
+                                   AND p.last_contact = up.last_contact)"""
+
+LEGACY_DUPLICATES_SQL = """SELECT icao24, last_contact, count(*) AS copies, min(id) AS kept_id,
+  count(DISTINCT (callsign, velocity, heading, longitude, latitude)) > 1 AS differing
+FROM legacy_positions GROUP BY icao24, last_contact HAVING count(*) >= 2"""
+
+LATE_ARRIVALS_SQL = """WITH v AS (SELECT DISTINCT seq, polled_at, last_contact FROM state_vectors
+                    WHERE last_contact IS NOT NULL),
+d AS (SELECT polled_at, epoch(polled_at) - last_contact AS delay FROM v)
+SELECT date_trunc('hour', polled_at) AS hour, count(*) AS arrivals,
+       count(*) FILTER (WHERE delay > 85) AS late, count(*) FILTER (WHERE delay < 0) AS future,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY 1"""
+
+REPOLL_SQL = f"""WITH v AS (SELECT DISTINCT * EXCLUDE (sensors) FROM state_vectors
+  WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
+    AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT coalesce(on_ground, false)
+    AND latitude BETWEEN 38 AND 43 AND longitude BETWEEN -78 AND -70),
+k AS (SELECT icao24, last_contact, count(*) AS n,
+        count(DISTINCT (velocity, heading, longitude, latitude,
+              nullif(regexp_replace(callsign, '^{_WS}+|{_WS}+$', '', 'g'), ''))) AS variants
+      FROM v GROUP BY 1, 2)
+SELECT icao24, sum(n) AS vectors, count(*) AS keys, sum(n) - count(*) AS repeats,
+       count(*) FILTER (WHERE variants > 1) AS conflicting_keys
+FROM k GROUP BY icao24"""
+
+TRACK_GAPS_SQL = "WITH" + STORED_POSITIONS + """,
+p AS (SELECT icao24, lag(last_contact) OVER w AS gap_start, last_contact AS gap_end,
+        epoch(last_contact) - epoch(lag(last_contact) OVER w) AS gap_seconds,
+        lag(longitude) OVER w AS start_lon, lag(latitude) OVER w AS start_lat,
+        longitude AS end_lon, latitude AS end_lat
+      FROM positions WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact))
+SELECT * FROM p WHERE gap_seconds > 25"""
+
+TRACK_SEGMENTS_SQL = "WITH" + STORED_POSITIONS + """,
+p AS (SELECT icao24, last_contact, velocity,
+        CASE WHEN lag(last_contact) OVER w IS NULL
+               OR epoch(last_contact) - epoch(lag(last_contact) OVER w) > 25 THEN 1 ELSE 0 END AS s
+      FROM positions WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact)),
+q AS (SELECT *, sum(s) OVER (PARTITION BY icao24 ORDER BY last_contact) AS segment_no FROM p)
+SELECT icao24, CAST(segment_no AS INTEGER) AS segment_no, min(last_contact) AS started,
+       max(last_contact) AS ended, count(*) AS positions, max(velocity) AS max_speed
+FROM q GROUP BY icao24, segment_no"""
+
+CALLSIGN_CHANGES_SQL = "WITH" + STORED_POSITIONS + """,
+p AS (SELECT icao24, last_contact, lag(callsign) OVER w AS old_callsign, callsign AS new_callsign
+      FROM positions WHERE callsign IS NOT NULL
+      WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact))
+SELECT * FROM p WHERE old_callsign IS NOT NULL AND old_callsign <> new_callsign"""
+
+DENSITY_GRID_SQL = "WITH" + STORED_POSITIONS + """
+SELECT CAST(floor(CAST(round(longitude * 10000) AS BIGINT) / 1000) AS INTEGER) AS cell_x,
+       CAST(floor(CAST(round(latitude * 10000) AS BIGINT) / 1000) AS INTEGER) AS cell_y,
+       count(*) AS positions, count(DISTINCT icao24) AS aircraft, avg(velocity) AS mean_speed
+FROM positions GROUP BY 1, 2"""
+
+HIDDEN_FLAGS_SQL = "WITH" + STORED_POSITIONS + """,
+la AS (""" + RECENT_ANOMALIES_SQL + """),
+act AS (SELECT DISTINCT icao24 FROM positions WHERE last_contact BETWEEN
+        TIMESTAMPTZ '2026-03-02 17:59:30+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00')
+SELECT la.icao24, la.detected_at, la.implied_accel,
+       (SELECT max(last_contact) FROM positions p WHERE p.icao24 = la.icao24
+        AND p.last_contact <= TIMESTAMPTZ '2026-03-02 18:00:00+00') AS last_heard
+FROM la WHERE la.icao24 NOT IN (SELECT icao24 FROM act)"""
+
+PRUNE_COUNTS_SQL = "WITH" + STORED_POSITIONS + """
+SELECT (SELECT count(*) FROM positions WHERE last_contact < TIMESTAMPTZ '2026-03-02 06:00:00+00')
+         AS positions_pruned,
+       (SELECT count(*) FROM anomaly_events WHERE detected_at < TIMESTAMPTZ '2026-03-02 06:00:00+00')
+         AS anomalies_pruned"""
+
+APPENDED_POSITIONS_SQL = f"""WITH v AS (
+  SELECT seq, polled_at, icao24,
+         nullif(regexp_replace(callsign, '^{_WS}+|{_WS}+$', '', 'g'), '') AS callsign,
+         velocity, heading, to_timestamp(last_contact) AS last_contact, longitude, latitude
+  FROM state_vectors
+  WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
+    AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT coalesce(on_ground, false)
+    AND latitude BETWEEN 38 AND 43 AND longitude BETWEEN -78 AND -70),
+stored AS (SELECT * FROM v WHERE polled_at < TIMESTAMPTZ '2026-03-02 12:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY seq) = 1),
+batch AS (SELECT * FROM v WHERE polled_at >= TIMESTAMPTZ '2026-03-02 12:00:00+00'
+          QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY seq) = 1)
+SELECT seq, icao24, callsign, velocity, heading, last_contact, longitude, latitude FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.icao24 = b.icao24 AND s.last_contact = b.last_contact)"""
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> reference SQL."""
+    return {
+        "load_state_vectors": STORED_POSITIONS_SQL,
+        "within_bbox": WITHIN_BOX_SQL,
+        "airborne_only": AIRBORNE_SQL,
+        "normalize_positions": NORMALIZED_SQL,
+        "dedupe_observations": FIRST_OBSERVATIONS_SQL,
+        "rejected_vectors": REJECTIONS_SQL,
+        "consecutive_pairs": CONSECUTIVE_PAIRS_SQL,
+        "acceleration_outliers": ACCELERATION_OUTLIERS_SQL,
+        "anomaly_evidence": ANOMALY_EVIDENCE_SQL,
+        "detect_anomalies_backfill": BACKFILL_EVIDENCE_SQL,
+        "detect_anomalies_cycle": CYCLE_EVIDENCE_SQL,
+        "append_anomalies": APPENDED_ANOMALIES_SQL,
+        "detection_stats": DETECTION_COUNTS_SQL,
+        "missed_anomalies": MISSED_ANOMALIES_SQL,
+        "threshold_sweep": THRESHOLD_SWEEP_SQL,
+        "pair_gap_histogram": PAIR_GAP_HISTOGRAM_SQL,
+        "recent_window": RECENT_POSITIONS_SQL,
+        "latest_positions": ACTIVE_LATEST_SQL,
+        "latest_anomalies": RECENT_ANOMALIES_SQL,
+        "feed_changes": FEED_CHANGES_SQL,
+        "anomaly_alerts": ALERT_LINES_SQL,
+        "anomaly_hourly_counts": ANOMALY_HOURS_SQL,
+        "repeat_offenders": REPEAT_OFFENDERS_SQL,
+        "upgrade_legacy_positions": UPGRADED_LEGACY_SQL,
+        "merge_legacy_positions": MERGED_LEGACY_SQL,
+        "legacy_duplicates_report": LEGACY_DUPLICATES_SQL,
+        "late_arrivals": LATE_ARRIVALS_SQL,
+        "repoll_report": REPOLL_SQL,
+        "reporting_gaps": TRACK_GAPS_SQL,
+        "track_segments": TRACK_SEGMENTS_SQL,
+        "callsign_changes": CALLSIGN_CHANGES_SQL,
+        "position_density_grid": DENSITY_GRID_SQL,
+        "hidden_flags": HIDDEN_FLAGS_SQL,
+        "prune_history": PRUNE_COUNTS_SQL,
+        "append_positions": APPENDED_POSITIONS_SQL,
+    }

@@ -96,20 +96,23 @@ def fleet_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("flagged", F.lit(0)).cast("long").alias("flagged")))
 
 
-def _replay_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk the per-tick candidates in tick order with the remembered set."""
-    pdf = pdf.sort_values("tick")
-    seen: set = set()
-    out = []
-    for tick, icao24, detected_at in zip(pdf["tick"], pdf["icao24"], pdf["detected_at"]):
-        key = (icao24, detected_at)
-        if key in seen:
-            continue
-        out.append((tick, icao24, detected_at))
-        if len(seen) > ALERT_MEMORY:
-            seen = set()
-        seen.add(key)
-    return pd.DataFrame(out, columns=["tick", "icao24", "detected_at"])
+def alert_walker(memory: int = ALERT_MEMORY):
+    """The sequential alert walk over per-tick candidates, as a closure so
+    that it is shipped to executors by value."""
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("tick")
+        seen: set = set()
+        out = []
+        for tick, icao24, detected_at in zip(pdf["tick"], pdf["icao24"], pdf["detected_at"]):
+            key = (icao24, detected_at)
+            if key in seen:
+                continue
+            out.append((tick, icao24, detected_at))
+            if len(seen) > memory:
+                seen = set()
+            seen.add(key)
+        return pd.DataFrame(out, columns=["tick", "icao24", "detected_at"])
+    return walk
 
 
 def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +124,9 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = (shown.groupBy("tick").agg(F.max(F.struct("detected_at", "icao24")).alias("_c"))
             .select(F.lit(0).alias("_replay"), "tick", F.col("_c.icao24").alias("icao24"),
                     F.col("_c.detected_at").alias("detected_at")))
+    walk = alert_walker()
     return (cand.groupBy("_replay")
-            .applyInPandas(lambda pdf: _replay_alerts(pdf.drop(columns=["_replay"])),
+            .applyInPandas(lambda pdf: walk(pdf.drop(columns=["_replay"])),
                            "tick timestamp, icao24 string, detected_at timestamp"))
 
 
