@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.config import ACTIVE_WINDOW_S, ANOMALY_TTL_S
 from flightlens.functions.text import anomaly_summary, fixed
 from flightlens.operators.recency import latest_anomalies, latest_positions
-from flightlens.operators.spatial import DEFAULT_CELL_DEGREES, assign_sectors
+from flightlens.operators.spatial import DEFAULT_CELL_DEGREES, SectorIndex, assign_sectors
 
 EVIDENCE_FIELDS = ["prev_velocity", "new_velocity", "delta_v", "time_gap_seconds",
                    "implied_accel", "threshold"]
@@ -37,7 +37,7 @@ def annotate_flights(latest: DataFrame, anomalies: DataFrame, with_summary: bool
         F.when(matched, F.struct(*fields)).alias("anomaly"))
 
 
-def flight_feed(positions: DataFrame, anomalies: DataFrame, sectors: DataFrame,
+def flight_feed(positions: DataFrame, anomalies: DataFrame, sectors: "DataFrame | SectorIndex",
                 as_of: dt.datetime, active_window: float = ACTIVE_WINDOW_S,
                 ttl: float = ANOMALY_TTL_S,
                 cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:

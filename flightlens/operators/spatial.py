@@ -14,6 +14,8 @@ by cell, with an optional salt that spreads a busy cell over several tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,24 @@ def index_size_bytes(index: DataFrame) -> int:
     return int((row["cells"] or 0) * _CELL_BYTES + (row["edges"] or 0) * _EDGE_BYTES)
 
 
+@dataclass(frozen=True)
+class SectorIndex:
+    """A materialised grid index and its estimated size in bytes."""
+
+    cells: DataFrame
+    size_bytes: int
+    cell_degrees: float
+
+
+def build_sector_index(sectors: DataFrame,
+                       cell_degrees: float = DEFAULT_CELL_DEGREES) -> SectorIndex:
+    """Build the grid index once: it is checkpointed to the shared checkpoint
+    folder (cutting the WKT-parsing lineage) and its size measured, so joins
+    reuse it without recomputing either."""
+    cells = sector_index(sectors, cell_degrees).checkpoint(eager=True)
+    return SectorIndex(cells, index_size_bytes(cells), cell_degrees)
+
+
 def _first_containing(candidates: Column, x: Column, y: Column) -> Column:
     inside = F.filter(candidates, lambda s: (
         (x > s.min_lon) & (x < s.max_lon) & (y > s.min_lat) & (y < s.max_lat)
@@ -65,19 +85,26 @@ def _first_containing(candidates: Column, x: Column, y: Column) -> Column:
     return F.get(inside, 0)
 
 
-def assign_sectors(points: DataFrame, sectors: DataFrame,
+def assign_sectors(points: DataFrame, sectors: DataFrame | SectorIndex,
                    cell_degrees: float = DEFAULT_CELL_DEGREES, strategy: str = "auto",
                    salt_buckets: int = 1, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
                    lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Add ``sector_id``, ``sector_code`` and ``sector_name`` of the
     lowest-id sector strictly containing each point (nulls when none).
 
-    ``strategy`` is ``"broadcast"``, ``"shuffle"`` or ``"auto"`` (broadcast
-    when the index's estimated size is under ``broadcast_limit``).
+    ``sectors`` is the sector dimension or an index built from it by
+    :func:`build_sector_index`. ``strategy`` is ``"broadcast"``, ``"shuffle"``
+    or ``"auto"`` (broadcast when the index's estimated size is under
+    ``broadcast_limit``).
     """
-    index = sector_index(sectors, cell_degrees)
+    if isinstance(sectors, SectorIndex):
+        index, cell_degrees = sectors.cells, sectors.cell_degrees
+        size = sectors.size_bytes
+    else:
+        index = sector_index(sectors, cell_degrees)
+        size = index_size_bytes(index) if strategy == "auto" else 0
     if strategy == "auto":
-        strategy = "broadcast" if index_size_bytes(index) <= broadcast_limit else "shuffle"
+        strategy = "broadcast" if size <= broadcast_limit else "shuffle"
     x, y = F.col(lon), F.col(lat)
     pts = points.withColumn("_cx", _cell(x, cell_degrees)).withColumn("_cy", _cell(y, cell_degrees))
     idx = index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
@@ -100,13 +127,14 @@ def assign_sectors(points: DataFrame, sectors: DataFrame,
                     F.col("_hit.name").alias("sector_name")))
 
 
-def classify_sector(points: DataFrame, sectors: DataFrame,
+def classify_sector(points: DataFrame, sectors: DataFrame | SectorIndex,
                     cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Sector of every point; the index is broadcast when its size allows."""
     return assign_sectors(points, sectors, cell_degrees, strategy="auto")
 
 
-def classify_sector_grid(points: DataFrame, sectors: DataFrame, cell_degrees: float = 0.1,
+def classify_sector_grid(points: DataFrame, sectors: DataFrame | SectorIndex,
+                         cell_degrees: float = 0.1,
                          salt_buckets: int = 8) -> DataFrame:
     """Same rows as :func:`classify_sector`, for sector tables too large to
     copy to every worker: a salted shuffle join on grid cells."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.time import utc
-from flightlens.session import use_utc
+from flightlens.operators.spatial import DEFAULT_CELL_DEGREES, SectorIndex, build_sector_index
+from flightlens.session import use_utc, work_path
 from flightlens.sources.sectors import load_sectors
 from flightlens.sources.state_vectors import load_state_vectors
 from flightlens.sources.tables import read_table
@@ -29,10 +30,29 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_state_vectors(vectors(spark, data_dir))
 
 
+# Sector dimension and grid indexes, loaded once per session and data folder.
+_DIMENSIONS: dict = {}
+
+
 def sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sector dimension, loaded from the raw outlines."""
+    """The sector dimension, loaded from the raw outlines once per session and
+    stored in the shared work folder, as a deployment keeps it as a table."""
     use_utc(spark)
-    return load_sectors(read_table(spark, data_dir, "sectors"))
+    key = (id(spark), data_dir, "sectors")
+    if key not in _DIMENSIONS:
+        path = work_path(spark, "sectors")
+        load_sectors(read_table(spark, data_dir, "sectors")).write.parquet(path)
+        _DIMENSIONS[key] = path
+    return spark.read.parquet(_DIMENSIONS[key])
+
+
+def sector_grid(spark: SparkSession, data_dir: str,
+                cell_degrees: float = DEFAULT_CELL_DEGREES) -> SectorIndex:
+    """The grid index of the sector dimension, built once per session."""
+    key = (id(spark), data_dir, "grid", cell_degrees)
+    if key not in _DIMENSIONS:
+        _DIMENSIONS[key] = build_sector_index(sectors(spark, data_dir), cell_degrees)
+    return _DIMENSIONS[key]
 
 
 def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:

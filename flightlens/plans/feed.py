@@ -12,7 +12,7 @@ from flightlens.operators.feed import (annotate_flights as _annotate, feed_chang
                                        fleet_summary as _summary, newest_anomaly as _newest)
 from flightlens.operators.recency import (latest_anomalies as _latest_anomalies,
                                           latest_positions as _latest_positions, recent)
-from flightlens.plans.common import AS_OF, PREVIOUS_REFRESH, anomaly_log, positions, sectors
+from flightlens.plans.common import AS_OF, PREVIOUS_REFRESH, anomaly_log, positions, sector_grid
 from flightlens.session import work_path
 from flightlens.sinks.geojson import flights_geojson
 from flightlens.sinks.tables import PART, prune_history as _prune, write_table
@@ -43,7 +43,7 @@ def annotate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(positions(spark, data_dir), anomaly_log(spark, data_dir),
-                 sectors(spark, data_dir), AS_OF)
+                 sector_grid(spark, data_dir), AS_OF)
 
 
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:

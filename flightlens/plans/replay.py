@@ -23,7 +23,8 @@ from flightlens.operators.kinematics import (acceleration_outliers, anomaly_evid
 from flightlens.operators.sequence import with_previous
 from flightlens.operators.spatial import classify_sector
 from flightlens.operators.validity import in_box, is_airborne_valid
-from flightlens.plans.common import REPLAY_END, REPLAY_START, anomaly_log, positions, sectors, vectors
+from flightlens.plans.common import (REPLAY_END, REPLAY_START, anomaly_log, positions,
+                                      sector_grid, vectors)
 from flightlens.schemas import EVIDENCE_COLUMNS
 
 _US = 1_000_000
@@ -47,7 +48,7 @@ def _tick_ts(k: Column, start: dt.datetime, step_s: int) -> Column:
     return F.timestamp_micros(F.lit(_us(start)) + k * F.lit(step_s * _US))
 
 
-def feed_at_ticks(pos: DataFrame, anomalies: DataFrame, secs: DataFrame,
+def feed_at_ticks(pos: DataFrame, anomalies: DataFrame, secs,
                   start: dt.datetime = REPLAY_START, end: dt.datetime = REPLAY_END,
                   step_s: int = REFRESH_S, active_window: float = ACTIVE_WINDOW_S,
                   ttl: float = ANOMALY_TTL_S) -> DataFrame:
@@ -76,7 +77,7 @@ def feed_at_ticks(pos: DataFrame, anomalies: DataFrame, secs: DataFrame,
 
 def feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_at_ticks(positions(spark, data_dir), anomaly_log(spark, data_dir),
-                         sectors(spark, data_dir))
+                         sector_grid(spark, data_dir))
 
 
 def tick_table(spark: SparkSession, start: dt.datetime = REPLAY_START,

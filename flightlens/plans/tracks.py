@@ -10,7 +10,7 @@ from flightlens.functions.time import seconds_between
 from flightlens.operators.kinematics import detect_anomalies
 from flightlens.operators.sequence import forward_fill, with_previous
 from flightlens.operators.spatial import classify_sector
-from flightlens.plans.common import positions, sectors
+from flightlens.plans.common import positions, sector_grid
 
 
 def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def aircraft_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     segs = segments(pos).groupBy("icao24").agg(F.count("*").alias("segments"))
     anomalies = detect_anomalies(pos).groupBy("icao24").agg(F.count("*").alias("anomalies"))
     located = classify_sector(pos.select("icao24", "last_contact", "longitude", "latitude"),
-                              sectors(spark, data_dir))
+                              sector_grid(spark, data_dir))
     visited = (located.filter(F.col("sector_code").isNotNull())
                .select("icao24", "sector_code").distinct()
                .groupBy("icao24").agg(F.count("*").alias("sectors")))

@@ -21,7 +21,7 @@ from flightlens.sources.state_vectors import load_state_vectors
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, positions_path: str,
-                  anomalies: DataFrame, sectors: DataFrame, work: str) -> None:
+                  anomalies: DataFrame, sectors, work: str) -> None:
     as_of = batch.agg(F.max("polled_at")).first()[0]
     if as_of is None:
         return
@@ -42,7 +42,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, position
 
 
 def start_feed_stream(spark: SparkSession, vectors: DataFrame, anomalies: DataFrame,
-                      sectors: DataFrame, positions_path: str, work: str,
+                      sectors, positions_path: str, work: str,
                       available_now: bool = True) -> StreamingQuery:
     writer = (vectors.writeStream
               .foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, positions_path,
