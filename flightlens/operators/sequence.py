@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 DEFAULT_SLICE_S = 3600
 
 
+def _slice_of(order_col: str, slice_seconds: int):
+    return F.floor(F.unix_micros(F.col(order_col)) / F.lit(slice_seconds * 1_000_000)).cast("long")
+
+
 def with_previous(df: DataFrame, entity: str, order_col: str, carry: Sequence[str],
                   slice_seconds: int = DEFAULT_SLICE_S, prefix: str = "prev_",
                   with_next: bool = False) -> DataFrame:
@@ -27,24 +31,24 @@ def with_previous(df: DataFrame, entity: str, order_col: str, carry: Sequence[st
     (a timestamp, unique per entity). With ``with_next``, also add ``next_``
     columns from the following row."""
     cols = list(dict.fromkeys([order_col, *carry]))
-    slice_col = F.floor(F.unix_micros(F.col(order_col)) / F.lit(slice_seconds * 1_000_000)).cast("long")
+    slice_col = _slice_of(order_col, slice_seconds)
     df1 = df.withColumn("_slice", slice_col)
     w = Window.partitionBy(entity, "_slice").orderBy(order_col)
     df1 = df1.withColumn("_pos", F.row_number().over(w))
-    df1 = df1.withColumn("_is_last", F.lead(F.col(order_col)).over(w).isNull())
+    if with_next:
+        df1 = df1.withColumn("_is_last", F.lead(F.col(order_col)).over(w).isNull())
     for c in cols:
         df1 = df1.withColumn(f"_lag_{c}", F.lag(c).over(w))
         if with_next:
             df1 = df1.withColumn(f"_lead_{c}", F.lead(c).over(w))
 
+    # Per (entity, slice): its first and last row. This is an aggregate of the
+    # input, combined on the map side, so only about one row per entity and
+    # slice and task is shuffled for it.
     edge_struct = F.struct(*[F.col(c).alias(c) for c in cols])
-    slices = df1.filter(F.col("_is_last") | (F.col("_pos") == 1)).select(
-        entity, "_slice", F.col("_is_last"), (F.col("_pos") == 1).alias("_is_first"),
-        edge_struct.alias("_row"))
-    # Per (entity, slice): its last row and its first row.
-    per_slice = slices.groupBy(entity, "_slice").agg(
-        F.max(F.when(F.col("_is_last"), F.col("_row"))).alias("_last"),
-        F.max(F.when(F.col("_is_first"), F.col("_row"))).alias("_first"))
+    per_slice = (df.withColumn("_slice", slice_col).groupBy(entity, "_slice")
+                 .agg(F.max_by(edge_struct, F.col(order_col)).alias("_last"),
+                      F.min_by(edge_struct, F.col(order_col)).alias("_first")))
     ws = Window.partitionBy(entity).orderBy("_slice")
     bridge = per_slice.select(
         entity, "_slice",
@@ -58,9 +62,9 @@ def with_previous(df: DataFrame, entity: str, order_col: str, carry: Sequence[st
         if with_next:
             out = out.withColumn("next_" + c, F.when(F.col("_is_last"), F.col("_carry_next")[c])
                                  .otherwise(F.col(f"_lead_{c}")))
-    drop = ["_slice", "_pos", "_is_last", "_carry_prev", *[f"_lag_{c}" for c in cols]]
+    drop = ["_slice", "_pos", "_carry_prev", *[f"_lag_{c}" for c in cols]]
     if with_next:
-        drop += ["_carry_next", *[f"_lead_{c}" for c in cols]]
+        drop += ["_is_last", "_carry_next", *[f"_lead_{c}" for c in cols]]
     return out.drop(*drop)
 
 
@@ -69,14 +73,14 @@ def forward_fill(df: DataFrame, entity: str, order_col: str, value_col: str, out
     """Add ``out_col``: the last non-null ``value_col`` of the same ``entity``
     at or before each row by ``order_col``, computed per time slice with a
     small per-slice bridge (see :func:`with_previous`)."""
-    slice_col = F.floor(F.unix_micros(F.col(order_col)) / F.lit(slice_seconds * 1_000_000)).cast("long")
+    slice_col = _slice_of(order_col, slice_seconds)
     df1 = df.withColumn("_slice", slice_col)
     w = (Window.partitionBy(entity, "_slice").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df1 = df1.withColumn("_fill_in_slice", F.last(value_col, ignorenulls=True).over(w))
     # Every non-empty slice gets a bridge row, even one without a value.
     present = F.when(F.col(value_col).isNotNull(), F.col(order_col))
-    per_slice = (df1.groupBy(entity, "_slice")
+    per_slice = (df.withColumn("_slice", slice_col).groupBy(entity, "_slice")
                  .agg(F.max_by(F.col(value_col), present).alias("_slice_last")))
     ws = (Window.partitionBy(entity).orderBy("_slice")
           .rowsBetween(Window.unboundedPreceding, -1))

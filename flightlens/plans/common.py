@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.functions.time import utc
 from flightlens.operators.spatial import DEFAULT_CELL_DEGREES, SectorIndex, build_sector_index
 from flightlens.session import use_utc, work_path
+from flightlens.sinks.tables import PART, write_table
 from flightlens.sources.sectors import load_sectors
 from flightlens.sources.state_vectors import load_state_vectors
 from flightlens.sources.tables import read_table
@@ -20,18 +24,45 @@ REPLAY_START = utc(2026, 3, 2, 0, 0, 0)
 REPLAY_END = utc(2026, 3, 2, 23, 59, 50)
 
 
+# Stored tables (positions, sector dimension, grid indexes), built once per
+# session and data folder.
+_DIMENSIONS: dict = {}
+
+
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "state_vectors")
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored positions: validated, boxed, normalised, first write wins."""
-    return load_state_vectors(vectors(spark, data_dir))
+    """The positions table (validated, boxed, normalised, first write wins).
 
+    As in a deployment, where ingest maintains the table and analytics read
+    it, the table is built from the landed vectors once per session and data
+    folder and stored hour-partitioned, files sorted by aircraft and time, in
+    the shared work folder.
+    """
+    return spark.read.parquet(stored_positions_path(spark, data_dir)).drop(PART)
 
-# Sector dimension and grid indexes, loaded once per session and data folder.
-_DIMENSIONS: dict = {}
+
+def positions_between(spark: SparkSession, data_dir: str, lo: dt.datetime,
+                      hi: dt.datetime) -> DataFrame:
+    """Stored positions with ``lo <= last_contact <= hi``, reading only the
+    hour partitions that can hold them."""
+    table = spark.read.parquet(stored_positions_path(spark, data_dir))
+    lo_h, hi_h = int(lo.timestamp() // 3600), int(hi.timestamp() // 3600)
+    return (table.filter(F.col(PART).between(lo_h, hi_h))
+            .filter(F.col("last_contact").between(F.lit(lo), F.lit(hi))).drop(PART))
+
+
+def stored_positions_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored positions table (hour-partitioned)."""
+    key = (id(spark), data_dir, "positions")
+    if key not in _DIMENSIONS:
+        path = work_path(spark, "positions")
+        write_table(load_state_vectors(vectors(spark, data_dir)), path, "last_contact")
+        _DIMENSIONS[key] = path
+    return _DIMENSIONS[key]
 
 
 def sectors(spark: SparkSession, data_dir: str) -> DataFrame:

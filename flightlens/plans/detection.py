@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from flightlens.operators.kinematics import (acceleration_outliers as _outliers,
                                              anomaly_evidence as _evidence,
                                              consecutive_pairs as _pairs,
                                              detect_anomalies, implied_acceleration)
-from flightlens.plans.common import AS_OF, anomaly_log, positions
+from flightlens.plans.common import AS_OF, anomaly_log, positions, positions_between
 from flightlens.schemas import ANOMALY_COLUMNS, EVIDENCE_COLUMNS, KEY, PAIR_COLUMNS
 from flightlens.session import work_path
 from flightlens.sinks.tables import append_anomalies as _append
@@ -64,8 +66,8 @@ def detect_anomalies_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_evidence(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """One detection cycle at ``as_of`` with ``is_new`` against the log."""
-    evidence = detect_anomalies(positions(spark, data_dir), ACCEL_THRESHOLD, MAX_GAP_S,
-                                as_of=as_of, lookback=LOOKBACK_S)
+    window = positions_between(spark, data_dir, as_of - dt.timedelta(seconds=LOOKBACK_S), as_of)
+    evidence = detect_anomalies(window, ACCEL_THRESHOLD, MAX_GAP_S, as_of=as_of, lookback=LOOKBACK_S)
     lo = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(LOOKBACK_S)} SECONDS")
     known = (anomaly_log(spark, data_dir)
              .filter((F.col("last_contact") >= lo) & (F.col("last_contact") <= F.lit(as_of)))

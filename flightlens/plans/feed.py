@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.config import ANOMALY_TTL_S, LOOKBACK_S
+from flightlens.config import ACTIVE_WINDOW_S, ANOMALY_TTL_S, LOOKBACK_S
 from flightlens.functions.time import utc
 from flightlens.operators.feed import (annotate_flights as _annotate, feed_changes as _changes,
                                        flight_feed as _feed, flight_report as _report,
                                        fleet_summary as _summary, newest_anomaly as _newest)
 from flightlens.operators.recency import (latest_anomalies as _latest_anomalies,
                                           latest_positions as _latest_positions, recent)
-from flightlens.plans.common import AS_OF, PREVIOUS_REFRESH, anomaly_log, positions, sector_grid
+from flightlens.plans.common import (AS_OF, PREVIOUS_REFRESH, anomaly_log, positions,
+                                     positions_between, sector_grid, stored_positions_path)
 from flightlens.session import work_path
 from flightlens.sinks.geojson import flights_geojson
 from flightlens.sinks.tables import PART, prune_history as _prune, write_table
@@ -21,12 +24,17 @@ from flightlens.sinks.tables import PART, prune_history as _prune, write_table
 PRUNE_AS_OF = utc(2026, 3, 3, 6, 0, 0)
 
 
+def _window(spark: SparkSession, data_dir: str, as_of, seconds: float) -> DataFrame:
+    """Stored positions of the trailing window, read from its hour partitions only."""
+    return positions_between(spark, data_dir, as_of - dt.timedelta(seconds=seconds), as_of)
+
+
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recent(positions(spark, data_dir), "last_contact", AS_OF, LOOKBACK_S)
+    return recent(_window(spark, data_dir, AS_OF, LOOKBACK_S), "last_contact", AS_OF, LOOKBACK_S)
 
 
 def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest_positions(positions(spark, data_dir), AS_OF)
+    return _latest_positions(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), AS_OF)
 
 
 def latest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +44,18 @@ def latest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = _latest_positions(positions(spark, data_dir), AS_OF).select(
+    latest = _latest_positions(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), AS_OF).select(
         "icao24", "callsign", "velocity", "heading", "last_contact", "longitude", "latitude")
     return _annotate(latest, _latest_anomalies(anomaly_log(spark, data_dir), AS_OF))
 
 
 def flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed(positions(spark, data_dir), anomaly_log(spark, data_dir),
+    return _feed(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), anomaly_log(spark, data_dir),
                  sector_grid(spark, data_dir), AS_OF)
 
 
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    pos = positions(spark, data_dir)
+    pos = _window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S + (AS_OF - PREVIOUS_REFRESH).total_seconds())
     return _changes(_latest_positions(pos, PREVIOUS_REFRESH), _latest_positions(pos, AS_OF))
 
 
@@ -76,7 +84,7 @@ def sector_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent anomalies of aircraft no longer active, with when each was last heard."""
     pos = positions(spark, data_dir)
-    active = _latest_positions(pos, AS_OF).select("icao24")
+    active = _latest_positions(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), AS_OF).select("icao24")
     hidden = (_latest_anomalies(anomaly_log(spark, data_dir), AS_OF, ANOMALY_TTL_S)
               .join(active, "icao24", "left_anti").select("icao24", "detected_at", "implied_accel"))
     heard = (pos.filter(F.col("last_contact") <= F.lit(AS_OF)).join(hidden.select("icao24"), "icao24", "left_semi")
@@ -87,8 +95,7 @@ def hidden_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store positions and the anomaly log, then apply 24 h retention at
     PRUNE_AS_OF, writing the surviving rows as new table versions."""
-    pos_path, log_path = work_path(spark, "positions"), work_path(spark, "anomalies")
-    write_table(positions(spark, data_dir), pos_path, "last_contact")
+    pos_path, log_path = stored_positions_path(spark, data_dir), work_path(spark, "anomalies")
     write_table(anomaly_log(spark, data_dir), log_path, "detected_at")
     return _prune(spark, pos_path, log_path, PRUNE_AS_OF,
                   work_path(spark, "positions"), work_path(spark, "anomalies"))

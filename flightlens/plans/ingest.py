@@ -11,7 +11,7 @@ from flightlens.operators.dedupe import dedupe_observations as _dedupe
 from flightlens.operators.validity import (airborne_only as _airborne, in_box,
                                            is_airborne_valid, normalize_positions as _normalize,
                                            rejection_reason, within_bbox as _within)
-from flightlens.plans.common import positions, vectors
+from flightlens.plans.common import vectors
 from flightlens.session import use_utc, work_path
 from flightlens.sinks.tables import append_positions as _append
 from flightlens.sources.snapshots import (decode_vectors as _decode, elements_as_json,
@@ -27,7 +27,7 @@ APPEND_SPLIT = utc(2026, 3, 2, 12, 0, 0)
 
 def load_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions table from landed state vectors."""
-    return positions(spark, data_dir)
+    return _load(vectors(spark, data_dir))
 
 
 def within_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
