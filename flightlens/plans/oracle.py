@@ -24,7 +24,7 @@ positions AS (
   QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY seq) = 1
 )"""
 
-SPEED_PAIRS = STORED_POSITIONS + """,
+_PAIRS_CTE = """
 pairs AS (
   SELECT icao24, callsign,
          lag(velocity) OVER w AS prev_velocity, velocity AS new_velocity,
@@ -35,7 +35,7 @@ pairs AS (
   QUALIFY lag(last_contact) OVER w IS NOT NULL
 )"""
 
-EVIDENCE = SPEED_PAIRS + """,
+_EVIDENCE_CTE = """
 evidence AS (
   SELECT icao24, callsign, prev_velocity, new_velocity,
          CAST(printf('%.2f', abs(new_velocity - prev_velocity)) AS DOUBLE) AS delta_v,
@@ -48,6 +48,10 @@ evidence AS (
     AND abs(new_velocity - prev_velocity) / time_gap_seconds > 2.0
 )"""
 
+SPEED_PAIRS = STORED_POSITIONS + "," + _PAIRS_CTE
+
+EVIDENCE = SPEED_PAIRS + "," + _EVIDENCE_CTE
+
 STORED_POSITIONS_SQL = "WITH" + STORED_POSITIONS + " SELECT * FROM positions"
 
 CONSECUTIVE_PAIRS_SQL = "WITH" + SPEED_PAIRS + " SELECT * FROM pairs"
@@ -283,6 +287,125 @@ SELECT seq, icao24, callsign, velocity, heading, last_contact, longitude, latitu
 WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.icao24 = b.icao24 AND s.last_contact = b.last_contact)"""
 
 
+# --- sectors ------------------------------------------------------------------
+
+# A valid outline (RE2): POLYGON, one or more rings of at least one "x y" point.
+_NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_POINT = rf"{_NUM}\s+{_NUM}"
+_RING = rf"\(\s*{_POINT}(?:\s*,\s*{_POINT})*\s*\)"
+_POLYGON = rf"(?is)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
+
+SECTOR_DIMENSION = f"""
+sector_text AS (
+  SELECT sector_id, code, name, regexp_extract_all(wkt, '\\(([^()]*)\\)', 1) AS ring_texts
+  FROM sectors WHERE wkt IS NOT NULL AND regexp_full_match(wkt, '{_POLYGON}')
+),
+sector_rings AS (
+  SELECT sector_id, code, name,
+         list_transform(ring_texts, lambda t: list_transform(
+           string_split(trim(regexp_replace(t, '\\s+', ' ', 'g')), ','),
+           lambda p: {{'x': CAST(string_split(trim(p), ' ')[1] AS DOUBLE),
+                 'y': CAST(string_split(trim(p), ' ')[2] AS DOUBLE)}})) AS rings
+  FROM sector_text
+),
+sector_dim AS (
+  SELECT * FROM sector_rings
+  WHERE list_bool_and(list_transform(rings, lambda r: len(r) >= 4 AND r[1].x = r[-1].x AND r[1].y = r[-1].y))
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY sector_id) = 1
+),
+sector_points AS (
+  SELECT sector_id, ring_no, i, rings[ring_no][i].x AS x, rings[ring_no][i].y AS y
+  FROM (SELECT sector_id, rings, unnest(generate_series(1, len(rings))) AS ring_no FROM sector_dim),
+       LATERAL (SELECT unnest(generate_series(1, len(rings[ring_no]))) AS i)
+),
+sector_edges AS (
+  SELECT a.sector_id, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+  FROM sector_points a JOIN sector_points b
+    ON a.sector_id = b.sector_id AND a.ring_no = b.ring_no AND b.i = a.i + 1
+),
+sector_box AS (
+  SELECT d.sector_id, d.code, d.name, min(p.x) AS min_lon, min(p.y) AS min_lat,
+         max(p.x) AS max_lon, max(p.y) AS max_lat
+  FROM sector_dim d JOIN sector_points p USING (sector_id) GROUP BY ALL
+)"""
+
+# Every stored position with the lowest-id sector strictly containing it.
+POSITION_SECTORS = STORED_POSITIONS + "," + SECTOR_DIMENSION + """,
+candidates AS (
+  SELECT p.icao24, p.last_contact, p.longitude AS x, p.latitude AS y, b.sector_id
+  FROM positions p JOIN sector_box b
+    ON p.longitude > b.min_lon AND p.longitude < b.max_lon
+   AND p.latitude > b.min_lat AND p.latitude < b.max_lat
+),
+tests AS (
+  SELECT c.icao24, c.last_contact, c.sector_id,
+         sum(CASE WHEN (e.y1 > c.y) <> (e.y2 > c.y)
+                   AND (((e.x2 - e.x1) * (c.y - e.y1) - (e.y2 - e.y1) * (c.x - e.x1)) > 0) = (e.y2 > e.y1)
+                  THEN 1 ELSE 0 END) AS crossings,
+         bool_or(((e.x2 - e.x1) * (c.y - e.y1) - (e.y2 - e.y1) * (c.x - e.x1)) = 0
+                 AND c.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND c.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+  FROM candidates c JOIN sector_edges e USING (sector_id)
+  GROUP BY c.icao24, c.last_contact, c.sector_id
+),
+winner AS (
+  SELECT icao24, last_contact, min(sector_id) AS sector_id FROM tests
+  WHERE crossings % 2 = 1 AND NOT on_edge GROUP BY icao24, last_contact
+),
+located AS (
+  SELECT p.*, w.sector_id, b.code AS sector_code, b.name AS sector_name
+  FROM positions p LEFT JOIN winner w USING (icao24, last_contact)
+  LEFT JOIN sector_box b ON b.sector_id = w.sector_id
+)"""
+
+CLASSIFIED_POSITIONS_SQL = "WITH" + POSITION_SECTORS + """
+SELECT icao24, last_contact, longitude, latitude, sector_id, sector_code, sector_name FROM located"""
+
+SECTOR_BOUNDS_SQL = "WITH" + SECTOR_DIMENSION + """
+SELECT sector_id, code, min_lon, min_lat, max_lon, max_lat,
+       (min_lon + max_lon) / 2 AS center_lon, (min_lat + max_lat) / 2 AS center_lat
+FROM sector_box"""
+
+BOX_OVERLAPS_SQL = "WITH" + SECTOR_DIMENSION + """
+SELECT a.sector_id AS a_id, b.sector_id AS b_id, a.code AS a_code, b.code AS b_code
+FROM sector_box a JOIN sector_box b ON a.sector_id < b.sector_id
+ AND a.min_lon < b.max_lon AND b.min_lon < a.max_lon AND a.min_lat < b.max_lat AND b.min_lat < a.max_lat"""
+
+SECTOR_HOURLY_TRAFFIC_SQL = "WITH" + POSITION_SECTORS + """
+SELECT sector_code, date_trunc('hour', last_contact) AS hour, count(*) AS positions,
+       count(DISTINCT icao24) AS aircraft
+FROM located WHERE sector_code IS NOT NULL GROUP BY 1, 2"""
+
+SECTOR_DWELL_SQL = "WITH" + POSITION_SECTORS + """,
+seq AS (SELECT icao24, last_contact, sector_code,
+          lag(sector_code) OVER w AS prev_code,
+          epoch(last_contact) - epoch(lag(last_contact) OVER w) AS gap
+        FROM located WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact))
+SELECT icao24, sector_code, count(*) AS positions, min(last_contact) AS first_seen,
+       max(last_contact) AS last_seen,
+       coalesce(sum(gap) FILTER (WHERE prev_code = sector_code AND gap <= 25), 0.0) AS dwell_seconds
+FROM seq WHERE sector_code IS NOT NULL GROUP BY icao24, sector_code"""
+
+SECTOR_TRANSITIONS_SQL = "WITH" + POSITION_SECTORS + """,
+seq AS (SELECT icao24, sector_code, lag(sector_code) OVER w AS prev_code,
+          lag(last_contact) OVER w AS prev_contact,
+          epoch(last_contact) - epoch(lag(last_contact) OVER w) AS gap
+        FROM located WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact))
+SELECT prev_code AS from_code, sector_code AS to_code, count(*) AS transitions,
+       count(DISTINCT icao24) AS aircraft
+FROM seq WHERE prev_contact IS NOT NULL AND gap <= 25 AND prev_code IS DISTINCT FROM sector_code
+GROUP BY 1, 2"""
+
+ANOMALIES_BY_SECTOR_SQL = "WITH" + POSITION_SECTORS + "," + _PAIRS_CTE + "," + _EVIDENCE_CTE + """
+SELECT l.sector_code, count(*) AS anomalies, count(DISTINCT e.icao24) AS aircraft,
+       max(e.implied_accel) AS max_accel
+FROM evidence e JOIN located l USING (icao24, last_contact) GROUP BY 1"""
+
+POSITIONS_IN_FIRST_SECTOR_SQL = "WITH" + POSITION_SECTORS + """
+SELECT p.* FROM positions p JOIN tests t USING (icao24, last_contact)
+WHERE t.sector_id = 1 AND t.crossings % 2 = 1 AND NOT t.on_edge"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -321,4 +444,13 @@ def oracle_queries() -> dict[str, str]:
         "hidden_flags": HIDDEN_FLAGS_SQL,
         "prune_history": PRUNE_COUNTS_SQL,
         "append_positions": APPENDED_POSITIONS_SQL,
+        "classify_sector": CLASSIFIED_POSITIONS_SQL,
+        "classify_sector_grid": CLASSIFIED_POSITIONS_SQL,
+        "sector_bounds": SECTOR_BOUNDS_SQL,
+        "sector_box_overlaps": BOX_OVERLAPS_SQL,
+        "sector_traffic_hourly": SECTOR_HOURLY_TRAFFIC_SQL,
+        "sector_dwell_time": SECTOR_DWELL_SQL,
+        "sector_transitions": SECTOR_TRANSITIONS_SQL,
+        "anomalies_by_sector": ANOMALIES_BY_SECTOR_SQL,
+        "positions_in_sector": POSITIONS_IN_FIRST_SECTOR_SQL,
     }
