@@ -406,6 +406,190 @@ SELECT p.* FROM positions p JOIN tests t USING (icao24, last_contact)
 WHERE t.sector_id = 1 AND t.crossings % 2 = 1 AND NOT t.on_edge"""
 
 
+# --- poll bodies --------------------------------------------------------------
+
+_SNAPSHOT_ELEMENTS = """
+snap AS (SELECT DISTINCT ON (snapshot_id) snapshot_id, body FROM snapshots),
+doc AS (SELECT snapshot_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM snap),
+states AS (SELECT snapshot_id, json_extract(doc, '$.states') AS states FROM doc
+           WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.states') = 'ARRAY'),
+elements AS (
+  SELECT snapshot_id, CAST(i - 1 AS INTEGER) AS slot, json_extract(states, '$[' || (i - 1) || ']') AS e
+  FROM states, LATERAL (SELECT unnest(generate_series(1, CAST(json_array_length(states) AS BIGINT))) AS i)
+),
+decoded AS (
+  SELECT snapshot_id, slot,
+    CASE WHEN json_type(e, '$[0]') = 'VARCHAR' THEN json_extract_string(e, '$[0]') END AS icao24,
+    CASE WHEN json_type(e, '$[1]') = 'VARCHAR' THEN json_extract_string(e, '$[1]') END AS callsign,
+    CASE WHEN json_type(e, '$[4]') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(e, '$[4]') AS BIGINT) END AS last_contact,
+    CASE WHEN json_type(e, '$[5]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(e, '$[5]') AS DOUBLE) END AS longitude,
+    CASE WHEN json_type(e, '$[6]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(e, '$[6]') AS DOUBLE) END AS latitude,
+    CASE WHEN json_type(e, '$[8]') = 'BOOLEAN' THEN CAST(json_extract(e, '$[8]') AS BOOLEAN) END AS on_ground,
+    CASE WHEN json_type(e, '$[9]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(e, '$[9]') AS DOUBLE) END AS velocity,
+    CASE WHEN json_type(e, '$[10]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(e, '$[10]') AS DOUBLE) END AS heading
+  FROM elements WHERE json_type(e) = 'ARRAY' AND json_array_length(e) >= 17
+),
+kept AS (
+  SELECT * FROM decoded
+  WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
+    AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT coalesce(on_ground, false)
+    AND latitude BETWEEN 38 AND 43 AND longitude BETWEEN -78 AND -70
+),
+ingested AS (
+  SELECT snapshot_id, slot, icao24,
+         nullif(regexp_replace(callsign, '^""" + _WS + """+|""" + _WS + """+$', '', 'g'), '') AS callsign,
+         velocity, heading, to_timestamp(last_contact) AS last_contact, longitude, latitude
+  FROM kept QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY snapshot_id, slot) = 1
+)"""
+
+DECODED_VECTORS_SQL = "WITH" + _SNAPSHOT_ELEMENTS + " SELECT * FROM decoded"
+
+INGESTED_SNAPSHOTS_SQL = "WITH" + _SNAPSHOT_ELEMENTS + " SELECT * FROM ingested"
+
+INGEST_COUNTS_SQL = "WITH" + _SNAPSHOT_ELEMENTS + """
+SELECT s.snapshot_id,
+       coalesce((SELECT json_array_length(states) FROM states t WHERE t.snapshot_id = s.snapshot_id), 0) AS fetched,
+       (SELECT count(*) FROM kept k WHERE k.snapshot_id = s.snapshot_id) AS kept,
+       (SELECT count(*) FROM ingested n WHERE n.snapshot_id = s.snapshot_id) AS inserted
+FROM snap s"""
+
+SNAPSHOT_QUALITY_SQL = "WITH" + _SNAPSHOT_ELEMENTS + """
+SELECT d.snapshot_id,
+       coalesce(json_type(d.doc) = 'OBJECT', false) AS body_valid,
+       CASE WHEN d.doc IS NULL THEN 'invalid'
+            WHEN json_type(d.doc) <> 'OBJECT' OR json_type(d.doc, '$.states') IS NULL THEN 'missing'
+            WHEN json_type(d.doc, '$.states') = 'NULL' THEN 'null'
+            WHEN json_type(d.doc, '$.states') = 'ARRAY' THEN 'array' ELSE 'other' END AS states_kind,
+       (SELECT count(*) FROM elements e WHERE e.snapshot_id = d.snapshot_id) AS elements,
+       (SELECT count(*) FROM elements e WHERE e.snapshot_id = d.snapshot_id
+          AND NOT (coalesce(json_type(e.e) = 'ARRAY', false) AND json_array_length(e.e) >= 17)) AS malformed,
+       (SELECT count(*) - count(DISTINCT CAST(e.e AS VARCHAR)) FROM elements e
+          WHERE e.snapshot_id = d.snapshot_id) AS repeated
+FROM doc d"""
+
+
+# --- the fleet view -----------------------------------------------------------
+
+FLEET_VIEW = POSITION_SECTORS + """,
+active AS (
+  SELECT * FROM located
+  WHERE last_contact BETWEEN TIMESTAMPTZ '2026-03-02 17:59:30+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY last_contact DESC) = 1
+),
+flagged AS (
+  SELECT * FROM anomaly_events
+  WHERE detected_at BETWEEN TIMESTAMPTZ '2026-03-02 17:55:00+00' AND TIMESTAMPTZ '2026-03-02 18:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY detected_at DESC, last_contact DESC) = 1
+),
+feed AS (
+  SELECT a.icao24, coalesce(a.callsign, 'UNKNOWN') AS callsign, a.velocity, a.heading, a.last_contact,
+         a.longitude, a.latitude, a.sector_name AS sector, a.sector_code,
+         f.icao24 IS NOT NULL AS is_anomaly,
+         CASE WHEN f.icao24 IS NOT NULL THEN {
+           'prev_velocity': f.prev_velocity, 'new_velocity': f.new_velocity, 'delta_v': f.delta_v,
+           'time_gap_seconds': f.time_gap_seconds, 'implied_accel': f.implied_accel,
+           'threshold': f.threshold, 'detected_at': f.detected_at,
+           'summary': 'Implied acceleration ' || printf('%.1f', f.implied_accel) || ' m/s² over '
+             || printf('%.0f', f.time_gap_seconds) || 's exceeds the ' || printf('%.1f', f.threshold)
+             || ' m/s² threshold'} END AS anomaly
+  FROM active a LEFT JOIN flagged f USING (icao24)
+)"""
+
+FLEET_VIEW_SQL = "WITH" + FLEET_VIEW + " SELECT * FROM feed"
+
+FLEET_COUNTS_SQL = "WITH" + FLEET_VIEW + """
+SELECT count(*) AS active, count(*) FILTER (WHERE is_anomaly) AS flagged FROM feed"""
+
+SECTOR_FLEET_SQL = "WITH" + FLEET_VIEW + """
+SELECT sector_code, count(*) AS aircraft, count(*) FILTER (WHERE is_anomaly) AS flagged,
+       avg(velocity) AS mean_speed
+FROM feed GROUP BY sector_code"""
+
+NEWEST_FLAGGED_SQL = "WITH" + FLEET_VIEW + """
+SELECT icao24, anomaly.detected_at AS detected_at FROM feed WHERE is_anomaly
+ORDER BY anomaly.detected_at DESC, icao24 DESC LIMIT 1"""
+
+FLIGHT_REPORT_SQL = "WITH" + FLEET_VIEW + """
+SELECT icao24, callsign,
+  CASE WHEN velocity IS NULL THEN 'N/A' ELSE printf('%.1f', velocity) || ' m/s' END AS speed_text,
+  CASE WHEN heading IS NULL THEN 'N/A' ELSE printf('%.1f', heading) || '°' END AS heading_text,
+  CASE WHEN sector IS NULL THEN 'En route' ELSE sector || ' (' || sector_code || ')' END AS sector_text,
+  CASE WHEN is_anomaly THEN CASE WHEN anomaly.prev_velocity IS NULL THEN 'N/A'
+       ELSE printf('%.1f', anomaly.prev_velocity) || ' m/s' END END AS prev_speed_text,
+  CASE WHEN is_anomaly THEN CASE WHEN anomaly.new_velocity IS NULL THEN 'N/A'
+       ELSE printf('%.1f', anomaly.new_velocity) || ' m/s' END END AS new_speed_text,
+  CASE WHEN is_anomaly THEN printf('%.1f', anomaly.delta_v) || ' m/s in '
+       || printf('%.0f', anomaly.time_gap_seconds) || 's' END AS delta_text,
+  CASE WHEN is_anomaly THEN printf('%.1f', anomaly.implied_accel) || ' m/s²' END AS accel_text,
+  CASE WHEN is_anomaly THEN printf('%.1f', anomaly.threshold) || ' m/s²' END AS threshold_text,
+  CASE WHEN is_anomaly THEN anomaly.summary END AS summary
+FROM feed"""
+
+ANNOTATED_SQL = "WITH" + FLEET_VIEW + """
+SELECT a.icao24, coalesce(a.callsign, 'UNKNOWN') AS callsign, a.velocity, a.heading, a.last_contact,
+       a.longitude, a.latitude, f.icao24 IS NOT NULL AS is_anomaly,
+       CASE WHEN f.icao24 IS NOT NULL THEN {
+         'prev_velocity': f.prev_velocity, 'new_velocity': f.new_velocity, 'delta_v': f.delta_v,
+         'time_gap_seconds': f.time_gap_seconds, 'implied_accel': f.implied_accel,
+         'threshold': f.threshold, 'detected_at': f.detected_at} END AS anomaly
+FROM active a LEFT JOIN flagged f USING (icao24)"""
+
+# The fleet view at every 10 s tick of the live day (8,640 ticks).
+FEED_TICKS = POSITION_SECTORS + """,
+ticks AS (SELECT TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_seconds(10 * k) AS tick
+          FROM range(8640) r(k)),
+shown AS (
+  SELECT t.tick, l.icao24, l.last_contact, l.longitude, l.latitude, l.sector_code
+  FROM ticks t JOIN located l ON l.last_contact <= t.tick AND l.last_contact >= t.tick - INTERVAL 30 SECOND
+  QUALIFY row_number() OVER (PARTITION BY t.tick, l.icao24 ORDER BY l.last_contact DESC) = 1
+),
+marks AS (
+  SELECT t.tick, a.icao24, a.detected_at, a.implied_accel
+  FROM ticks t JOIN anomaly_events a ON a.detected_at <= t.tick AND a.detected_at >= t.tick - INTERVAL 300 SECOND
+  QUALIFY row_number() OVER (PARTITION BY t.tick, a.icao24 ORDER BY a.detected_at DESC, a.last_contact DESC) = 1
+),
+history AS (
+  SELECT s.tick, s.icao24, s.last_contact, s.longitude, s.latitude, s.sector_code,
+         m.icao24 IS NOT NULL AS is_anomaly, m.implied_accel, m.detected_at
+  FROM shown s LEFT JOIN marks m USING (tick, icao24)
+)"""
+
+FEED_HISTORY_SQL = "WITH" + FEED_TICKS + " SELECT * FROM history"
+
+FLEET_COUNTS_HISTORY_SQL = "WITH" + FEED_TICKS + """
+SELECT t.tick, count(h.icao24) AS active, count(h.icao24) FILTER (WHERE h.is_anomaly) AS flagged
+FROM ticks t LEFT JOIN history h USING (tick) GROUP BY t.tick"""
+
+AIRCRAFT_PROFILE_SQL = "WITH" + POSITION_SECTORS + "," + _PAIRS_CTE + "," + _EVIDENCE_CTE + """,
+starts AS (SELECT icao24, CASE WHEN lag(last_contact) OVER w IS NULL
+               OR epoch(last_contact) - epoch(lag(last_contact) OVER w) > 25 THEN 1 ELSE 0 END AS s
+           FROM positions WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact))
+SELECT p.icao24, count(*) AS positions, min(last_contact) AS first_seen, max(last_contact) AS last_seen,
+       (SELECT sum(s) FROM starts x WHERE x.icao24 = p.icao24) AS segments,
+       (SELECT count(*) FROM evidence e WHERE e.icao24 = p.icao24) AS anomalies,
+       (SELECT count(DISTINCT sector_code) FROM located l WHERE l.icao24 = p.icao24) AS sectors,
+       count(DISTINCT callsign) AS callsigns
+FROM positions p GROUP BY p.icao24"""
+
+_MORE = {
+    "decode_vectors": DECODED_VECTORS_SQL,
+    "ingest_snapshots": INGESTED_SNAPSHOTS_SQL,
+    "ingest_snapshots_stream": INGESTED_SNAPSHOTS_SQL,
+    "ingest_stats": INGEST_COUNTS_SQL,
+    "snapshot_quality": SNAPSHOT_QUALITY_SQL,
+    "flight_feed": FLEET_VIEW_SQL,
+    "fleet_summary": FLEET_COUNTS_SQL,
+    "sector_fleet_summary": SECTOR_FLEET_SQL,
+    "newest_anomaly": NEWEST_FLAGGED_SQL,
+    "flight_report": FLIGHT_REPORT_SQL,
+    "annotate_flights": ANNOTATED_SQL,
+    "feed_history": FEED_HISTORY_SQL,
+    "fleet_summary_history": FLEET_COUNTS_HISTORY_SQL,
+    "aircraft_daily_summary": AIRCRAFT_PROFILE_SQL,
+    "anomaly_alert_stream": ALERT_LINES_SQL,
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -453,4 +637,5 @@ def oracle_queries() -> dict[str, str]:
         "sector_transitions": SECTOR_TRANSITIONS_SQL,
         "anomalies_by_sector": ANOMALIES_BY_SECTOR_SQL,
         "positions_in_sector": POSITIONS_IN_FIRST_SECTOR_SQL,
+        **_MORE,
     }

@@ -21,13 +21,21 @@ def _norm(v):
     return v
 
 
+def _flat(c, data_type):
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    return c
+
+
 def spark_rows(df: DataFrame) -> Counter:
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.unix_micros(c.cast("timestamp"))
-        cols.append(c.alias(f.name))
+        if isinstance(f.dataType, T.StructType):
+            for sub in f.dataType.fields:
+                cols.append(_flat(c[sub.name], sub.dataType).alias(f"{f.name}.{sub.name}"))
+        else:
+            cols.append(_flat(c, f.dataType).alias(f.name))
     return Counter(tuple(_norm(v) for v in r) for r in df.select(*cols).collect())
 
 
@@ -37,13 +45,16 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], Counter]:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)
-    names = rel.columns
-    types = [str(t) for t in rel.types]
-    sel = ", ".join(
-        f'epoch_us("{n}") AS "{n}"' if t.startswith("TIMESTAMP") else f'"{n}"'
-        for n, t in zip(names, types))
+    parts = []
+    for name, dtype in zip(rel.columns, rel.types):
+        if dtype.id == "struct":
+            for sub, sub_type in dtype.children:
+                parts.append((f'"{name}"."{sub}"', str(sub_type)))
+        else:
+            parts.append((f'"{name}"', str(dtype)))
+    sel = ", ".join(f"epoch_us({e})" if t.startswith("TIMESTAMP") else e for e, t in parts)
     rows = con.sql(f"SELECT {sel} FROM ({sql})").fetchall()
-    return names, Counter(tuple(_norm(v) for v in r) for r in rows)
+    return list(rel.columns), Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
 def assert_same_rows(df: DataFrame, data_dir: str, sql: str) -> None:
