@@ -12,7 +12,7 @@ from flightlens.functions.text import alert_line, anomaly_summary, round_half_ev
 from flightlens.functions.time import seconds_between
 from flightlens.operators.recency import recent
 from flightlens.operators.sequence import DEFAULT_SLICE_S, with_previous
-from flightlens.schemas import EVIDENCE_COLUMNS, PAIR_COLUMNS
+from flightlens.schemas import EVIDENCE_COLUMNS
 
 
 def consecutive_pairs(positions: DataFrame, slice_seconds: int = DEFAULT_SLICE_S) -> DataFrame:
@@ -83,5 +83,5 @@ def anomaly_alerts(evidence: DataFrame) -> DataFrame:
         alert_line("callsign", "icao24", summary).alias("alert"))
 
 
-__all__ = ["PAIR_COLUMNS", "consecutive_pairs", "acceleration_outliers", "anomaly_evidence",
+__all__ = ["consecutive_pairs", "acceleration_outliers", "anomaly_evidence",
            "detect_anomalies", "anomaly_alerts", "implied_acceleration"]

@@ -18,7 +18,7 @@ from flightlens.plans.common import (AS_OF, PREVIOUS_REFRESH, anomaly_log, posit
                                      positions_between, sector_grid, stored_positions_path)
 from flightlens.session import work_path
 from flightlens.sinks.geojson import flights_geojson
-from flightlens.sinks.tables import PART, prune_history as _prune, write_table
+from flightlens.sinks.tables import prune_history as _prune, write_table
 
 # Retention runs at this instant (24 h retention, so the cutoff is 06:00 of the live day).
 PRUNE_AS_OF = utc(2026, 3, 3, 6, 0, 0)
@@ -100,5 +100,3 @@ def prune_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prune(spark, pos_path, log_path, PRUNE_AS_OF,
                   work_path(spark, "positions"), work_path(spark, "anomalies"))
 
-
-__all__ = ["PART"]

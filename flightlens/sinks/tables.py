@@ -73,8 +73,13 @@ def append_anomalies(spark: SparkSession, evidence: DataFrame, path: str,
     stamped = evidence.withColumn("detected_at", F.lit(detected_at).cast("timestamp"))
     stored = stored if stored is not None else read_stored(spark, path)
     if stored is not None:
-        # The log is partitioned by detection time, so every hour can hold a key.
-        stamped = stamped.join(stored.select(*KEY), KEY, "left_anti").select(*stamped.columns)
+        # The log is partitioned by detection time, so any hour can hold a key; the
+        # evidence's time range becomes a pushed filter that skips row groups.
+        lo, hi = evidence.agg(F.min("last_contact"), F.max("last_contact")).first()
+        if lo is None:
+            return stamped.limit(0)
+        keys = stored.filter(F.col("last_contact").between(F.lit(lo), F.lit(hi))).select(*KEY)
+        stamped = stamped.join(keys, KEY, "left_anti").select(*stamped.columns)
     return _checkpoint_append(stamped, path)
 
 

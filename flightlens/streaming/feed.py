@@ -32,13 +32,32 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, position
     feed = flight_feed(recent, anomalies, sectors, as_of, ACTIVE_WINDOW_S, ANOMALY_TTL_S)
     feed = feed.withColumn("batch_id", F.lit(batch_id)).withColumn(
         "as_of", F.lit(as_of).cast("timestamp")).checkpoint(eager=True)
-    previous = read_stored(spark, f"{work}/feed")
-    prev = (previous.filter(F.col("batch_id") == previous.agg(F.max("batch_id")).first()[0])
-            if previous is not None else feed.limit(0))
+    last = _latest_batch(spark, f"{work}/feed", below=batch_id)
+    prev = (spark.read.parquet(f"{work}/feed/batch_id={last}") if last is not None
+            else feed.limit(0))
     (feed_changes(prev, feed).withColumn("batch_id", F.lit(batch_id))
      .withColumn("as_of", F.lit(as_of).cast("timestamp"))
      .write.mode("append").parquet(f"{work}/changes"))
-    feed.write.mode("append").parquet(f"{work}/feed")
+    # One folder per refresh: the next refresh reads only the latest one.
+    feed.drop("batch_id").write.mode("overwrite").parquet(f"{work}/feed/batch_id={batch_id}")
+
+
+def _latest_batch(spark: SparkSession, folder: str, below: int) -> int | None:
+    """Greatest ``batch_id=N`` folder under ``folder`` with N < ``below``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if n < below:
+                ids.append(n)
+    return max(ids) if ids else None
 
 
 def start_feed_stream(spark: SparkSession, vectors: DataFrame, anomalies: DataFrame,

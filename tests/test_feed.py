@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.time import utc
 from flightlens.operators.feed import flight_feed, flight_report, newest_anomaly
-from flightlens.operators.kinematics import detect_anomalies
 from flightlens.plans import common, replay
 from flightlens.sinks.geojson import feature_collection, flights_geojson
 from flightlens.sources.sectors import load_sectors
-from flightlens.sources.state_vectors import load_state_vectors
 from tests.conftest import data_root
 
 AS_OF = utc(2026, 3, 2, 18)
