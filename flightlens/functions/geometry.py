@@ -71,15 +71,26 @@ def _cross(e: Column, x: Column, y: Column) -> Column:
     return (e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)
 
 
+# Added to the crossing count for a point on an edge, so one pass decides both.
+_ON_EDGE = 1 << 20
+
+
 def contains(edges: Column, x: Column, y: Column) -> Column:
-    """True when the point lies strictly inside the polygon (even-odd rule)."""
-    crossings = F.size(F.filter(edges, lambda e: (
-        ((e.y1 > y) != (e.y2 > y)) & ((_cross(e, x, y) > 0) == (e.y2 > e.y1)))))
-    on_edge = F.exists(edges, lambda e: (
-        (_cross(e, x, y) == 0)
-        & x.between(F.least(e.x1, e.x2), F.greatest(e.x1, e.x2))
-        & y.between(F.least(e.y1, e.y2), F.greatest(e.y1, e.y2))))
-    return (F.pmod(crossings, F.lit(2)) == 1) & ~on_edge
+    """True when the point lies strictly inside the polygon (even-odd rule).
+
+    One pass over the edges counts crossings of the rightward ray and adds a
+    large mark for an edge the point lies on; the point is inside when no
+    mark was added and the count is odd.
+    """
+    def step(acc: Column, e: Column) -> Column:
+        c = _cross(e, x, y)
+        on_edge = ((c == 0) & x.between(F.least(e.x1, e.x2), F.greatest(e.x1, e.x2))
+                   & y.between(F.least(e.y1, e.y2), F.greatest(e.y1, e.y2)))
+        crossed = ((e.y1 > y) != (e.y2 > y)) & ((c > 0) == (e.y2 > e.y1))
+        return acc + F.when(on_edge, F.lit(_ON_EDGE)).when(crossed, F.lit(1)).otherwise(F.lit(0))
+
+    total = F.aggregate(edges, F.lit(0), step)
+    return (total < _ON_EDGE) & (F.pmod(total, F.lit(2)) == 1)
 
 
 def contains_literal(edges: Sequence[tuple[float, float, float, float]],

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.geometry import contains, contains_literal, ring_edges
 
-DEFAULT_CELL_DEGREES = 0.25
+DEFAULT_CELL_DEGREES = 0.1
 # Estimated bytes per indexed edge and per cell row of the broadcast index.
 _EDGE_BYTES = 48
 _CELL_BYTES = 96
@@ -32,21 +32,38 @@ def _cell(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(float(cell))).cast("long")
 
 
+# Margin (degrees) by which a cell is widened when its edges are selected, far
+# above the rounding error of ``floor(v / cell)`` and far below coordinate precision.
+_CELL_MARGIN = 1e-6
+
+
 def sector_cells(sectors: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per (sector, covered cell) with the sector's box and edges."""
-    return (sectors.select(
+    """One row per (sector, covered cell) with the sector's box and the edges
+    a point of that cell can need.
+
+    A rightward ray from a point in the cell can only cross, or the point lie
+    on, an edge whose latitude range meets the cell's latitude band and whose
+    eastern end is at or east of the cell's western side; the other edges are
+    dropped, which leaves the containment test exact and makes it cheap.
+    """
+    c = float(cell_degrees)
+    cells = (sectors.select(
         "sector_id", "code", "name", "min_lon", "min_lat", "max_lon", "max_lat",
-        ring_edges(F.col("rings")).alias("edges"),
-        F.explode(F.sequence(_cell(F.col("min_lon"), cell_degrees),
-                             _cell(F.col("max_lon"), cell_degrees))).alias("cx"))
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("min_lat"), cell_degrees),
-                                               _cell(F.col("max_lat"), cell_degrees)))))
+        ring_edges(F.col("rings")).alias("all_edges"),
+        F.explode(F.sequence(_cell(F.col("min_lon"), c), _cell(F.col("max_lon"), c))).alias("cx"))
+        .withColumn("cy", F.explode(F.sequence(_cell(F.col("min_lat"), c),
+                                               _cell(F.col("max_lat"), c)))))
+    band_lo = F.col("cy") * F.lit(c) - F.lit(_CELL_MARGIN)
+    band_hi = (F.col("cy") + 1) * F.lit(c) + F.lit(_CELL_MARGIN)
+    west = F.col("cx") * F.lit(c) - F.lit(_CELL_MARGIN)
+    needed = F.filter("all_edges", lambda e: (F.greatest(e.y1, e.y2) >= band_lo)
+                      & (F.least(e.y1, e.y2) <= band_hi) & (F.greatest(e.x1, e.x2) >= west))
+    return cells.withColumn("edges", needed).drop("all_edges")
 
 
 def sector_index(sectors: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """``cx, cy, candidates``: each cell's sectors sorted by ``sector_id``."""
-    cand = F.struct("sector_id", "code", "name", "min_lon", "min_lat", "max_lon", "max_lat",
-                    "edges")
+    cand = F.struct("sector_id", "min_lon", "min_lat", "max_lon", "max_lat", "edges")
     return (sector_cells(sectors, cell_degrees).groupBy("cx", "cy")
             .agg(F.array_sort(F.collect_list(cand)).alias("candidates")))
 
@@ -62,11 +79,14 @@ def index_size_bytes(index: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class SectorIndex:
-    """A materialised grid index and its estimated size in bytes."""
+    """A materialised grid index, its estimated size in bytes, and the
+    sector names (``sector_id, code, name``) the index refers to."""
 
     cells: DataFrame
     size_bytes: int
     cell_degrees: float
+    names: DataFrame
+    names_bytes: int
 
 
 def build_sector_index(sectors: DataFrame,
@@ -75,7 +95,15 @@ def build_sector_index(sectors: DataFrame,
     folder (cutting the WKT-parsing lineage) and its size measured, so joins
     reuse it without recomputing either."""
     cells = sector_index(sectors, cell_degrees).checkpoint(eager=True)
-    return SectorIndex(cells, index_size_bytes(cells), cell_degrees)
+    names = sectors.select("sector_id", "code", "name").checkpoint(eager=True)
+    return SectorIndex(cells, index_size_bytes(cells), cell_degrees, names, names_size_bytes(names))
+
+
+def names_size_bytes(names: DataFrame) -> int:
+    """Estimated in-memory size of the ``sector_id, code, name`` table."""
+    row = names.agg(F.count("*").alias("n"),
+                    F.sum(F.length("code") + F.length("name")).alias("chars")).first()
+    return int((row["n"] or 0) * _CELL_BYTES + (row["chars"] or 0) * 2)
 
 
 def _first_containing(candidates: Column, x: Column, y: Column) -> Column:
@@ -99,10 +127,12 @@ def assign_sectors(points: DataFrame, sectors: DataFrame | SectorIndex,
     """
     if isinstance(sectors, SectorIndex):
         index, cell_degrees = sectors.cells, sectors.cell_degrees
-        size = sectors.size_bytes
+        size, names, names_bytes = sectors.size_bytes, sectors.names, sectors.names_bytes
     else:
         index = sector_index(sectors, cell_degrees)
         size = index_size_bytes(index) if strategy == "auto" else 0
+        names = sectors.select("sector_id", "code", "name")
+        names_bytes = names_size_bytes(names)
     if strategy == "auto":
         strategy = "broadcast" if size <= broadcast_limit else "shuffle"
     x, y = F.col(lon), F.col(lat)
@@ -120,11 +150,21 @@ def assign_sectors(points: DataFrame, sectors: DataFrame | SectorIndex,
             keys = keys + ["_salt"]
         joined = pts.join(idx.hint("shuffle_hash"), keys, "left")
     hit = _first_containing(F.col("candidates"), x, y)
-    return (joined.withColumn("_hit", hit)
-            .select(*points.columns,
-                    F.col("_hit.sector_id").alias("sector_id"),
-                    F.col("_hit.code").alias("sector_code"),
-                    F.col("_hit.name").alias("sector_name")))
+    located = joined.select(*points.columns, hit.sector_id.alias("sector_id"))
+    # Names come from the sector dimension, so the per-point candidate arrays
+    # stay small. The names are broadcast when their measured size allows;
+    # otherwise points outside every sector (null id, usually most of them)
+    # bypass the join instead of all hashing to one partition.
+    named = names.select("sector_id", F.col("code").alias("sector_code"),
+                         F.col("name").alias("sector_name"))
+    out_cols = [*points.columns, "sector_id", "sector_code", "sector_name"]
+    if strategy == "broadcast" or names_bytes <= broadcast_limit:
+        return located.join(F.broadcast(named), "sector_id", "left").select(*out_cols)
+    inside = located.filter(F.col("sector_id").isNotNull()).join(named, "sector_id", "left")
+    outside = (located.filter(F.col("sector_id").isNull())
+               .withColumn("sector_code", F.lit(None).cast("string"))
+               .withColumn("sector_name", F.lit(None).cast("string")))
+    return inside.select(*out_cols).unionByName(outside.select(*out_cols))
 
 
 def classify_sector(points: DataFrame, sectors: DataFrame | SectorIndex,
