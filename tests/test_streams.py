@@ -91,3 +91,78 @@ def test_alert_stream_restart_neither_repeats_nor_skips(spark, scratch_dir):
 def test_stream_table_reads_only_the_named_table(spark):
     df = stream_table(spark, f"{data_root()}/sf0.001", "anomaly_events")
     assert df.isStreaming and "detected_at" in df.columns
+
+
+def _vectors(rows):
+    return [(k, p, "abc123" if a is None else a, "CS1", lc, -74.0, 40.0, False, v, 0.0)
+            for k, (p, a, lc, v) in enumerate(rows)]
+
+
+VECTOR_SCHEMA = ("seq long, polled_at timestamp, icao24 string, callsign string, last_contact long, "
+                 "longitude double, latitude double, on_ground boolean, velocity double, heading double")
+
+
+def test_detection_stream_survives_a_restart_and_emits_once(spark, scratch_dir):
+    t0 = utc(2026, 3, 2, 10)
+    base = int(t0.timestamp())
+
+    def at(s):
+        return t0 + dt.timedelta(seconds=s + 1)
+
+    first = _vectors([(at(0), None, base, 100.0), (at(10), None, base + 10, 150.0),
+                      (at(20), None, base + 20, 150.0)])
+    # After the restart: a landed copy of an earlier poll (made up for the test),
+    # then the rest of the track.
+    second = [(r[0] + 100, *r[1:]) for r in first[1:2]] + [
+        (10, at(30), "abc123", "CS1", base + 30, -74.0, 40.0, False, 100.0, 0.0),
+        (11, at(40), "abc123", "CS1", base + 40, -74.0, 40.0, False, 101.0, 0.0)]
+    landed, log, ckpt = f"{scratch_dir}/vectors", f"{scratch_dir}/log", f"{scratch_dir}/ckpt"
+    spark.createDataFrame(first, VECTOR_SCHEMA).coalesce(1).write.parquet(f"{landed}/part=0")
+    schema = spark.read.parquet(landed).schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landed)
+        start_detection_stream(spark, stream, log, ckpt).awaitTermination()
+
+    run()
+    assert spark.read.parquet(log).count() == 1
+    spark.createDataFrame(second, VECTOR_SCHEMA).coalesce(1).write.parquet(f"{landed}/part=1")
+    run()
+    got = sorted((r.last_contact, r.implied_accel) for r in spark.read.parquet(log).collect())
+    assert [a for _, a in got] == [5.0, 5.0]
+
+
+def test_feed_stream_change_log_matches_the_batch_feed(spark, scratch_dir):
+    from flightlens.operators.feed import flight_feed
+    from flightlens.plans.common import sector_grid
+    from flightlens.streaming.feed import start_feed_stream
+
+    t0 = utc(2026, 3, 2, 10)
+    base = int(t0.timestamp())
+    polls = [  # (poll second, [(icao24, last_contact second, velocity)])
+        (10, [("aaa", 5, 100.0), ("bbb", 8, 90.0)]),
+        (30, [("aaa", 25, 101.0)]),
+        (60, [("aaa", 55, 102.0), ("ccc", 58, 50.0)])]
+    landed = f"{scratch_dir}/vectors"
+    seq = 0
+    for i, (p, rows) in enumerate(polls):
+        out = []
+        for a, lc, v in rows:
+            out.append((seq, t0 + dt.timedelta(seconds=p), a, "CS", base + lc, -74.0, 40.0, False, v, 0.0))
+            seq += 1
+        spark.createDataFrame(out, VECTOR_SCHEMA).coalesce(1).write.parquet(f"{landed}/part={i}")
+    data_dir = f"{data_root()}/sf0.001"
+    anomalies = common.anomaly_log(spark, data_dir)
+    secs = sector_grid(spark, data_dir)
+    stream = (spark.readStream.schema(spark.read.parquet(landed).schema)
+              .option("maxFilesPerTrigger", 1).parquet(landed))
+    work = f"{scratch_dir}/feed"
+    start_feed_stream(spark, stream, anomalies, secs, f"{scratch_dir}/positions", work).awaitTermination()
+    changes = {(r.batch_id, r.icao24): r.status for r in spark.read.parquet(f"{work}/changes").collect()}
+    assert changes == {(0, "aaa"): "added", (0, "bbb"): "added",
+                       (1, "aaa"): "kept", (1, "bbb"): "kept",
+                       (2, "aaa"): "kept", (2, "bbb"): "removed", (2, "ccc"): "added"}
+    vec = spark.read.parquet(landed)
+    last = flight_feed(load_state_vectors(vec), anomalies, secs, t0 + dt.timedelta(seconds=60))
+    shown = spark.read.parquet(f"{work}/feed").filter("batch_id = 2").select(*last.columns)
+    assert shown.exceptAll(last).count() == 0 and last.exceptAll(shown).count() == 0
