@@ -29,7 +29,14 @@ REPLAY_END = utc(2026, 3, 2, 23, 59, 50)
 _DIMENSIONS: dict = {}
 
 
+def _session_key(spark: SparkSession) -> tuple:
+    """Identifies one running application, so a new session never sees
+    frames bound to a stopped one."""
+    return (spark.sparkContext.applicationId, id(spark))
+
+
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed state vectors, as received."""
     use_utc(spark)
     return read_table(spark, data_dir, "state_vectors")
 
@@ -57,7 +64,7 @@ def positions_between(spark: SparkSession, data_dir: str, lo: dt.datetime,
 
 def stored_positions_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored positions table (hour-partitioned)."""
-    key = (id(spark), data_dir, "positions")
+    key = (_session_key(spark), data_dir, "positions")
     if key not in _DIMENSIONS:
         path = work_path(spark, "positions")
         write_table(load_state_vectors(vectors(spark, data_dir)), path, "last_contact")
@@ -69,7 +76,7 @@ def sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector dimension, loaded from the raw outlines once per session and
     stored in the shared work folder, as a deployment keeps it as a table."""
     use_utc(spark)
-    key = (id(spark), data_dir, "sectors")
+    key = (_session_key(spark), data_dir, "sectors")
     if key not in _DIMENSIONS:
         path = work_path(spark, "sectors")
         load_sectors(read_table(spark, data_dir, "sectors")).write.parquet(path)
@@ -80,7 +87,7 @@ def sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_grid(spark: SparkSession, data_dir: str,
                 cell_degrees: float = DEFAULT_CELL_DEGREES) -> SectorIndex:
     """The grid index of the sector dimension, built once per session."""
-    key = (id(spark), data_dir, "grid", cell_degrees)
+    key = (_session_key(spark), data_dir, "grid", cell_degrees)
     if key not in _DIMENSIONS:
         _DIMENSIONS[key] = build_sector_index(sectors(spark, data_dir), cell_degrees)
     return _DIMENSIONS[key]

@@ -25,19 +25,25 @@ SWEEP_THRESHOLDS = [1.0 + 0.5 * i for i in range(9)]
 
 
 def consecutive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every speed-bearing position paired with the aircraft's previous one, over all history."""
     return _pairs(positions(spark, data_dir)).select(*PAIR_COLUMNS)
 
 
 def acceleration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive pairs within the comparable gap whose implied acceleration exceeds the
+    threshold."""
     return _outliers(_pairs(positions(spark, data_dir))).select(*PAIR_COLUMNS)
 
 
 def anomaly_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded speed change, implied acceleration and threshold for every pair with a positive
+    gap."""
     return _evidence(_pairs(positions(spark, data_dir))).select(
         *PAIR_COLUMNS, "delta_v", "implied_accel", "threshold")
 
 
 def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explanation sentence and alert line of every stored anomaly."""
     return _alerts(anomaly_log(spark, data_dir))
 
 
@@ -148,6 +154,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str,
 
 
 def pair_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per whole-second gap (61 for over a minute), to tune the comparable-gap limit."""
     gap = F.col("time_gap_seconds")
     bucket = F.when(gap <= 60, gap.cast("int")).otherwise(F.lit(61))
     return (_pairs(positions(spark, data_dir)).groupBy(bucket.alias("bucket"))
@@ -156,6 +163,8 @@ def pair_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implied_accel_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of implied acceleration over comparable pairs, to calibrate the
+    threshold."""
     qs = [0.5, 0.9, 0.99, 0.999]
     acc = comparable_accelerations(spark, data_dir)
     agg = acc.agg(F.percentile_approx("accel", qs, 100000).alias("v"), F.count("*").alias("pairs"))
@@ -164,6 +173,7 @@ def implied_accel_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def anomaly_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly log activity per UTC hour of detection."""
     return (anomaly_log(spark, data_dir).groupBy(utc_hour("detected_at").alias("hour"))
             .agg(F.count("*").alias("events"), F.count_distinct("icao24").alias("aircraft"),
                  F.max("implied_accel").alias("max_accel"),
@@ -171,6 +181,7 @@ def anomaly_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft flagged at least twice, with their first and last detection and strongest event."""
     return (anomaly_log(spark, data_dir).groupBy("icao24")
             .agg(F.count("*").alias("events"), F.min("detected_at").alias("first_detected"),
                  F.max("detected_at").alias("last_detected"),

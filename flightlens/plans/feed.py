@@ -30,52 +30,63 @@ def _window(spark: SparkSession, data_dir: str, as_of, seconds: float) -> DataFr
 
 
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored positions of the detection lookback before AS_OF."""
     return recent(_window(spark, data_dir, AS_OF, LOOKBACK_S), "last_contact", AS_OF, LOOKBACK_S)
 
 
 def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest position of every aircraft active at AS_OF."""
     return _latest_positions(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), AS_OF)
 
 
 def latest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest anomaly of every aircraft within the display TTL at AS_OF."""
     return _latest_anomalies(anomaly_log(spark, data_dir), AS_OF).select(
         "icao24", "callsign", "prev_velocity", "new_velocity", "delta_v", "time_gap_seconds",
         "implied_accel", "threshold", "last_contact", "detected_at")
 
 
 def annotate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active aircraft joined to their latest recent anomaly, flagged and with nested evidence."""
     latest = _latest_positions(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), AS_OF).select(
         "icao24", "callsign", "velocity", "heading", "last_contact", "longitude", "latitude")
     return _annotate(latest, _latest_anomalies(anomaly_log(spark, data_dir), AS_OF))
 
 
 def flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet view at AS_OF: active aircraft, their sector and latest recent anomaly."""
     return _feed(_window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S), anomaly_log(spark, data_dir),
                  sector_grid(spark, data_dir), AS_OF)
 
 
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft added, kept or removed between the previous refresh and AS_OF."""
     pos = _window(spark, data_dir, AS_OF, ACTIVE_WINDOW_S + (AS_OF - PREVIOUS_REFRESH).total_seconds())
     return _changes(_latest_positions(pos, PREVIOUS_REFRESH), _latest_positions(pos, AS_OF))
 
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and flagged aircraft counts of the fleet view."""
     return _summary(flight_feed(spark, data_dir))
 
 
 def newest_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged aircraft an alert pop-up would show at AS_OF."""
     return _newest(flight_feed(spark, data_dir))
 
 
 def flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of each aircraft in the fleet view."""
     return _report(flight_feed(spark, data_dir))
 
 
 def publish_flights_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet view as GeoJSON Point features, one per aircraft."""
     return flights_geojson(flight_feed(spark, data_dir))
 
 
 def sector_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and flagged aircraft and mean speed per sector (null: en route) at AS_OF."""
     return (flight_feed(spark, data_dir).groupBy("sector_code")
             .agg(F.count("*").alias("aircraft"), F.count_if("is_anomaly").alias("flagged"),
                  F.avg("velocity").alias("mean_speed")))

@@ -31,18 +31,22 @@ def load_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def within_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received vectors inside the coverage box."""
     return _within(vectors(spark, data_dir)).select("seq", "icao24", "longitude", "latitude")
 
 
 def airborne_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received vectors that can become airborne positions."""
     return _airborne(vectors(spark, data_dir)).select("seq", "icao24", "last_contact", "on_ground")
 
 
 def normalize_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid airborne vectors normalised into position rows (no de-duplication)."""
     return _normalize(_airborne(vectors(spark, data_dir)))
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest-arriving vector of every observation key."""
     return _dedupe(vectors(spark, data_dir)).select(
         "seq", "icao24", "last_contact", "velocity", "heading", "longitude", "latitude")
 
@@ -95,15 +99,18 @@ def append_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- poll bodies -----------------------------------------------------------
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed poll bodies."""
     use_utc(spark)
     return read_table(spark, data_dir, "snapshots")
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per state-vector element of every distinct poll body, as JSON text."""
     return elements_as_json(_read(snapshots(spark, data_dir)))
 
 
 def decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed vectors from every element that is an array of at least 17 slots."""
     return _decode(_read(snapshots(spark, data_dir)))
 
 
@@ -140,8 +147,10 @@ def snapshot_ingest_stats(snaps: DataFrame) -> DataFrame:
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed poll: elements fetched, vectors kept and keys first inserted."""
     return snapshot_ingest_stats(snapshots(spark, data_dir))
 
 
 def snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation report of every distinct poll body."""
     return _quality(snapshots(spark, data_dir))

@@ -12,11 +12,13 @@ from flightlens.sources.tables import read_table
 
 
 def legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy position history, as stored."""
     use_utc(spark)
     return read_table(spark, data_dir, "legacy_positions")
 
 
 def upgrade_legacy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy history in the positions schema, duplicate keys removed."""
     return _upgrade(legacy(spark, data_dir))
 
 
@@ -28,4 +30,5 @@ def merge_legacy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy keys stored more than once, the copy kept and whether copies disagree."""
     return _dups(legacy(spark, data_dir))

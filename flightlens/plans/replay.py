@@ -76,6 +76,7 @@ def feed_at_ticks(pos: DataFrame, anomalies: DataFrame, secs,
 
 
 def feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet view at every 10 s refresh tick of the live day."""
     return feed_at_ticks(positions(spark, data_dir), anomaly_log(spark, data_dir),
                          sector_grid(spark, data_dir))
 
@@ -88,6 +89,7 @@ def tick_table(spark: SparkSession, start: dt.datetime = REPLAY_START,
 
 
 def fleet_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and flagged counts at every refresh tick of the live day, empty ticks included."""
     shown = feed_history(spark, data_dir)
     counts = shown.groupBy("tick").agg(F.count("*").alias("active"),
                                        F.count_if("is_anomaly").alias("flagged"))
@@ -185,4 +187,5 @@ def live_detection_log(v: DataFrame, start: dt.datetime = REPLAY_START,
 
 
 def live_detection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly log the live detector would have written over the live day."""
     return live_detection_log(vectors(spark, data_dir))

@@ -43,6 +43,7 @@ def segments(pos: DataFrame, max_gap: float = MAX_GAP_S) -> DataFrame:
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous track segments of every aircraft over all history."""
     return segments(positions(spark, data_dir))
 
 

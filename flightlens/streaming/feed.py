@@ -22,6 +22,8 @@ from flightlens.sources.state_vectors import load_state_vectors
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, positions_path: str,
                   anomalies: DataFrame, sectors, work: str) -> None:
+    """One refresh: store the batch's new positions, recompute the view at the batch's latest
+    poll and log the changes."""
     as_of = batch.agg(F.max("polled_at")).first()[0]
     if as_of is None:
         return
@@ -63,6 +65,7 @@ def _latest_batch(spark: SparkSession, folder: str, below: int) -> int | None:
 def start_feed_stream(spark: SparkSession, vectors: DataFrame, anomalies: DataFrame,
                       sectors, positions_path: str, work: str,
                       available_now: bool = True) -> StreamingQuery:
+    """Start the refreshing fleet view over a stream of state vectors."""
     writer = (vectors.writeStream
               .foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, positions_path,
                                                           anomalies, sectors, work))
