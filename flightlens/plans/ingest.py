@@ -115,8 +115,10 @@ def decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_positions(snaps: DataFrame) -> DataFrame:
-    """Positions from poll bodies; arrival order is (snapshot_id, slot)."""
-    decoded = _decode(_read(snaps))
+    """Positions from poll bodies; arrival order is (snapshot_id, slot). A
+    landed copy of a body repeats (snapshot_id, slot) with identical values,
+    so the first write collapses it without a shuffle of whole bodies."""
+    decoded = _decode(_read(snaps, distinct=False))
     return positions_from_vectors(decoded, order_cols=("snapshot_id", "slot")).select(
         *SNAPSHOT_POSITION_COLUMNS)
 

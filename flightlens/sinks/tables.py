@@ -30,11 +30,18 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _clustered(df: DataFrame, time_col: str) -> DataFrame:
+    """Range-partition by (hour, aircraft, time) and sort within tasks: every
+    task writes a contiguous slice, so an hour becomes several sorted files
+    rather than one task's worth, and even one busy aircraft's hour can be
+    split; per-aircraft reads then find ordered row groups."""
+    return (df.repartitionByRange(PART, "icao24", time_col)
+            .sortWithinPartitions(PART, "icao24", time_col))
+
+
 def write_table(df: DataFrame, path: str, time_col: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by the epoch hour of ``time_col``, rows sorted
-    by key within each file so per-aircraft reads find ordered row groups."""
-    (df.withColumn(PART, epoch_hour(time_col))
-     .repartition(PART).sortWithinPartitions(PART, "icao24", time_col)
+    """Write ``df`` partitioned by the epoch hour of ``time_col``."""
+    (_clustered(df.withColumn(PART, epoch_hour(time_col)), time_col)
      .write.mode(mode).partitionBy(PART).parquet(path))
 
 
@@ -55,8 +62,7 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, time_col:
             *key, PART)
         candidates = candidates.join(stored_keys, [*key, PART], "left_anti")
     new = candidates.checkpoint(eager=True)
-    (new.repartition(PART).sortWithinPartitions(PART, "icao24", time_col)
-     .write.mode("append").partitionBy(PART).parquet(path))
+    _clustered(new, time_col).write.mode("append").partitionBy(PART).parquet(path)
     return new.drop(PART).select(*batch.columns)
 
 
