@@ -11,7 +11,7 @@ from flightlens.functions.time import utc
 from flightlens.operators.spatial import DEFAULT_CELL_DEGREES, SectorIndex, build_sector_index
 from flightlens.session import use_utc, work_path
 from flightlens.sinks.tables import PART, write_table
-from flightlens.sources.sectors import load_sectors
+from flightlens.sources.sectors import load_sectors, rejected_sectors
 from flightlens.sources.state_vectors import load_state_vectors
 from flightlens.sources.tables import read_table
 
@@ -79,8 +79,10 @@ def sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     key = (_session_key(spark), data_dir, "sectors")
     if key not in _DIMENSIONS:
         path = work_path(spark, "sectors")
-        load_sectors(read_table(spark, data_dir, "sectors")).write.parquet(path)
-        _DIMENSIONS[key] = path
+        raw = read_table(spark, data_dir, "sectors")
+        load_sectors(raw).write.parquet(f"{path}/sectors")
+        rejected_sectors(raw).write.parquet(f"{path}/quarantine")
+        _DIMENSIONS[key] = f"{path}/sectors"
     return spark.read.parquet(_DIMENSIONS[key])
 
 

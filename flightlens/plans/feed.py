@@ -17,7 +17,7 @@ from flightlens.operators.recency import (latest_anomalies as _latest_anomalies,
 from flightlens.plans.common import (AS_OF, PREVIOUS_REFRESH, anomaly_log, positions,
                                      positions_between, sector_grid, stored_positions_path)
 from flightlens.session import work_path
-from flightlens.sinks.geojson import flights_geojson
+from flightlens.sinks.geojson import flights_geojson, write_feature_collection
 from flightlens.sinks.tables import prune_history as _prune, write_table
 
 # Retention runs at this instant (24 h retention, so the cutoff is 06:00 of the live day).
@@ -81,8 +81,11 @@ def flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_flights_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet view as GeoJSON Point features, one per aircraft."""
-    return flights_geojson(flight_feed(spark, data_dir))
+    """The fleet view as GeoJSON Point features, one per aircraft, also
+    written as one FeatureCollection document ordered by icao24."""
+    features = flights_geojson(flight_feed(spark, data_dir)).checkpoint(eager=True)
+    write_feature_collection(features, "icao24", work_path(spark, "flights-geojson"))
+    return features
 
 
 def sector_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from flightlens.plans.common import vectors
 from flightlens.session import use_utc, work_path
 from flightlens.sinks.tables import append_positions as _append
 from flightlens.sources.snapshots import (decode_vectors as _decode, elements_as_json,
-                                          read_snapshots as _read, snapshot_quality as _quality)
+                                          malformed_elements, read_snapshots as _read,
+                                          snapshot_quality as _quality)
 from flightlens.sources.state_vectors import load_state_vectors as _load, positions_from_vectors
 from flightlens.sources.tables import read_table
 
@@ -123,15 +124,34 @@ def snapshot_positions(snaps: DataFrame) -> DataFrame:
         *SNAPSHOT_POSITION_COLUMNS)
 
 
-def run_snapshot_ingest(spark: SparkSession, snaps: DataFrame, table: str) -> DataFrame:
+def run_snapshot_ingest(spark: SparkSession, snaps: DataFrame, table: str,
+                        report: str | None = None) -> DataFrame:
     """Ingest poll bodies into the positions table at ``table``; returns the
-    inserted rows (a replay inserts none)."""
-    return _append(spark, snapshot_positions(snaps), table)
+    inserted rows (a replay inserts none). With ``report``, bodies that do
+    not parse or carry no ``states`` array and malformed elements are
+    quarantined under ``report/quarantine``, and the per-snapshot counts are
+    written to ``report/stats``."""
+    inserted = _append(spark, snapshot_positions(snaps), table)
+    if report is not None:
+        bad_bodies = (_quality(snaps).filter(F.col("states_kind") != "array")
+                      .select("snapshot_id", F.lit(None).cast("int").alias("slot"),
+                              F.lit(None).cast("string").alias("element"),
+                              F.concat(F.lit("states_"), F.col("states_kind")).alias("reason")))
+        (bad_bodies.unionByName(malformed_elements(_read(snaps)))
+         .write.mode("append").parquet(f"{report}/quarantine"))
+        counts = inserted.groupBy("snapshot_id").agg(F.count("*").alias("_new"))
+        (snapshot_ingest_stats(snaps).drop("inserted").join(counts, "snapshot_id", "left")
+         .select("snapshot_id", "fetched", "kept",
+                 F.coalesce("_new", F.lit(0)).cast("long").alias("inserted"))
+         .write.mode("append").parquet(f"{report}/stats"))
+    return inserted
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all landed poll bodies into a new positions table."""
-    return run_snapshot_ingest(spark, snapshots(spark, data_dir), work_path(spark, "positions"))
+    """Ingest all landed poll bodies into a new positions table, with the
+    quarantine and per-snapshot counts beside it."""
+    return run_snapshot_ingest(spark, snapshots(spark, data_dir), work_path(spark, "positions"),
+                               work_path(spark, "snapshot-ingest"))
 
 
 def snapshot_ingest_stats(snaps: DataFrame) -> DataFrame:

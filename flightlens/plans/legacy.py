@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.plans.common import positions
-from flightlens.session import use_utc
+from flightlens.schemas import POSITION_COLUMNS
+from flightlens.session import use_utc, work_path
+from flightlens.sinks.tables import append_positions, write_table
 from flightlens.sources.legacy import (legacy_duplicates_report as _dups,
                                        upgrade_legacy_positions as _upgrade)
 from flightlens.sources.tables import read_table
@@ -18,15 +20,20 @@ def legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_legacy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy history in the positions schema, duplicate keys removed."""
-    return _upgrade(legacy(spark, data_dir))
+    """The legacy history in the positions schema, duplicate keys removed,
+    written as an hour-partitioned table and read back."""
+    path = work_path(spark, "legacy-upgraded")
+    write_table(_upgrade(legacy(spark, data_dir)), path, "last_contact")
+    return spark.read.parquet(path).select(*POSITION_COLUMNS)
 
 
 def merge_legacy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgraded legacy rows whose key is not already stored; stored rows win."""
-    stored = positions(spark, data_dir).select("icao24", "last_contact")
-    upgraded = _upgrade(legacy(spark, data_dir))
-    return upgraded.join(stored, ["icao24", "last_contact"], "left_anti").select(*upgraded.columns)
+    """Append the upgraded legacy rows whose key is not already stored to a
+    positions table (a copy of the stored one, so other jobs keep theirs);
+    stored rows win and a re-run appends nothing. Returns the appended rows."""
+    table = work_path(spark, "positions-merged")
+    write_table(positions(spark, data_dir), table, "last_contact")
+    return append_positions(spark, _upgrade(legacy(spark, data_dir)), table)
 
 
 def legacy_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,21 @@ def test_snapshot_quality_kinds(spark):
     assert [got[i].states_kind for i in range(1, 6)] == ["null", "missing", "invalid", "other", "array"]
     assert got[3].body_valid is False and got[5].body_valid is True
     assert (got[5].elements, got[5].malformed, got[5].repeated) == (3, 1, 1)
+
+
+def test_ingest_quarantines_and_counts(spark, scratch_dir):
+    from flightlens.plans.ingest import run_snapshot_ingest
+    inside = _with(longitude=-74.0, latitude=40.0)
+    bodies = [(1, json.dumps({"states": [inside, [1, 2], "x"]})), (2, '{"states": [1,'),
+              (3, '{"time": 5}'), (4, json.dumps({"states": [inside]})),
+              (4, json.dumps({"states": [inside]}))]
+    snaps = spark.createDataFrame(bodies, "snapshot_id long, body string")
+    table, report = f"{scratch_dir}/positions", f"{scratch_dir}/report"
+    assert run_snapshot_ingest(spark, snaps, table, report).count() == 1
+    quarantine = {(r.snapshot_id, r.slot): r.reason for r in spark.read.parquet(f"{report}/quarantine").collect()}
+    assert quarantine == {(1, 1): "malformed_vector", (1, 2): "malformed_vector",
+                          (2, None): "states_invalid", (3, None): "states_missing"}
+    stats = {r.snapshot_id: (r.fetched, r.kept, r.inserted) for r in spark.read.parquet(f"{report}/stats").collect()}
+    assert stats == {1: (3, 1, 1), 2: (0, 0, 0), 3: (0, 0, 0), 4: (1, 1, 0)}
+    # A replay inserts nothing.
+    assert run_snapshot_ingest(spark, snaps, table).count() == 0
