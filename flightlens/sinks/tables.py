@@ -22,6 +22,13 @@ from flightlens.schemas import KEY
 PART = "part_hour"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path`` (without its partition column), or None."""
     try:

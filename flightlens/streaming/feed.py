@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.config import ACTIVE_WINDOW_S, ANOMALY_TTL_S
 from flightlens.functions.time import epoch_hour
 from flightlens.operators.feed import feed_changes, flight_feed
-from flightlens.sinks.tables import PART, append_positions, read_stored
+from flightlens.sinks.tables import PART, append_positions, path_exists, read_stored
 from flightlens.sources.state_vectors import load_state_vectors
 
 
@@ -46,11 +46,11 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, position
 
 def _latest_batch(spark: SparkSession, folder: str, below: int) -> int | None:
     """Greatest ``batch_id=N`` folder under ``folder`` with N < ``below``."""
+    if not path_exists(spark, folder):
+        return None
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
