@@ -23,7 +23,7 @@ from flightlens.operators.kinematics import (acceleration_outliers, anomaly_evid
 from flightlens.operators.sequence import with_previous
 from flightlens.operators.spatial import classify_sector
 from flightlens.operators.validity import in_box, is_airborne_valid
-from flightlens.plans.common import (REPLAY_END, REPLAY_START, anomaly_log, positions,
+from flightlens.plans.common import (REPLAY_END, REPLAY_START, anomaly_log, positions_between,
                                       sector_grid, vectors)
 from flightlens.schemas import EVIDENCE_COLUMNS
 
@@ -76,9 +76,14 @@ def feed_at_ticks(pos: DataFrame, anomalies: DataFrame, secs,
 
 
 def feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet view at every 10 s refresh tick of the live day."""
-    return feed_at_ticks(positions(spark, data_dir), anomaly_log(spark, data_dir),
-                         sector_grid(spark, data_dir))
+    """The fleet view at every 10 s refresh tick of the live day. Only rows
+    that can be shown at a tick of the day are read: positions from the
+    active window before the first tick, anomalies from the TTL before it."""
+    pos = positions_between(spark, data_dir,
+                            REPLAY_START - dt.timedelta(seconds=ACTIVE_WINDOW_S), REPLAY_END)
+    lo = F.lit(REPLAY_START - dt.timedelta(seconds=ANOMALY_TTL_S))
+    marks = anomaly_log(spark, data_dir).filter(F.col("detected_at").between(lo, F.lit(REPLAY_END)))
+    return feed_at_ticks(pos, marks, sector_grid(spark, data_dir))
 
 
 def tick_table(spark: SparkSession, start: dt.datetime = REPLAY_START,
@@ -187,5 +192,12 @@ def live_detection_log(v: DataFrame, start: dt.datetime = REPLAY_START,
 
 
 def live_detection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly log the live detector would have written over the live day."""
-    return live_detection_log(vectors(spark, data_dir))
+    """The anomaly log the live detector would have written over the live day.
+    Only vectors that can be seen at a tick of the day are read (pushed to the
+    scan): contact within the lookback before the first tick or later, and
+    polled by the last tick."""
+    start_s = int(REPLAY_START.timestamp() - LOOKBACK_S)
+    end_s = int(REPLAY_END.timestamp())
+    v = vectors(spark, data_dir).filter(
+        F.col("last_contact").between(start_s, end_s) & (F.col("polled_at") <= F.lit(REPLAY_END)))
+    return live_detection_log(v)
