@@ -42,29 +42,31 @@ def with_previous(df: DataFrame, entity: str, order_col: str, carry: Sequence[st
         if with_next:
             df1 = df1.withColumn(f"_lead_{c}", F.lead(c).over(w))
 
-    # Per (entity, slice): its first and last row. This is an aggregate of the
-    # input, combined on the map side, so only about one row per entity and
-    # slice and task is shuffled for it.
-    edge_struct = F.struct(*[F.col(c).alias(c) for c in cols])
+    # Per (entity, slice): the values of its first and last row. This is an
+    # aggregate of the input, combined on the map side, so only about one row
+    # per entity, slice and task is shuffled for it; one max_by / min_by per
+    # column keeps fixed-width buffers, so it plans as a hash aggregate.
+    order = F.col(order_col)
     per_slice = (df.withColumn("_slice", slice_col).groupBy(entity, "_slice")
-                 .agg(F.max_by(edge_struct, F.col(order_col)).alias("_last"),
-                      F.min_by(edge_struct, F.col(order_col)).alias("_first")))
+                 .agg(*[F.max_by(c, order).alias(f"_last_{c}") for c in cols],
+                      *([F.min_by(c, order).alias(f"_first_{c}") for c in cols] if with_next else [])))
     ws = Window.partitionBy(entity).orderBy("_slice")
     bridge = per_slice.select(
         entity, "_slice",
-        F.lag("_last").over(ws).alias("_carry_prev"),
-        *([F.lead("_first").over(ws).alias("_carry_next")] if with_next else []))
+        *[F.lag(f"_last_{c}").over(ws).alias(f"_carry_prev_{c}") for c in cols],
+        *([F.lead(f"_first_{c}").over(ws).alias(f"_carry_next_{c}") for c in cols]
+          if with_next else []))
 
     out = df1.join(bridge, [entity, "_slice"], "left")
     for c in cols:
-        out = out.withColumn(prefix + c, F.when(F.col("_pos") == 1, F.col("_carry_prev")[c])
+        out = out.withColumn(prefix + c, F.when(F.col("_pos") == 1, F.col(f"_carry_prev_{c}"))
                              .otherwise(F.col(f"_lag_{c}")))
         if with_next:
-            out = out.withColumn("next_" + c, F.when(F.col("_is_last"), F.col("_carry_next")[c])
+            out = out.withColumn("next_" + c, F.when(F.col("_is_last"), F.col(f"_carry_next_{c}"))
                                  .otherwise(F.col(f"_lead_{c}")))
-    drop = ["_slice", "_pos", "_carry_prev", *[f"_lag_{c}" for c in cols]]
+    drop = ["_slice", "_pos", *[f"_carry_prev_{c}" for c in cols], *[f"_lag_{c}" for c in cols]]
     if with_next:
-        drop += ["_is_last", "_carry_next", *[f"_lead_{c}" for c in cols]]
+        drop += ["_is_last", *[f"_carry_next_{c}" for c in cols], *[f"_lead_{c}" for c in cols]]
     return out.drop(*drop)
 
 
