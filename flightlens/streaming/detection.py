@@ -9,6 +9,12 @@ an event-time timeout drops the state of aircraft that fell silent. The
 watermark runs on ``least(last_contact, polled_at)``, so a future-dated row
 cannot push it ahead for everyone. Rounding and the threshold record are
 applied outside the state function, so stream and batch share them.
+
+State per aircraft is bounded by the watermark (about two minutes of
+observations, one per second at most). The rows one trigger delivers for an
+aircraft are handled by one task, so a transponder address shared by many
+transmitters costs that task its share of the trigger, not of history; keep
+triggers short (the default is the 10 s poll cadence).
 """
 
 from __future__ import annotations
