@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,9 @@ from flightlens.operators.validity import (airborne_only as _airborne, in_box,
 from flightlens.plans.common import vectors
 from flightlens.session import use_utc, work_path
 from flightlens.sinks.tables import append_positions as _append
-from flightlens.sources.snapshots import (decode_vectors as _decode, elements_as_json,
-                                          malformed_elements, read_snapshots as _read,
-                                          snapshot_quality as _quality)
+from flightlens.sources.snapshots import (decode_vectors as _decode, elements_as_json, elements_of,
+                                          malformed_elements, parse_bodies,
+                                          read_snapshots as _read, snapshot_quality as _quality)
 from flightlens.sources.state_vectors import load_state_vectors as _load, positions_from_vectors
 from flightlens.sources.tables import read_table
 
@@ -115,35 +116,66 @@ def decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decode(_read(snapshots(spark, data_dir)))
 
 
+def _winners(decoded: DataFrame) -> DataFrame:
+    return positions_from_vectors(decoded, order_cols=("snapshot_id", "slot")).select(
+        *SNAPSHOT_POSITION_COLUMNS)
+
+
 def snapshot_positions(snaps: DataFrame) -> DataFrame:
     """Positions from poll bodies; arrival order is (snapshot_id, slot). A
     landed copy of a body repeats (snapshot_id, slot) with identical values,
     so the first write collapses it without a shuffle of whole bodies."""
-    decoded = _decode(_read(snaps, distinct=False))
-    return positions_from_vectors(decoded, order_cols=("snapshot_id", "slot")).select(
-        *SNAPSHOT_POSITION_COLUMNS)
+    return _winners(_decode(elements_of(parse_bodies(snaps))))
+
+
+def ingest_counts(parsed: DataFrame, decoded: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per distinct snapshot: elements fetched, valid in-box vectors kept
+    (repeats inside a body included, landed copies once) and rows inserted."""
+    fetched = parsed.groupBy("snapshot_id").agg(F.first(
+        F.when(F.col("states").isNull(), F.lit(0)).otherwise(F.size("states"))).cast("long")
+        .alias("fetched"))
+    kept = (decoded.dropDuplicates(["snapshot_id", "slot"]).filter(is_airborne_valid() & in_box())
+            .groupBy("snapshot_id").agg(F.count("*").alias("kept")))
+    new = inserted.groupBy("snapshot_id").agg(F.count("*").alias("inserted"))
+    return (fetched.join(kept, "snapshot_id", "left").join(new, "snapshot_id", "left")
+            .select("snapshot_id", "fetched",
+                    F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+                    F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")))
+
+
+def snapshot_ingest_stats(snaps: DataFrame) -> DataFrame:
+    """Per distinct snapshot: elements fetched, valid in-box vectors kept
+    (repeats included) and keys first seen there."""
+    parsed = parse_bodies(snaps)
+    decoded = _decode(elements_of(parsed))
+    return ingest_counts(parsed, decoded, _winners(decoded))
 
 
 def run_snapshot_ingest(spark: SparkSession, snaps: DataFrame, table: str,
-                        report: str | None = None) -> DataFrame:
+                        report: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Ingest poll bodies into the positions table at ``table``; returns the
-    inserted rows (a replay inserts none). With ``report``, bodies that do
-    not parse or carry no ``states`` array and malformed elements are
-    quarantined under ``report/quarantine``, and the per-snapshot counts are
-    written to ``report/stats``."""
-    inserted = _append(spark, snapshot_positions(snaps), table)
+    inserted rows (a replay inserts none). Bodies are parsed once. With
+    ``report``, bodies that do not parse or carry no ``states`` array and
+    malformed elements are quarantined under ``report/quarantine``, and the
+    per-snapshot counts (stamped with ``batch_id`` when given) are written to
+    ``report/stats``."""
+    parsed = parse_bodies(snaps).persist(StorageLevel.MEMORY_AND_DISK)
+    elements = elements_of(parsed)
+    decoded = _decode(elements)
+    inserted = _append(spark, _winners(decoded), table)
     if report is not None:
-        bad_bodies = (_quality(snaps).filter(F.col("states_kind") != "array")
+        bad_bodies = (parsed.groupBy("snapshot_id").agg(F.first("states_kind").alias("kind"))
+                      .filter(F.col("kind") != "array")
                       .select("snapshot_id", F.lit(None).cast("int").alias("slot"),
                               F.lit(None).cast("string").alias("element"),
-                              F.concat(F.lit("states_"), F.col("states_kind")).alias("reason")))
-        (bad_bodies.unionByName(malformed_elements(_read(snaps)))
-         .write.mode("append").parquet(f"{report}/quarantine"))
-        counts = inserted.groupBy("snapshot_id").agg(F.count("*").alias("_new"))
-        (snapshot_ingest_stats(snaps).drop("inserted").join(counts, "snapshot_id", "left")
-         .select("snapshot_id", "fetched", "kept",
-                 F.coalesce("_new", F.lit(0)).cast("long").alias("inserted"))
-         .write.mode("append").parquet(f"{report}/stats"))
+                              F.concat(F.lit("states_"), F.col("kind")).alias("reason")))
+        malformed = malformed_elements(elements.dropDuplicates(["snapshot_id", "slot"]))
+        bad_bodies.unionByName(malformed).write.mode("append").parquet(f"{report}/quarantine")
+        stats = ingest_counts(parsed, decoded, inserted)
+        if batch_id is not None:
+            stats = stats.withColumn("batch_id", F.lit(batch_id))
+        stats.write.mode("append").parquet(f"{report}/stats")
+    parsed.unpersist()
     return inserted
 
 
@@ -154,20 +186,6 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                                work_path(spark, "snapshot-ingest"))
 
 
-def snapshot_ingest_stats(snaps: DataFrame) -> DataFrame:
-    """Per distinct snapshot: elements fetched, valid in-box vectors kept
-    (repeats included) and keys first seen there."""
-    quality = _quality(snaps).select("snapshot_id", F.col("elements").alias("fetched"))
-    decoded = _decode(_read(snaps))
-    kept = (decoded.filter(is_airborne_valid() & in_box())
-            .groupBy("snapshot_id").agg(F.count("*").alias("kept")))
-    inserted = snapshot_positions(snaps).groupBy("snapshot_id").agg(F.count("*").alias("inserted"))
-    return (quality.join(kept, "snapshot_id", "left").join(inserted, "snapshot_id", "left")
-            .select("snapshot_id", "fetched",
-                    F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
-                    F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")))
-
-
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed poll: elements fetched, vectors kept and keys first inserted."""
     return snapshot_ingest_stats(snapshots(spark, data_dir))

@@ -45,7 +45,7 @@ def test_snapshot_stream_with_restart_equals_batch(spark, scratch_dir):
     expected = snapshot_positions(snaps)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
-    stats = spark.read.parquet(f"{work}/ingest_stats")
+    stats = spark.read.parquet(f"{work}/report/stats")
     assert stats.agg(F.sum("inserted")).first()[0] == expected.count()
 
 
