@@ -13,6 +13,7 @@ SCHEMA = ("seq long, icao24 string, callsign string, velocity double, heading do
 
 
 def _track(spark, points, icao24="4b1814"):
+    """A single aircraft's track, made up for the test."""
     rows = [(i, icao24, "SWR123", v, 90.0, T0 + dt.timedelta(seconds=s), -74.0, 40.0)
             for i, (s, v) in enumerate(points)]
     return spark.createDataFrame(rows, SCHEMA)

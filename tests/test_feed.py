@@ -28,6 +28,7 @@ def _t(s):
 
 @pytest.fixture(scope="module")
 def small(spark):
+    # Positions, anomaly evidence and a sector made up for the tests.
     pos = spark.createDataFrame([
         (1, "aaa", "A1", 200.0, 90.0, _t(-40), -74.5, 40.3),
         (2, "aaa", "A1", 201.0, 91.0, _t(-9), -74.7, 40.5),

@@ -17,6 +17,7 @@ T0 = utc(2026, 3, 2, 5, 59, 59)
 
 
 def _pos(spark, rows):
+    """Positions made up for the test."""
     return spark.createDataFrame(
         [(i, a, None, v, None, T0 + dt.timedelta(seconds=s), -74.0, 40.0) for i, a, s, v in rows],
         SCHEMA)

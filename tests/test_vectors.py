@@ -6,6 +6,7 @@ from flightlens.sources.snapshots import decode_vectors, read_snapshots, snapsho
 from flightlens.sources.state_vectors import positions_from_vectors
 from flightlens.functions.time import utc
 
+# A state vector made up for the tests (address, callsign and values are invented).
 SAMPLE = ["4b1814", "SWR123  ", "Switzerland", 1751900000, 1751900000, 8.55, 47.45, 11582.4,
           False, 231.5, 275.9, 0.0, None, 11887.2, "1000", False, 0]
 EVERYWHERE = dict(min_lat=-90.0, max_lat=90.0, min_lon=-180.0, max_lon=180.0)
@@ -56,6 +57,7 @@ def test_null_on_ground_counts_as_airborne(spark):
 
 
 def test_malformed_elements_cost_only_themselves(spark):
+    # Deliberately malformed elements, made up for the test.
     states = [[], ["4b1814", "X"], None, "text", 5, {"a": 1}, SAMPLE,
               _with(last_contact="1751900000"), SAMPLE + ["extra", 1]]
     rows = _positions(spark, states)
@@ -78,6 +80,7 @@ def test_box_edges_are_inclusive(spark):
 
 
 def test_snapshot_quality_kinds(spark):
+    # Poll bodies made up for the test, some deliberately truncated or malformed.
     bodies = [(1, '{"states": null}'), (2, '{"time": 1}'), (3, '{"states": [1, 2'),
               (4, '{"states": {"a": 1}}'), (5, json.dumps({"states": [SAMPLE, SAMPLE, [1]]})),
               (5, json.dumps({"states": [SAMPLE, SAMPLE, [1]]}))]
@@ -91,6 +94,7 @@ def test_snapshot_quality_kinds(spark):
 def test_ingest_quarantines_and_counts(spark, scratch_dir):
     from flightlens.plans.ingest import run_snapshot_ingest
     inside = _with(longitude=-74.0, latitude=40.0)
+    # Poll bodies made up for the test, some deliberately truncated or malformed.
     bodies = [(1, json.dumps({"states": [inside, [1, 2], "x"]})), (2, '{"states": [1,'),
               (3, '{"time": 5}'), (4, json.dumps({"states": [inside]})),
               (4, json.dumps({"states": [inside]}))]
