@@ -176,3 +176,32 @@ def test_live_detection_replay_equals_brute_force(spark, data_dir):
            for r in replay.live_detection_replay(spark, data_dir).collect()}
     assert got == log and len(got) > 0
 
+
+
+@pytest.mark.parametrize("data_set", ["sf0.1", "odd"])
+def test_read_snapshots_elements_parse_to_the_bodies_elements(spark, data_set):
+    from flightlens.plans import ingest
+    data_dir = f"{data_root()}/{data_set}"
+    rows = _duck(data_dir).sql(
+        "WITH s AS (SELECT DISTINCT ON (snapshot_id) snapshot_id, body FROM snapshots), "
+        "d AS (SELECT snapshot_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM s), "
+        "t AS (SELECT snapshot_id, json_extract(doc, '$.states') AS st FROM d "
+        "      WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.states') = 'ARRAY') "
+        "SELECT snapshot_id, CAST(i - 1 AS INTEGER), CAST(json_extract(st, '$[' || (i - 1) || ']') AS VARCHAR) "
+        "FROM t, LATERAL (SELECT unnest(generate_series(1, CAST(json_array_length(st) AS BIGINT))) AS i)"
+    ).fetchall()
+    expected = {(sid, slot): json.loads(text) for sid, slot, text in rows}
+    got = {(r.snapshot_id, r.slot): (None if r.element is None else json.loads(r.element))
+           for r in ingest.read_snapshots(spark, data_dir).collect()}
+    assert got == expected and len(got) > 0
+
+
+def test_single_trigger_stream_detection_equals_backfill(spark, data_dir):
+    """The whole table arrives in one trigger, in order: the stream flags
+    exactly the backfill's observations with the same evidence."""
+    from flightlens.plans import streams
+    cols = ["icao24", "last_contact", "prev_velocity", "new_velocity", "delta_v",
+            "time_gap_seconds", "implied_accel"]
+    stream = streams.detect_anomalies_stream(spark, data_dir).select(*cols)
+    backfill = detection.backfill_evidence(spark, data_dir).select(*cols)
+    assert stream.exceptAll(backfill).count() == 0 and backfill.exceptAll(stream).count() == 0
