@@ -48,7 +48,7 @@ def sector_cells(sectors: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES)
     """
     c = float(cell_degrees)
     cells = (sectors.select(
-        "sector_id", "code", "name", "min_lon", "min_lat", "max_lon", "max_lat",
+        "sector_id", "min_lon", "min_lat", "max_lon", "max_lat",
         ring_edges(F.col("rings")).alias("all_edges"),
         F.explode(F.sequence(_cell(F.col("min_lon"), c), _cell(F.col("max_lon"), c))).alias("cx"))
         .withColumn("cy", F.explode(F.sequence(_cell(F.col("min_lat"), c),
