@@ -22,6 +22,8 @@ class BoundingBox:
 COVERAGE_BOX = BoundingBox()
 
 FETCH_INTERVAL_S = 10
+# The live detector runs a cycle this often (s).
+DETECTION_INTERVAL_S = 10
 # Acceleration (m/s²) above which a pair of observations is implausible.
 ACCEL_THRESHOLD = 2.0
 # Longest gap (s) over which two observations are still comparable.

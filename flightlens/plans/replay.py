@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.config import (ACCEL_THRESHOLD, ACTIVE_WINDOW_S, ALERT_MEMORY, ANOMALY_TTL_S,
-                               LOOKBACK_S, MAX_GAP_S, REFRESH_S)
+                               DETECTION_INTERVAL_S, LOOKBACK_S, MAX_GAP_S, REFRESH_S)
 from flightlens.functions.text import strip_blank_to_null
 from flightlens.functions.time import epoch_to_timestamp
-from flightlens.operators.kinematics import (acceleration_outliers, anomaly_evidence)
+from flightlens.operators.kinematics import acceleration_outliers, anomaly_evidence
 from flightlens.operators.sequence import with_previous
 from flightlens.operators.spatial import classify_sector
 from flightlens.operators.validity import in_box, is_airborne_valid
@@ -164,7 +164,7 @@ def vector_versions(v: DataFrame) -> DataFrame:
 
 
 def live_detection_log(v: DataFrame, start: dt.datetime = REPLAY_START,
-                       end: dt.datetime = REPLAY_END, step_s: int = 10,
+                       end: dt.datetime = REPLAY_END, step_s: int = DETECTION_INTERVAL_S,
                        lookback: float = LOOKBACK_S, threshold: float = ACCEL_THRESHOLD,
                        max_gap: float = MAX_GAP_S) -> DataFrame:
     """The anomaly log the live detector would have written, tick by tick."""
