@@ -53,7 +53,10 @@ def feed_at_ticks(pos: DataFrame, anomalies: DataFrame, secs,
                   step_s: int = REFRESH_S, active_window: float = ACTIVE_WINDOW_S,
                   ttl: float = ANOMALY_TTL_S) -> DataFrame:
     """The fleet view at every tick: one row per (tick, icao24) shown."""
-    located = classify_sector(pos.select("icao24", "last_contact", "longitude", "latitude"), secs)
+    # The sequencing reads its input twice (window and slice bridge); the
+    # located rows are checkpointed so containment is tested once per position.
+    located = classify_sector(pos.select("icao24", "last_contact", "longitude", "latitude"),
+                              secs).checkpoint(eager=True)
     nxt = with_previous(located, "icao24", "last_contact", [], with_next=True)
     lc = F.unix_micros("last_contact")
     # Newest position at tick t: last_contact <= t < next last_contact, and t within the window.
