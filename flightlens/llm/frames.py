@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from flightlens.session import work_path
 
@@ -18,6 +19,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, stratum: str, place: Column, most: int, shares: int = 16) -> DataFrame:
+    """At most ``most`` rows of each stratum, those with the smallest ``place`` (a hash) in each of equal shares.
+
+    Every share is cut before and after its shuffle, so a large stratum meets in no single task.
+    """
+    share = Window.partitionBy(stratum, F.pmod(F.col("_place"), F.lit(shares))).orderBy("_place")
+    ranked = df.withColumn("_place", place).withColumn("_rank", F.row_number().over(share))
+    return ranked.where(F.col("_rank") <= most // shares).drop("_place", "_rank")
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least_rows: int = 5_000) -> Iterator[pa.Table]:
     """Tables that never split a run of equal ``key`` values; the input must be sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.frames import bounded_sample
 from flightlens.llm.words import slices
 
 WINDOW = 256
@@ -134,11 +135,10 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """
     size = F.length(text_col)
     place = F.xxhash64(text_col)
-    sample = (labelled.where(F.col(lang_col).isNotNull() & (size > 0))
-              .select(F.col(lang_col).alias("lang"), place.alias("place"), F.substring(
-                  F.col(text_col), (F.pmod(place, F.greatest(size - WINDOW, F.lit(0)) + 1) + 1).cast("int"), F.lit(WINDOW)).alias("text"))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text")))
-              .where(F.col("rank") <= per_language).orderBy("lang", "rank").toPandas())
+    windows = (labelled.where(F.col(lang_col).isNotNull() & (size > 0))
+              .select(F.col(lang_col).alias("lang"), F.substring(
+                  F.col(text_col), (F.pmod(place, F.greatest(size - WINDOW, F.lit(0)) + 1) + 1).cast("int"), F.lit(WINDOW)).alias("text")))
+    sample = bounded_sample(windows, "lang", F.xxhash64("text"), per_language).toPandas().sort_values(["lang", "text"])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

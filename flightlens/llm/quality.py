@@ -6,9 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.frames import bounded_sample
 from flightlens.llm.words import CHAR_BASE, char_codes, mix, slices, span_hashes
 
 BITS = 18
@@ -110,10 +111,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     The sample's ids are few by this bound, so they are broadcast; its n-grams are counted on the
     executors. Labels other than 0 and 1 are left out.
     """
-    place = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    sample = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-              .where("label in (0, 1) and id is not null").withColumn("rank", F.row_number().over(place))
-              .where(F.col("rank") <= per_label))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    sample = bounded_sample(known.where("label in (0, 1) and id is not null"), "label", F.xxhash64("id"), per_label)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     rows = texts.select("id", "text", "label").orderBy(F.xxhash64("id")).select("label", "text").mapInArrow(
         _counted, "slots binary, counts binary, label int").collect()

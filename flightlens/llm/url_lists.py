@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.llm.frames import saved
+
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+([^?#]*)"
 INTERVALS = "array<struct<list:string,domain:string,path:string,valid_from:timestamp,valid_until:timestamp>>"
@@ -50,15 +52,15 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     covers its domain, the hosts below it, and paths that start with its own. A URL without a host
     or a capture without a time matches nothing. Captures are kept row for row.
 
-    The entries of a host are gathered once per distinct host, not per capture, so the log may
-    grow and a busy host costs one lookup row; its captures are split by adaptive execution.
+    The entries of a host are gathered once per distinct host, not per capture, and stored, so that
+    the join reads one row per host and adaptive execution can split a busy host's captures.
     """
     hosted = captures.withColumn("_host", host_of(F.col(url_col)))
     hosts = hosted.select("_host").where("_host is not null").distinct()
     entries = validity_intervals(changes)
-    per_host = (hosts.withColumn("domain", F.explode(parent_domains(F.col("_host")))).join(entries, "domain")
-                .groupBy("_host").agg(F.collect_list(F.struct("list", "domain", "path", "valid_from", "valid_until"))
-                                      .alias("_entries")))
+    per_host = saved(hosts.withColumn("domain", F.explode(parent_domains(F.col("_host")))).join(entries, "domain")
+                     .groupBy("_host").agg(F.collect_list(F.struct("list", "domain", "path", "valid_from", "valid_until"))
+                                           .alias("_entries")), "host-entries")
     path = F.regexp_extract(F.col(url_col), PATH, 1)
     at = F.col(time_col)
     active = F.filter(F.coalesce("_entries", F.array().cast(INTERVALS)), lambda e: (
