@@ -12,6 +12,7 @@ edge's box.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 _NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _POINT = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_POINT}(?:\s*,\s*{_POINT})*\s*\)"
+# Possessive repetition keeps the match of a long ring off the call stack.
+_RING = rf"\(\s*{_POINT}(?:\s*,\s*{_POINT})*+\s*\)"
 # A whole WKT polygon: keyword in any case, one or more rings, free spacing.
-POLYGON_PATTERN = rf"(?is)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
+POLYGON_PATTERN = rf"(?is)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*+\s*\)\s*$"
 # Any ring's inner text, used to split a polygon once it is known to be valid.
 _RING_TEXT = r"\(([^()]*)\)"
 
@@ -93,27 +95,10 @@ def contains(edges: Column, x: Column, y: Column) -> Column:
     return (total < _ON_EDGE) & (F.pmod(total, F.lit(2)) == 1)
 
 
-def contains_literal(edges: Sequence[tuple[float, float, float, float]],
-                     x: Column, y: Column) -> Column:
-    """:func:`contains` for one known polygon, unrolled into plain arithmetic so
-    that it compiles into whole-stage code and needs no join."""
-    crossing_terms = []
-    on_edge_terms = []
-    for x1, y1, x2, y2 in edges:
-        c = F.lit(x2 - x1) * (y - F.lit(y1)) - F.lit(y2 - y1) * (x - F.lit(x1))
-        crossed = ((F.lit(y1) > y) != (F.lit(y2) > y)) & ((c > 0) == F.lit(y2 > y1))
-        crossing_terms.append(F.when(crossed, F.lit(1)).otherwise(F.lit(0)))
-        on_edge_terms.append((c == 0) & x.between(min(x1, x2), max(x1, x2))
-                             & y.between(min(y1, y2), max(y1, y2)))
-    if not crossing_terms:
-        return F.lit(False)
-    total = crossing_terms[0]
-    for t in crossing_terms[1:]:
-        total = total + t
-    on_edge = on_edge_terms[0]
-    for t in on_edge_terms[1:]:
-        on_edge = on_edge | t
-    return (F.pmod(total, F.lit(2)) == 1) & ~on_edge
+def literal_edges(edges: Sequence[tuple[float, float, float, float]]) -> Column:
+    """The edges of one known polygon as a constant for :func:`contains`."""
+    return F.from_json(F.lit(json.dumps([dict(zip(("x1", "y1", "x2", "y2"), e)) for e in edges])),
+                       "array<struct<x1:double,y1:double,x2:double,y2:double>>")
 
 
 def ring_bounds(rings: Column) -> tuple[Column, Column, Column, Column]:

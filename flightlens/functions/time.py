@@ -8,9 +8,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the timestamp range.
-_MIN_EPOCH_S = -62135596800
-_MAX_EPOCH_S = 253402300799
+# Epoch seconds whose microseconds still fit a timestamp's 64 bits.
+_MAX_EPOCH_S = (2 ** 63 - 1) // 1_000_000
 
 
 def _c(col: Column | str) -> Column:
@@ -18,9 +17,10 @@ def _c(col: Column | str) -> Column:
 
 
 def epoch_to_timestamp(col: Column | str) -> Column:
-    """UTC timestamp of epoch seconds; values outside the timestamp range are null."""
+    """UTC timestamp of epoch seconds, far past and future included; only values that no
+    timestamp can hold are null."""
     c = _c(col)
-    return F.when(c.between(_MIN_EPOCH_S, _MAX_EPOCH_S), F.timestamp_seconds(c))
+    return F.when(c.between(-_MAX_EPOCH_S, _MAX_EPOCH_S), F.timestamp_seconds(c))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

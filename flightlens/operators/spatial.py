@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.geometry import contains, contains_literal, ring_edges
+from flightlens.functions.geometry import contains, literal_edges, ring_edges
 
 DEFAULT_CELL_DEGREES = 0.1
 # Estimated bytes per indexed edge and per cell row of the broadcast index.
@@ -184,8 +184,8 @@ def classify_sector_grid(points: DataFrame, sectors: DataFrame | SectorIndex,
 
 def positions_in_sector(positions: DataFrame, sectors: DataFrame, code: str) -> DataFrame:
     """All positions strictly inside the sector ``code``. The sector's box
-    becomes literal filters that reach the Parquet scan, and its outline an
-    unrolled arithmetic test in whole-stage code; no join is needed. Only the
+    becomes literal filters that reach the Parquet scan, and its outline a
+    constant that only rows inside the box are tested against; no join is needed. Only the
     one sector's outline (a bounded row) is read on the driver."""
     row = (sectors.filter(F.col("code") == code)
            .select("min_lon", "min_lat", "max_lon", "max_lat",
@@ -197,7 +197,7 @@ def positions_in_sector(positions: DataFrame, sectors: DataFrame, code: str) ->
     x, y = F.col("longitude"), F.col("latitude")
     in_box = ((x > row["min_lon"]) & (x < row["max_lon"])
               & (y > row["min_lat"]) & (y < row["max_lat"]))
-    return positions.filter(in_box).filter(contains_literal(edges, x, y))
+    return positions.filter(in_box).filter(contains(literal_edges(edges), x, y))
 
 
 def sector_box_overlaps(bounds: DataFrame, cell_degrees: float = 0.5) -> DataFrame:

@@ -14,7 +14,7 @@ from flightlens.operators.kinematics import (acceleration_outliers as _outliers,
                                              anomaly_evidence as _evidence,
                                              consecutive_pairs as _pairs,
                                              detect_anomalies, implied_acceleration)
-from flightlens.plans.common import AS_OF, anomaly_log, positions, positions_between
+from flightlens.plans.common import AS_OF, anomaly_log, open_log, positions, positions_between
 from flightlens.schemas import ANOMALY_COLUMNS, EVIDENCE_COLUMNS, KEY, PAIR_COLUMNS
 from flightlens.session import work_path
 from flightlens.sinks.tables import append_anomalies as _append
@@ -52,21 +52,21 @@ def backfill_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_anomalies(positions(spark, data_dir))
 
 
-def run_backfill(spark: SparkSession, evidence: DataFrame, stored: DataFrame, log_path: str,
-                 alerts_path: str, detected_at=BACKFILL_DETECTED_AT) -> DataFrame:
+def run_backfill(spark: SparkSession, evidence: DataFrame, log_path: str, alerts_path: str,
+                 detected_at=BACKFILL_DETECTED_AT) -> DataFrame:
     """Append evidence absent from the log (one ``detected_at`` for the run)
     and write an alert line per new row; stored evidence never changes."""
-    new = _append(spark, evidence, log_path, detected_at, stored=stored)
+    new = _append(spark, evidence, log_path, detected_at)
     _alerts(new).write.mode("append").parquet(alerts_path)
     return new
 
 
-def detect_anomalies_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill detection over all history; new evidence is appended to the
-    log and alerted. Returns all evidence rows, stored before or not."""
+def detect_anomalies_backfill(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Backfill detection over all history; new evidence is appended to the log
+    at ``log_path`` (default: a copy of the landed log) and alerted. Returns all
+    evidence rows, stored before or not."""
     evidence = backfill_evidence(spark, data_dir).checkpoint(eager=True)
-    run_backfill(spark, evidence, anomaly_log(spark, data_dir),
-                 work_path(spark, "anomalies"), work_path(spark, "alerts"))
+    run_backfill(spark, evidence, open_log(spark, data_dir, log_path), work_path(spark, "alerts"))
     return evidence
 
 
@@ -82,20 +82,21 @@ def cycle_evidence(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
             .select(*EVIDENCE_COLUMNS, F.col("_known").isNull().alias("is_new")))
 
 
-def detect_anomalies_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one cycle: append the new rows stamped ``detected_at = as_of`` and
-    alert them; return the cycle's rows with ``is_new``."""
+def detect_anomalies_cycle(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Run one cycle: append the new rows to the log at ``log_path`` (default: a
+    copy of the landed log) stamped ``detected_at = as_of`` and alert them;
+    return the cycle's rows with ``is_new``."""
     rows = cycle_evidence(spark, data_dir).checkpoint(eager=True)
     new = rows.filter("is_new").select(*EVIDENCE_COLUMNS)
-    run_backfill(spark, new, anomaly_log(spark, data_dir), work_path(spark, "anomalies"),
-                 work_path(spark, "alerts"), detected_at=AS_OF)
+    run_backfill(spark, new, open_log(spark, data_dir, log_path), work_path(spark, "alerts"), detected_at=AS_OF)
     return rows
 
 
-def append_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append recomputed evidence not yet in the anomaly log."""
-    return _append(spark, backfill_evidence(spark, data_dir), work_path(spark, "anomalies"),
-                   BACKFILL_DETECTED_AT, stored=anomaly_log(spark, data_dir)).select(*ANOMALY_COLUMNS)
+def append_anomalies(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Append recomputed evidence not yet in the anomaly log at ``log_path`` (default: a copy
+    of the landed log) and return it."""
+    evidence = backfill_evidence(spark, data_dir).checkpoint(eager=True)
+    return _append(spark, evidence, open_log(spark, data_dir, log_path), BACKFILL_DETECTED_AT).select(*ANOMALY_COLUMNS)
 
 
 def detection_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,12 @@ SNAPSHOT_POSITION_COLUMNS = ["snapshot_id", "slot", "icao24", "callsign", "veloc
 APPEND_SPLIT = utc(2026, 3, 2, 12, 0, 0)
 
 
-def load_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions table from landed state vectors."""
-    return _load(vectors(spark, data_dir))
+def load_state_vectors(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the landed state vectors to the positions table at ``table`` (default: a new one)
+    and return the table; a second run adds no rows."""
+    table = table or work_path(spark, "positions")
+    added = _append(spark, _load(vectors(spark, data_dir)), table)
+    return spark.read.schema(added.schema).parquet(table).select(*added.columns)
 
 
 def within_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +93,15 @@ def late_arrivals(spark: SparkSession, data_dir: str, lookback: float = 85.0) ->
 
 def append_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the positions polled before the split, then append the batch
-    polled at or after it: only keys not yet stored are inserted."""
+    polled at or after it: only keys not yet stored are inserted. Returns the
+    inserted rows and reports their number beside the table."""
     v = vectors(spark, data_dir)
     split = F.lit(APPEND_SPLIT).cast("timestamp")
     table = work_path(spark, "positions")
     _append(spark, _load(v.filter(F.col("polled_at") < split)), table)
-    return _append(spark, _load(v.filter(F.col("polled_at") >= split)), table)
+    added = _append(spark, _load(v.filter(F.col("polled_at") >= split)), table)
+    added.agg(F.count("*").alias("inserted")).write.parquet(work_path(spark, "append-report"))
+    return added
 
 
 # --- poll bodies -----------------------------------------------------------
@@ -157,8 +163,9 @@ def run_snapshot_ingest(spark: SparkSession, snaps: DataFrame, table: str,
     inserted rows (a replay inserts none). Bodies are parsed once. With
     ``report``, bodies that do not parse or carry no ``states`` array and
     malformed elements are quarantined under ``report/quarantine``, and the
-    per-snapshot counts (stamped with ``batch_id`` when given) are written to
-    ``report/stats``."""
+    per-snapshot counts are written to ``report/stats``. With ``batch_id`` both
+    go to a folder of that batch, which a retry replaces, and inserted rows are
+    counted from the table, so that a retry reports what the batch first did."""
     parsed = parse_bodies(snaps).persist(StorageLevel.MEMORY_AND_DISK)
     elements = elements_of(parsed)
     decoded = _decode(elements)
@@ -170,11 +177,12 @@ def run_snapshot_ingest(spark: SparkSession, snaps: DataFrame, table: str,
                               F.lit(None).cast("string").alias("element"),
                               F.concat(F.lit("states_"), F.col("kind")).alias("reason")))
         malformed = malformed_elements(elements.dropDuplicates(["snapshot_id", "slot"]))
-        bad_bodies.unionByName(malformed).write.mode("append").parquet(f"{report}/quarantine")
-        stats = ingest_counts(parsed, decoded, inserted)
+        part, stored = "", inserted
         if batch_id is not None:
-            stats = stats.withColumn("batch_id", F.lit(batch_id))
-        stats.write.mode("append").parquet(f"{report}/stats")
+            part = f"/batch_id={batch_id}"
+            stored = spark.read.schema(inserted.schema).parquet(table).join(snaps.select("snapshot_id"), "snapshot_id", "left_semi")
+        bad_bodies.unionByName(malformed).write.mode("overwrite").parquet(f"{report}/quarantine{part}")
+        ingest_counts(parsed, decoded, stored).write.mode("overwrite").parquet(f"{report}/stats{part}")
     parsed.unpersist()
     return inserted
 

@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from flightlens.config import RETENTION_S
 from flightlens.functions.time import epoch_hour
@@ -29,12 +28,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def content_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and modification time of ``path``; differs once its content has changed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path`` (without its partition column), or None."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The stored table at ``path``, or None where there is none yet. A table that cannot be
+    read is an error."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def _clustered(df: DataFrame, time_col: str) -> DataFrame:
@@ -80,11 +86,12 @@ def append_positions(spark: SparkSession, batch: DataFrame, path: str) -> DataFr
 
 
 def append_anomalies(spark: SparkSession, evidence: DataFrame, path: str,
-                     detected_at: dt.datetime, stored: DataFrame | None = None) -> DataFrame:
-    """Insert evidence rows whose key is not in the anomaly log, stamped with
-    the run's ``detected_at``; stored rows never change. Returns the new rows."""
+                     detected_at: dt.datetime) -> DataFrame:
+    """Insert evidence rows whose key is not in the anomaly log at ``path``, stamped with
+    the run's ``detected_at``; stored rows never change. Returns the new rows. ``evidence``
+    is read twice, so a costly one should be checkpointed."""
     stamped = evidence.withColumn("detected_at", F.lit(detected_at).cast("timestamp"))
-    stored = stored if stored is not None else read_stored(spark, path)
+    stored = read_stored(spark, path)
     if stored is not None:
         # The log is partitioned by detection time, so any hour can hold a key; the
         # evidence's time range becomes a pushed filter that skips row groups.

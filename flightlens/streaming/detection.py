@@ -60,12 +60,13 @@ def pair_detector(threshold: float = ACCEL_THRESHOLD, max_gap: float = MAX_GAP_S
             lc, seq, vel, cs, em = state.get
             buf = {int(t): (s, v, c) for t, s, v, c in zip(lc, seq, vel, cs)}
             emitted = set(int(e) for e in em)
-        for pdf in pdfs:
-            for t, s, v, c in pdf.sort_values("seq")[["lc", "seq", "velocity", "callsign"]] \
-                    .itertuples(index=False, name=None):
-                t = int(t)
-                if t not in buf:
-                    buf[t] = (int(s), None if pd.isna(v) else float(v), None if pd.isna(c) else c)
+        arrived: dict = {}
+        for pdf in pdfs:  # chunks of one trigger come in any order
+            for t, s, v, c in pdf[["lc", "seq", "velocity", "callsign"]].itertuples(index=False, name=None):
+                if t not in arrived or s < arrived[t][0]:
+                    arrived[t] = (int(s), None if pd.isna(v) else float(v), None if pd.isna(c) else c)
+        for t, row in arrived.items():
+            buf.setdefault(int(t), row)
         speed = sorted((t, r) for t, r in buf.items() if r[1] is not None)
         out = []
         for (t0, r0), (t1, r1) in zip(speed, speed[1:]):
@@ -115,7 +116,7 @@ def start_detection_stream(spark: SparkSession, vectors: DataFrame, log_path: st
     """Run detection continuously, appending new evidence to the anomaly log
     with the trigger's processing time as ``detected_at``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        evidence = anomaly_evidence(batch, threshold).select(*EVIDENCE_COLUMNS)
+        evidence = anomaly_evidence(batch, threshold).select(*EVIDENCE_COLUMNS).checkpoint(eager=True)
         append_anomalies(spark, evidence, log_path, dt.datetime.now(dt.timezone.utc))
 
     writer = (streaming_pairs(vectors, threshold).writeStream.foreachBatch(sink)

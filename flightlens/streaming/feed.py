@@ -9,6 +9,8 @@ aircraft were added, kept or removed since the previous refresh.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,9 @@ from flightlens.sources.state_vectors import load_state_vectors
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, positions_path: str,
-                  anomalies: DataFrame, sectors, work: str) -> None:
+                  anomalies: Callable[[], DataFrame], sectors, work: str) -> None:
     """One refresh: store the batch's new positions, recompute the view at the batch's latest
-    poll and log the changes."""
+    poll and log the changes. A retried batch replaces its own view and changes."""
     as_of = batch.agg(F.max("polled_at")).first()[0]
     if as_of is None:
         return
@@ -31,15 +33,14 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, position
     stored = read_stored(spark, positions_path)
     lo_hour = epoch_hour(F.lit(as_of).cast("timestamp")) - 1
     recent = stored.filter(F.col(PART) >= lo_hour).drop(PART)
-    feed = flight_feed(recent, anomalies, sectors, as_of, ACTIVE_WINDOW_S, ANOMALY_TTL_S)
+    feed = flight_feed(recent, anomalies(), sectors, as_of, ACTIVE_WINDOW_S, ANOMALY_TTL_S)
     feed = feed.withColumn("batch_id", F.lit(batch_id)).withColumn(
         "as_of", F.lit(as_of).cast("timestamp")).checkpoint(eager=True)
     last = _latest_batch(spark, f"{work}/feed", below=batch_id)
     prev = (spark.read.parquet(f"{work}/feed/batch_id={last}") if last is not None
             else feed.limit(0))
-    (feed_changes(prev, feed).withColumn("batch_id", F.lit(batch_id))
-     .withColumn("as_of", F.lit(as_of).cast("timestamp"))
-     .write.mode("append").parquet(f"{work}/changes"))
+    (feed_changes(prev, feed).withColumn("as_of", F.lit(as_of).cast("timestamp"))
+     .write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}"))
     # One folder per refresh: the next refresh reads only the latest one.
     feed.drop("batch_id").write.mode("overwrite").parquet(f"{work}/feed/batch_id={batch_id}")
 
@@ -62,10 +63,11 @@ def _latest_batch(spark: SparkSession, folder: str, below: int) -> int | None:
     return max(ids) if ids else None
 
 
-def start_feed_stream(spark: SparkSession, vectors: DataFrame, anomalies: DataFrame,
+def start_feed_stream(spark: SparkSession, vectors: DataFrame, anomalies: Callable[[], DataFrame],
                       sectors, positions_path: str, work: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the refreshing fleet view over a stream of state vectors."""
+    """Start the refreshing fleet view over a stream of state vectors. ``anomalies`` opens the
+    anomaly log anew for every refresh, so that evidence found meanwhile is shown."""
     writer = (vectors.writeStream
               .foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, positions_path,
                                                           anomalies, sectors, work))

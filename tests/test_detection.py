@@ -7,14 +7,14 @@ from flightlens.operators.kinematics import (anomaly_alerts, anomaly_evidence, c
                                              detect_anomalies)
 from flightlens.operators.sequence import with_previous
 
-T0 = utc(2026, 7, 7, 12, 0, 0)
+T0 = utc(2026, 1, 15, 3, 30, 0)
 SCHEMA = ("seq long, icao24 string, callsign string, velocity double, heading double, "
           "last_contact timestamp, longitude double, latitude double")
 
 
-def _track(spark, points, icao24="4b1814"):
+def _track(spark, points, icao24="c0ffee"):
     """A single aircraft's track, made up for the test."""
-    rows = [(i, icao24, "SWR123", v, 90.0, T0 + dt.timedelta(seconds=s), -74.0, 40.0)
+    rows = [(i, icao24, "TEST7", v, 90.0, T0 + dt.timedelta(seconds=s), -74.0, 40.0)
             for i, (s, v) in enumerate(points)]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -26,9 +26,9 @@ def _detect(spark, points):
 
 
 def test_evidence_of_a_single_pair(spark):
-    (row,) = _detect(spark, [(0, 168.3), (10, 232.0)])
-    assert (row.delta_v, row.implied_accel, row.time_gap_seconds, row.threshold) == (63.7, 6.37, 10.0, 2.0)
-    assert row.prev_velocity == 168.3 and row.callsign == "SWR123"
+    (row,) = _detect(spark, [(0, 120.0), (10, 152.4)])
+    assert (row.delta_v, row.implied_accel, row.time_gap_seconds, row.threshold) == (32.4, 3.24, 10.0, 2.0)
+    assert row.prev_velocity == 120.0 and row.callsign == "TEST7"
 
 
 def test_bounds_of_gap_and_threshold(spark):
@@ -54,7 +54,7 @@ def test_direction_is_ignored_and_both_pairs_found(spark):
 
 def test_evidence_skips_bad_gaps_but_not_small_accelerations(spark):
     pairs = spark.createDataFrame(
-        [("a", "X", 168.3, 232.0, T0, T0, g) for g in (0.0, -5.0, None)]
+        [("a", "X", 120.0, 152.4, T0, T0, g) for g in (0.0, -5.0, None)]
         + [("b", "X", 100.0, 110.0, T0, T0, 10.0)],
         "icao24 string, callsign string, prev_velocity double, new_velocity double, "
         "prev_contact timestamp, last_contact timestamp, time_gap_seconds double")
@@ -63,13 +63,13 @@ def test_evidence_skips_bad_gaps_but_not_small_accelerations(spark):
 
 
 def test_alert_sentence_rounds_the_stored_value(spark):
-    ev = detect_anomalies(_track(spark, [(0, 168.3), (10, 232.0)]))
+    ev = detect_anomalies(_track(spark, [(0, 120.0), (10, 152.4)]))
     (row,) = anomaly_alerts(ev).collect()
-    assert row.summary == "Implied acceleration 6.4 m/s² over 10s exceeds the 2.0 m/s² threshold"
-    assert row.alert == "[ANOMALY] SWR123 (4b1814): " + row.summary
+    assert row.summary == "Implied acceleration 3.2 m/s² over 10s exceeds the 2.0 m/s² threshold"
+    assert row.alert == "[ANOMALY] TEST7 (c0ffee): " + row.summary
     from pyspark.sql import functions as F
-    ev2 = detect_anomalies(_track(spark, [(0, 232.0), (10, 168.3)])).withColumn("callsign", F.lit(""))
-    assert anomaly_alerts(ev2).first().alert.startswith("[ANOMALY] UNKNOWN (4b1814)")
+    ev2 = detect_anomalies(_track(spark, [(0, 152.4), (10, 120.0)])).withColumn("callsign", F.lit(""))
+    assert anomaly_alerts(ev2).first().alert.startswith("[ANOMALY] UNKNOWN (c0ffee)")
 
 
 def test_cycle_sees_only_the_lookback(spark):

@@ -36,12 +36,12 @@ def small(spark):
         (4, "ccc", "C", 100.0, 0.0, _t(-31), -72.0, 39.0),
         (5, "ddd", "D", 1.0, 1.0, _t(5), -72.0, 39.0)], POS)
     log = spark.createDataFrame([
-        ("aaa", "A1", 168.3, 232.0, 63.7, 10.0, 6.37, 2.0, _t(-60), _t(-50), _t(-20)),
+        ("aaa", "A1", 120.0, 152.4, 32.4, 10.0, 3.24, 2.0, _t(-60), _t(-50), _t(-20)),
         ("aaa", "A1", 100.0, 130.0, 30.0, 10.0, 3.0, 2.0, _t(-40), _t(-30), _t(-20)),
         ("ccc", "C", 1.0, 50.0, 49.0, 10.0, 4.9, 2.0, _t(-40), _t(-31), _t(-10)),
         ("bbb", None, 1.0, 50.0, 49.0, 10.0, 4.9, 2.0, _t(-400), _t(-390), _t(-301))], LOG)
     sectors = load_sectors(spark.createDataFrame(
-        [(1, "OVL", "Overlap", "POLYGON((-75.5 39.75, -73.75 39.75, -73.75 40.75, -75.5 40.75, -75.5 39.75))")],
+        [(1, "BOX", "Made-up box", "POLYGON((-75 40, -74 40, -74 41, -75 41, -75 40))")],
         "sector_id long, code string, name string, wkt string"))
     return pos, log, sectors
 
@@ -51,7 +51,7 @@ def test_feed_rows(small):
     rows = {r.icao24: r for r in flight_feed(pos, log, sectors, AS_OF).collect()}
     assert set(rows) == {"aaa", "bbb"}
     a = rows["aaa"]
-    assert (a.sector, a.sector_code, a.is_anomaly, a.velocity) == ("Overlap", "OVL", True, 201.0)
+    assert (a.sector, a.sector_code, a.is_anomaly, a.velocity) == ("Made-up box", "BOX", True, 201.0)
     # Ties on detected_at go to the later observation.
     assert a.anomaly.implied_accel == 3.0
     assert a.anomaly.summary == "Implied acceleration 3.0 m/s² over 10s exceeds the 2.0 m/s² threshold"
@@ -73,7 +73,7 @@ def test_geojson_and_report(small):
     assert [f["properties"]["icao24"] for f in doc["features"]] == ["aaa", "bbb"]
     rep = {r.icao24: r for r in flight_report(feed).collect()}
     assert (rep["aaa"].speed_text, rep["aaa"].heading_text, rep["aaa"].sector_text) == (
-        "201.0 m/s", "91.0°", "Overlap (OVL)")
+        "201.0 m/s", "91.0°", "Made-up box (BOX)")
     assert rep["aaa"].delta_text == "30.0 m/s in 10s" and rep["aaa"].accel_text == "3.0 m/s²"
     assert (rep["bbb"].speed_text, rep["bbb"].sector_text, rep["bbb"].summary) == ("N/A", "En route", None)
 

@@ -157,7 +157,7 @@ def test_feed_stream_change_log_matches_the_batch_feed(spark, scratch_dir):
     stream = (spark.readStream.schema(spark.read.parquet(landed).schema)
               .option("maxFilesPerTrigger", 1).parquet(landed))
     work = f"{scratch_dir}/feed"
-    start_feed_stream(spark, stream, anomalies, secs, f"{scratch_dir}/positions", work).awaitTermination()
+    start_feed_stream(spark, stream, lambda: anomalies, secs, f"{scratch_dir}/positions", work).awaitTermination()
     changes = {(r.batch_id, r.icao24): r.status for r in spark.read.parquet(f"{work}/changes").collect()}
     assert changes == {(0, "aaa"): "added", (0, "bbb"): "added",
                        (1, "aaa"): "kept", (1, "bbb"): "kept",
@@ -166,3 +166,52 @@ def test_feed_stream_change_log_matches_the_batch_feed(spark, scratch_dir):
     last = flight_feed(load_state_vectors(vec), anomalies, secs, t0 + dt.timedelta(seconds=60))
     shown = spark.read.parquet(f"{work}/feed").filter("batch_id = 2").select(*last.columns)
     assert shown.exceptAll(last).count() == 0 and last.exceptAll(shown).count() == 0
+
+
+def test_feed_shows_anomalies_found_meanwhile_and_a_retry_changes_nothing(spark, scratch_dir):
+    from flightlens.streaming.feed import refresh_batch
+
+    t0 = utc(2026, 3, 2, 10)
+    log, work, secs = f"{scratch_dir}/log", f"{scratch_dir}/feed", common.sector_grid(spark, f"{data_root()}/sf0.001")
+    event = common.anomaly_log(spark, f"{data_root()}/sf0.001").limit(1).withColumn("icao24", F.lit("abc123"))
+    event.limit(0).write.parquet(log)
+
+    def refresh(n):
+        rows = [(n, t0 + dt.timedelta(seconds=10 * n), "abc123", "CS", int(t0.timestamp()) + 10 * n - 2, -74.0, 40.0, False, 90.0, 0.0)]
+        refresh_batch(spark, spark.createDataFrame(rows, VECTOR_SCHEMA), n, f"{scratch_dir}/positions",
+                      lambda: spark.read.parquet(log), secs, work)
+        return spark.read.parquet(f"{work}/feed").filter(F.col("batch_id") == n).first().is_anomaly
+
+    assert refresh(1) is False
+    event.withColumn("detected_at", F.lit(t0 + dt.timedelta(seconds=15))).write.mode("append").parquet(log)
+    assert refresh(2) is True and refresh(2) is True
+    changes = spark.read.parquet(f"{work}/changes").orderBy("batch_id").collect()
+    assert [(r.batch_id, r.status) for r in changes] == [(1, "added"), (2, "kept")]
+
+
+def test_detection_keeps_the_first_write_of_a_busy_address(spark, scratch_dir):
+    """One trigger with more rows of an address than an Arrow chunk holds, shuffled, repeats included."""
+    import random
+    rng, t0 = random.Random(3), utc(2026, 3, 2, 10)
+    base = int(t0.timestamp())
+    rows = [(seq, t0 + dt.timedelta(hours=2), "abc123", "CS1", base + rng.randint(0, 6_000), -74.0, 40.0, False, float(rng.randint(80, 120)), 0.0)
+            for seq in range(15_000)]
+    rng.shuffle(rows)
+    spark.createDataFrame(rows, VECTOR_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/vectors")
+    stream = spark.readStream.schema(VECTOR_SCHEMA).parquet(f"{scratch_dir}/vectors")
+    start_detection_stream(spark, stream, f"{scratch_dir}/log", f"{scratch_dir}/ckpt").awaitTermination()
+    wanted = detect_anomalies(load_state_vectors(spark.createDataFrame(rows, VECTOR_SCHEMA)))
+    found = spark.read.parquet(f"{scratch_dir}/log").select(*wanted.columns)
+    assert wanted.count() == found.count() > 100 and found.exceptAll(wanted).count() == 0
+
+
+def test_retried_ingest_batch_reports_what_it_first_did(spark, scratch_dir):
+    from flightlens.streaming.ingest import ingest_batch
+    snaps = spark.read.parquet(f"{data_root()}/sf0.01/snapshots.parquet")
+    where = (f"{scratch_dir}/positions", f"{scratch_dir}/seen", f"{scratch_dir}/report")
+    def run():
+        ingest_batch(spark, snaps, 0, *where)
+        stats, bad = (spark.read.parquet(f"{scratch_dir}/report/{t}") for t in ("stats", "quarantine"))
+        return stats.agg(F.count("*"), F.sum("inserted")).first(), bad.count()
+    first = run()
+    assert first[0][1] > 0 and run() == first

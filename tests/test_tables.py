@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flightlens.functions.time import utc
-from flightlens.plans import common, ingest
+from flightlens.plans import common, detection, ingest
 from flightlens.sinks.tables import append_anomalies, append_positions, prune_history, write_table
 from flightlens.sources.legacy import upgrade_legacy_positions
 from flightlens.sources.state_vectors import load_state_vectors
@@ -98,3 +98,37 @@ def test_legacy_upgrade_is_idempotent_and_reads_utc(spark):
         1772359200, 1772362800)
     twice = upgrade_legacy_positions(once)
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_vectors_landed_later_appear_in_the_next_query(spark, scratch_dir):
+    rows = spark.read.parquet(f"{data_root()}/sf0.001/state_vectors.parquet")
+    landed = f"{scratch_dir}/state_vectors.parquet"
+    rows.filter("seq % 2 = 0").write.parquet(landed)
+    before = common.positions(spark, scratch_dir).count()
+    rows.filter("seq % 2 = 1").write.mode("append").parquet(landed)
+    assert before < common.positions(spark, scratch_dir).count() == load_state_vectors(rows).count()
+
+
+def test_stored_sector_code_wins_over_a_later_outline(spark, scratch_dir):
+    schema = "sector_id long, code string, name string, wkt string"
+    shape = "POLYGON((0 0, 1 0, 1 1, 0 0))"
+    common.store_sectors(spark, spark.createDataFrame([(5, "A", "first", shape)], schema), scratch_dir)
+    common.store_sectors(spark, spark.createDataFrame([(1, "A", "later", shape), (2, "B", "new", shape)], schema), scratch_dir)
+    assert {(r.code, r.name) for r in spark.read.parquet(f"{scratch_dir}/sectors").collect()} == {("A", "first"), ("B", "new")}
+
+
+def test_detection_jobs_add_nothing_to_their_log_the_second_time(spark, scratch_dir):
+    data_dir, log = f"{data_root()}/sf0.01", f"{scratch_dir}/log"
+    new = detection.append_anomalies(spark, data_dir, log).count()
+    landed = common.anomaly_log(spark, data_dir).count()
+    assert new > 0 and spark.read.parquet(log).count() == landed + new
+    assert detection.append_anomalies(spark, data_dir, log).count() == 0
+    detection.detect_anomalies_backfill(spark, data_dir, log)
+    detection.detect_anomalies_cycle(spark, data_dir, log)
+    assert spark.read.parquet(log).count() == landed + new
+
+
+def test_loading_twice_adds_no_rows(spark, scratch_dir):
+    data_dir, table = f"{data_root()}/sf0.001", f"{scratch_dir}/positions"
+    once = ingest.load_state_vectors(spark, data_dir, table).count()
+    assert once > 0 and ingest.load_state_vectors(spark, data_dir, table).count() == once

@@ -7,8 +7,8 @@ from flightlens.sources.state_vectors import positions_from_vectors
 from flightlens.functions.time import utc
 
 # A state vector made up for the tests (address, callsign and values are invented).
-SAMPLE = ["4b1814", "SWR123  ", "Switzerland", 1751900000, 1751900000, 8.55, 47.45, 11582.4,
-          False, 231.5, 275.9, 0.0, None, 11887.2, "1000", False, 0]
+SAMPLE = ["0c55aa", "TST 42  ", "Nowhere", 1772000000, 1772000003, 12.25, -3.5, 900.0,
+          False, 88.25, 14.5, -1.5, None, 950.0, "7000", False, 1]
 EVERYWHERE = dict(min_lat=-90.0, max_lat=90.0, min_lon=-180.0, max_lon=180.0)
 
 
@@ -32,9 +32,9 @@ def _with(**changes):
 
 def test_valid_vector_is_kept_with_stripped_callsign_and_utc_time(spark):
     (row,) = _positions(spark, [SAMPLE])
-    assert row.icao24 == "4b1814" and row.callsign == "SWR123"
-    assert row.last_contact.replace(tzinfo=None) == utc(2025, 7, 7, 14, 53, 20).replace(tzinfo=None)
-    assert (row.velocity, row.heading) == (231.5, 275.9)
+    assert row.icao24 == "0c55aa" and row.callsign == "TST 42"
+    assert row.last_contact.replace(tzinfo=None) == utc(2026, 2, 25, 6, 13, 23).replace(tzinfo=None)
+    assert (row.velocity, row.heading) == (88.25, 14.5)
 
 
 def test_missing_fields_and_ground_rows_are_dropped(spark):
@@ -58,24 +58,24 @@ def test_null_on_ground_counts_as_airborne(spark):
 
 def test_malformed_elements_cost_only_themselves(spark):
     # Deliberately malformed elements, made up for the test.
-    states = [[], ["4b1814", "X"], None, "text", 5, {"a": 1}, SAMPLE,
-              _with(last_contact="1751900000"), SAMPLE + ["extra", 1]]
+    states = [[], ["0c55aa", "X"], None, "text", 5, {"a": 1}, SAMPLE,
+              _with(last_contact="1772000003"), SAMPLE + ["extra", 1]]
     rows = _positions(spark, states)
     # The good vector and the longer one share a key: the first write wins.
     assert [r.slot for r in rows] == [6]
 
 
 def test_numbers_written_as_strings_read_as_null(spark):
-    body = json.dumps({"states": [_with(velocity="231.5", on_ground="false")]})
+    body = json.dumps({"states": [_with(velocity="88.25", on_ground="false")]})
     snaps = spark.createDataFrame([(1, body)], "snapshot_id long, body string")
     (row,) = decode_vectors(read_snapshots(snaps)).collect()
-    assert row.velocity is None and row.on_ground is None and row.last_contact == 1751900000
+    assert row.velocity is None and row.on_ground is None and row.last_contact == 1772000003
 
 
 def test_box_edges_are_inclusive(spark):
     from flightlens.config import BoundingBox
     edge = _with(longitude=-78.0, latitude=43.0)
-    outside = _with(longitude=-78.0001, latitude=40.0, last_contact=1751900001)
+    outside = _with(longitude=-78.0001, latitude=40.0, last_contact=1772000004)
     assert len(_positions(spark, [edge, outside], box=BoundingBox().__dict__)) == 1
 
 
@@ -108,3 +108,24 @@ def test_ingest_quarantines_and_counts(spark, scratch_dir):
     assert stats == {1: (3, 1, 1), 2: (0, 0, 0), 3: (0, 0, 0), 4: (1, 1, 0)}
     # A replay inserts nothing.
     assert run_snapshot_ingest(spark, snaps, table).count() == 0
+
+
+def test_far_future_times_are_stored(spark, scratch_dir):
+    """A time in milliseconds reads as seconds of the year 58000 or so; it is kept like any other."""
+    from flightlens.config import BoundingBox
+    from flightlens.sinks.tables import append_positions
+    body = json.dumps({"states": [_with(last_contact=1772000003000)]})
+    snaps = spark.createDataFrame([(1, body)], "snapshot_id long, body string")
+    rows = positions_from_vectors(decode_vectors(read_snapshots(snaps)), BoundingBox(**EVERYWHERE),
+                                  order_cols=("snapshot_id", "slot"))
+    append_positions(spark, rows, f"{scratch_dir}/positions")
+    assert append_positions(spark, rows, f"{scratch_dir}/positions").count() == 0
+    stored = spark.read.parquet(f"{scratch_dir}/positions").selectExpr("unix_seconds(last_contact) as s")
+    assert stored.first().s == 1772000003000
+
+
+def test_repeated_key_keeps_the_body(spark):
+    # A poll body with a repeated key, made up for the test.
+    body = '{"time": 1, "time": 2, "states": [' + json.dumps(SAMPLE) + "]}"
+    snaps = spark.createDataFrame([(1, body)], "snapshot_id long, body string")
+    assert decode_vectors(read_snapshots(snaps)).count() == 1
