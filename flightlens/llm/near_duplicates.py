@@ -1,6 +1,8 @@
 """Join documents whose word n-grams overlap: banded MinHash candidates, Bayesian pruning, exact check.
 
 1. Each text becomes a MinHash signature; texts with the same word sequence are one *content*.
+   The 16 leading bits of each value are kept: unequal values then agree once in 65,536 times,
+   which can only keep a pair for the exact check.
 2. Contents that agree on a whole band of the signature are candidates. Their signatures are
    compared a few values at a time, and a pair is dropped as soon as the posterior probability
    that its similarity reaches the threshold falls below the tolerance.
@@ -58,7 +60,7 @@ def _sketches(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             band = np.full((len(filled), BANDS), np.arange(BANDS), np.uint64)
             for row in range(BAND_ROWS):
                 band = mix(band + least[:, row::BAND_ROWS])
-            short = (least >> np.uint64(32)).astype("<u4")
+            short = (least >> np.uint64(48)).astype("<u2")
             for i, doc in enumerate(filled):
                 content[at + doc] = blake2b(hashes[begins[doc]:begins[doc + 1]], digest_size=16).digest()
                 keys[at + doc] = band[i].view(np.int64)
@@ -112,7 +114,7 @@ def _smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _survivors(batches: Iterable[pa.RecordBatch], threshold: float, tolerance: float) -> Iterator[pa.RecordBatch]:
     """Stars over the candidate pairs that incremental comparison does not rule out."""
     for table in whole_groups(batches, "task"):
-        signatures = fixed_rows(table.column("signature"), "<u4")
+        signatures = fixed_rows(table.column("signature"), "<u2")
         left, right = [], []
         for a, b in _pairs(table.column("task").to_numpy(), table.column("side").to_numpy()):
             same = np.zeros(len(a), np.int64)
