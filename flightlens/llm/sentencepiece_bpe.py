@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PAIRS = 500_000
 LONGEST_REMEMBERED = 64
 CHUNK_CHARS = 4 << 20
 
@@ -70,7 +71,7 @@ class PrefixEncoder:
     def may_follow(self, last: str, piece: str) -> bool:
         known = self.fits.get((last, piece))
         if known is None:
-            if len(self.fits) >= 2_000_000:
+            if len(self.fits) >= REMEMBERED_PAIRS:
                 self.fits.clear()
             known = self.fits[last, piece] = self.merge(last + piece) == [last, piece]
         return known
