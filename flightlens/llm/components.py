@@ -14,11 +14,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Returns (node, component). Each pass takes the smallest label among a node's neighbours and
     then follows that label's own label, so the number of passes grows with the logarithm of a
     chain's length. Each pass is stored as a table, whose reader assumes nothing about how adaptive
-    execution had partitioned it. Edges with a null end are ignored.
+    execution had partitioned it. Edges with a null end are ignored. ``edges`` is evaluated once: an
+    edge list that picks other, equally valid edges each time it is computed gives whole components.
     """
     pairs = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    links = saved(pairs.select(F.col(a).alias("node"), F.col(b).alias("other"))
-                  .union(pairs.select(F.col(b), F.col(a))).distinct(), "component-links")
+    both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ((a, b), (b, a))))
+    links = saved(pairs.select(F.inline(both_ways)).distinct(), "component-links")
     labels = saved(links.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "component-labels")
     while True:
         known = labels.select(F.col("node").alias("other"), F.col("component").alias("near"))

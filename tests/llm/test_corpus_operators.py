@@ -69,6 +69,16 @@ def test_near_duplicates_of_odd_tables(spark):
     assert keep_one_per_class(repeated).count() == 1
 
 
+def test_components_of_edges_that_turn_round_when_computed_again(spark):
+    def turned(batches):
+        for batch in batches:
+            swap = np.random.default_rng().random(len(batch)) < 0.5
+            yield batch.assign(a=np.where(swap, batch["b"], batch["a"]), b=np.where(swap, batch["a"], batch["b"]))
+    chain = spark.range(200).selectExpr("id as a", "id + 1 as b").mapInPandas(turned, "a long, b long")
+    found = connected_components(chain).collect()
+    assert len(found) == 201 and {r.component for r in found} == {0}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, None), (200, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
