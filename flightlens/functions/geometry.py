@@ -106,3 +106,14 @@ def ring_bounds(rings: Column) -> tuple[Column, Column, Column, Column]:
     xs = F.flatten(F.transform(rings, lambda r: F.transform(r, lambda p: p.x)))
     ys = F.flatten(F.transform(rings, lambda r: F.transform(r, lambda p: p.y)))
     return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+
+
+# Mean radius of the Earth in metres.
+EARTH_RADIUS_M = 6_371_008.8
+
+
+def great_circle_m(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    """Metres between two points in degrees along the surface of a sphere (haversine formula)."""
+    half = lambda a, b: F.pow(F.sin((F.radians(b) - F.radians(a)) / 2), F.lit(2))
+    chord = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))

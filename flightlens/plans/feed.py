@@ -15,10 +15,11 @@ from flightlens.operators.feed import (annotate_flights as _annotate, feed_chang
 from flightlens.operators.recency import (latest_anomalies as _latest_anomalies,
                                           latest_positions as _latest_positions, recent)
 from flightlens.plans.common import (AS_OF, PREVIOUS_REFRESH, anomaly_log, positions,
-                                     positions_between, sector_grid, stored_positions_path)
+                                     positions_between, sector_grid, sectors, stored_positions_path)
 from flightlens.session import work_path
-from flightlens.sinks.geojson import flights_geojson, write_feature_collection
+from flightlens.sinks.geojson import anomalies_geojson, flights_geojson, tracks_geojson, write_feature_collection
 from flightlens.sinks.tables import prune_history as _prune, write_table
+from flightlens.sources.tables import read_table
 
 # Retention runs at this instant (24 h retention, so the cutoff is 06:00 of the live day).
 PRUNE_AS_OF = utc(2026, 3, 3, 6, 0, 0)
@@ -95,6 +96,33 @@ def sector_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("velocity").alias("mean_speed")))
 
 
+def sector_occupancy_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many aircraft the fleet view places in each sector at AS_OF, empty sectors included."""
+    inside = (flight_feed(spark, data_dir).filter(F.col("sector_code").isNotNull())
+              .groupBy("sector_code").agg(F.count("*").alias("aircraft")))
+    listed = sectors(spark, data_dir).select("sector_id", F.col("code").alias("sector_code"),
+                                             F.col("name").alias("sector_name"))
+    return listed.join(inside, "sector_code", "left").select(
+        "sector_id", "sector_code", "sector_name", F.coalesce("aircraft", F.lit(0).cast("long")).alias("aircraft"))
+
+
+def flight_track_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track of each aircraft active at AS_OF over the detection lookback, as GeoJSON
+    LineStrings, also written as one FeatureCollection document ordered by icao24."""
+    features = tracks_geojson(latest_positions(spark, data_dir), recent_window(spark, data_dir)).checkpoint(eager=True)
+    write_feature_collection(features, "icao24", work_path(spark, "tracks-geojson"))
+    return features
+
+
+def anomaly_feed_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalies on display at AS_OF as GeoJSON Points where each was observed, also written
+    as one FeatureCollection document."""
+    events = recent(anomaly_log(spark, data_dir), "detected_at", AS_OF, ANOMALY_TTL_S)
+    features = anomalies_geojson(events, read_table(spark, data_dir, "logged_positions")).checkpoint(eager=True)
+    write_feature_collection(features, "icao24", work_path(spark, "anomalies-geojson"))
+    return features
+
+
 def hidden_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent anomalies of aircraft no longer active, with when each was last heard."""
     pos = positions(spark, data_dir)

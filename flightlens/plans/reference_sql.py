@@ -571,7 +571,38 @@ SELECT p.icao24, count(*) AS positions, min(last_contact) AS first_seen, max(las
        count(DISTINCT callsign) AS callsigns
 FROM positions p GROUP BY p.icao24"""
 
+SECTOR_OCCUPANCY_SQL = "WITH" + FLEET_VIEW + """
+SELECT b.sector_id, b.code AS sector_code, b.name AS sector_name, count(f.icao24) AS aircraft
+FROM sector_box b LEFT JOIN feed f ON f.sector_code = b.code GROUP BY ALL"""
+
+SHARED_ADDRESSES_SQL = "WITH" + EVIDENCE + """,
+p AS (SELECT *, epoch(last_contact) - epoch(lag(last_contact) OVER w) AS gap,
+        2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(latitude - lag(latitude) OVER w) / 2), 2)
+          + cos(radians(latitude)) * cos(radians(lag(latitude) OVER w))
+            * pow(sin(radians(longitude - lag(longitude) OVER w) / 2), 2)))) AS metres
+      FROM positions WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact))
+SELECT icao24, count(*) AS positions, count(*) FILTER (WHERE gap <= 25) AS pairs,
+       count(*) FILTER (WHERE gap <= 25 AND metres / gap > 400) AS jumps,
+       max(metres) FILTER (WHERE gap <= 25 AND metres / gap > 400) AS max_jump_m,
+       count(DISTINCT callsign) AS callsigns,
+       (SELECT count(*) FROM evidence e WHERE e.icao24 = p.icao24) AS anomalies
+FROM p GROUP BY icao24 HAVING count(*) FILTER (WHERE gap <= 25 AND metres / gap > 400) > 0"""
+
+ANOMALY_INCIDENTS_SQL = "WITH" + POSITION_SECTORS + "," + _PAIRS_CTE + "," + _EVIDENCE_CTE + """,
+opened AS (SELECT *, CASE WHEN epoch(last_contact) - epoch(lag(last_contact) OVER w) <= 300 THEN 0 ELSE 1 END AS o
+           FROM evidence WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact)),
+numbered AS (SELECT *, sum(o) OVER (PARTITION BY icao24 ORDER BY last_contact) AS n FROM opened),
+incidents AS (SELECT icao24, min(prev_contact) AS started, max(last_contact) AS ended, count(*) AS events,
+                first(prev_velocity ORDER BY last_contact) AS speed_before,
+                last(new_velocity ORDER BY last_contact) AS speed_after, max(implied_accel) AS peak_accel,
+                first(last_contact ORDER BY implied_accel DESC, last_contact) AS peak_at
+              FROM numbered GROUP BY icao24, n)
+SELECT i.*, l.sector_code FROM incidents i JOIN located l ON l.icao24 = i.icao24 AND l.last_contact = i.peak_at"""
+
 _MORE = {
+    "sector_occupancy_now": SECTOR_OCCUPANCY_SQL,
+    "shared_addresses": SHARED_ADDRESSES_SQL,
+    "anomaly_incidents": ANOMALY_INCIDENTS_SQL,
     "decode_vectors": DECODED_VECTORS_SQL,
     "ingest_snapshots": INGESTED_SNAPSHOTS_SQL,
     "ingest_snapshots_stream": INGESTED_SNAPSHOTS_SQL,
@@ -590,7 +621,7 @@ _MORE = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
         "load_state_vectors": STORED_POSITIONS_SQL,

@@ -19,13 +19,13 @@ from flightlens.config import (ACCEL_THRESHOLD, ACTIVE_WINDOW_S, ALERT_MEMORY, A
                                DETECTION_INTERVAL_S, LOOKBACK_S, MAX_GAP_S, REFRESH_S)
 from flightlens.functions.text import strip_blank_to_null
 from flightlens.functions.time import epoch_to_timestamp
-from flightlens.operators.kinematics import acceleration_outliers, anomaly_evidence
+from flightlens.operators.kinematics import acceleration_outliers, anomaly_evidence, detect_anomalies
 from flightlens.operators.sequence import with_previous
 from flightlens.operators.spatial import classify_sector
 from flightlens.operators.validity import in_box, is_airborne_valid
-from flightlens.plans.common import (REPLAY_END, REPLAY_START, anomaly_log, positions_between,
+from flightlens.plans.common import (REPLAY_END, REPLAY_START, anomaly_log, positions, positions_between,
                                       sector_grid, vectors)
-from flightlens.schemas import EVIDENCE_COLUMNS
+from flightlens.schemas import EVIDENCE_COLUMNS, KEY
 
 _US = 1_000_000
 
@@ -204,3 +204,21 @@ def live_detection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     v = vectors(spark, data_dir).filter(
         F.col("last_contact").between(start_s, end_s) & (F.col("polled_at") <= F.lit(REPLAY_END)))
     return live_detection_log(v)
+
+
+def evidence_differences(streamed: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Events that only one side found, or whose callsign, earlier observation or speeds differ."""
+    compared = ["callsign", "prev_contact", "prev_velocity", "new_velocity"]
+    side = lambda df, name: df.select(*KEY, F.struct(*compared, "implied_accel").alias(name))
+    s, b = F.col("_streamed"), F.col("_backfill")
+    equal = F.struct(*[s[c] for c in compared]).eqNullSafe(F.struct(*[b[c] for c in compared]))
+    status = (F.when(b.isNull(), "streamed_only").when(s.isNull(), "backfill_only").when(~equal, "differs"))
+    return (side(streamed, "_streamed").join(side(backfill, "_backfill"), KEY, "full_outer")
+            .select(*KEY, status.alias("status"), s["prev_contact"].alias("streamed_prev_contact"),
+                    b["prev_contact"].alias("backfill_prev_contact"), s["implied_accel"].alias("streamed_accel"),
+                    b["implied_accel"].alias("backfill_accel")).filter(F.col("status").isNotNull()))
+
+
+def stream_vs_backfill_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late and out-of-order vectors did to live detection, against detection over all history."""
+    return evidence_differences(live_detection_replay(spark, data_dir), detect_anomalies(positions(spark, data_dir)))

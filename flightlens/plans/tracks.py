@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlens.config import MAX_GAP_S
+from flightlens.config import ANOMALY_TTL_S, MAX_GAP_S
+from flightlens.functions.geometry import great_circle_m
 from flightlens.functions.time import seconds_between
 from flightlens.operators.kinematics import detect_anomalies
 from flightlens.operators.sequence import forward_fill, with_previous
 from flightlens.operators.spatial import classify_sector
 from flightlens.plans.common import positions, sector_grid
 
+# Faster than any airliner flies, in metres a second.
+IMPOSSIBLE_SPEED = 400.0
+
 
 def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions whose callsign differs from the aircraft's previous callsign."""
@@ -59,6 +63,47 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("longitude").alias("end_lon"), F.col("latitude").alias("end_lat")))
 
 
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that jump farther than an aircraft can fly between two reports, as they do when
+    several transmitters share one, with the speed anomalies they cause."""
+    pos = positions(spark, data_dir)
+    gap = seconds_between("prev_last_contact", "last_contact")
+    prev = (with_previous(pos.select("icao24", "last_contact", "longitude", "latitude", "callsign"),
+                          "icao24", "last_contact", ["longitude", "latitude"])
+            .withColumn("_gap", F.when(gap <= MAX_GAP_S, gap))
+            .withColumn("_metres", great_circle_m("prev_longitude", "prev_latitude", "longitude", "latitude"))
+            .withColumn("_jump", F.when(F.col("_metres") / F.col("_gap") > IMPOSSIBLE_SPEED, F.col("_metres"))))
+    jumping = prev.groupBy("icao24").agg(
+        F.count("*").alias("positions"), F.count("_gap").alias("pairs"), F.count("_jump").alias("jumps"),
+        F.max("_jump").alias("max_jump_m"), F.count_distinct("callsign").alias("callsigns")).filter("jumps > 0")
+    anomalies = detect_anomalies(pos).groupBy("icao24").agg(F.count("*").alias("anomalies"))
+    return jumping.join(anomalies, "icao24", "left").select(
+        *jumping.columns, F.coalesce("anomalies", F.lit(0).cast("long")).alias("anomalies"))
+
+
+def incidents(events: DataFrame, quiet: float = ANOMALY_TTL_S) -> DataFrame:
+    """Each aircraft's anomalies grouped into incidents: a new one starts after more than ``quiet``
+    seconds without an anomaly."""
+    prev = with_previous(events, "icao24", "last_contact", [])
+    opens = F.col("prev_last_contact").isNull() | (seconds_between("prev_last_contact", "last_contact") > quiet)
+    grouped = forward_fill(prev.withColumn("_start", F.when(opens, F.col("last_contact"))),
+                           "icao24", "last_contact", "_start", "_incident")
+    return grouped.groupBy("icao24", "_incident").agg(
+        F.min_by("prev_contact", "last_contact").alias("started"), F.max("last_contact").alias("ended"),
+        F.count("*").alias("events"), F.min_by("prev_velocity", "last_contact").alias("speed_before"),
+        F.max_by("new_velocity", "last_contact").alias("speed_after"), F.max("implied_accel").alias("peak_accel"),
+        F.min(F.struct(-F.col("implied_accel"), "last_contact"))["last_contact"].alias("peak_at")).drop("_incident")
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents over all history, with the sector in which each was at its peak."""
+    pos = positions(spark, data_dir)
+    found = incidents(detect_anomalies(pos).checkpoint(eager=True))
+    peaks = found.withColumn("last_contact", F.col("peak_at")).join(
+        pos.select("icao24", "last_contact", "longitude", "latitude"), ["icao24", "last_contact"])
+    return classify_sector(peaks, sector_grid(spark, data_dir)).select(*found.columns, "sector_code")
+
+
 def aircraft_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per aircraft: positions, first and last sighting, track
     segments, anomalies, sectors visited and callsigns. Every part is an

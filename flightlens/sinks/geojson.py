@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions.text import anomaly_summary, name_or_unknown
 from flightlens.functions.time import iso_utc
 from flightlens.operators.feed import EVIDENCE_FIELDS
 
@@ -41,6 +42,36 @@ def sectors_geojson(sectors: DataFrame) -> DataFrame:
     return sectors.select("code", feature.alias("feature"))
 
 
+def tracks_geojson(latest: DataFrame, recent: DataFrame) -> DataFrame:
+    """``icao24, feature``: the positions in ``recent`` of each aircraft in ``latest`` as a LineString,
+    oldest first. A single position makes no line, so its geometry is null. A track holds at most
+    one position per second of the window that ``recent`` covers."""
+    tracks = recent.groupBy("icao24").agg(
+        F.array_sort(F.collect_list(F.struct("last_contact", "longitude", "latitude"))).alias("points"))
+    line = F.struct(F.lit("LineString").alias("type"),
+                    F.transform("points", lambda p: F.array(p.longitude, p.latitude)).alias("coordinates"))
+    feature = F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.when(F.size("points") > 1, line).alias("geometry"),
+        F.struct("icao24", name_or_unknown("callsign").alias("callsign")).alias("properties")), _KEEP_NULLS)
+    return latest.select("icao24", "callsign").join(tracks, "icao24").select("icao24", feature.alias("feature"))
+
+
+def anomalies_geojson(events: DataFrame, places: DataFrame) -> DataFrame:
+    """``icao24, last_contact, feature``: one Point per event where ``places`` has its observation;
+    the geometry is null where it has none."""
+    key = ["icao24", "last_contact"]
+    # Only the places of these few events are joined, so the stored history is not shuffled.
+    found = (places.join(events.select(*key), key, "left_semi").dropDuplicates(key)
+             .select(*key, F.struct(F.lit("Point").alias("type"),
+                                    F.array("longitude", "latitude").alias("coordinates")).alias("geometry")))
+    properties = F.struct(
+        "icao24", name_or_unknown("callsign").alias("callsign"), iso_utc("last_contact").alias("last_contact"),
+        *EVIDENCE_FIELDS, iso_utc("detected_at").alias("detected_at"),
+        anomaly_summary("implied_accel", "time_gap_seconds", "threshold").alias("summary"))
+    feature = F.to_json(F.struct(F.lit("Feature").alias("type"), "geometry", properties.alias("properties")), _KEEP_NULLS)
+    return events.join(found, key, "left").select(*key, feature.alias("feature"))
+
+
 def feature_collection(features: DataFrame, order_col: str) -> DataFrame:
     """One row holding the FeatureCollection document, features ordered by
     ``order_col``. The document is a single file by nature; its size is that

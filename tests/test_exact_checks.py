@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from flightlens.plans import detection, feed, replay, spatial
-from flightlens.plans.oracle import (CLASSIFIED_POSITIONS_SQL, FEED_HISTORY_SQL, FLEET_VIEW_SQL,
+from flightlens.plans.reference_sql import (CLASSIFIED_POSITIONS_SQL, FEED_HISTORY_SQL, FLEET_VIEW_SQL,
                                      SECTOR_DIMENSION, SPEED_PAIRS, STORED_POSITIONS_SQL)
 from tests.compare import TABLES
 from tests.conftest import data_root
