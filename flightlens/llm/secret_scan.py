@@ -8,7 +8,9 @@ If even the cheapest cut takes many guesses, the value is a secret.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -87,12 +89,14 @@ def find_secrets(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
+        known = sorted(found)
+        starts, reached = [s for s, _, _ in known], list(accumulate((e for _, e, _ in known), max))
         for m in CONTEXT.finditer(text):
             start, end = next(m.span(g) for g in (2, 3, 4) if m[g])
-            value = text[start:end]
+            value, before = text[start:end], bisect_left(starts, end)
             if (any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and not value.startswith(PLACEHOLDERS)
-                    and guesses(value) >= least_guesses
-                    and all(e <= start or s >= end for s, e, _ in found)):
+                    and (before == 0 or reached[before - 1] <= start)
+                    and guesses(value) >= least_guesses):
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 

@@ -128,6 +128,13 @@ def test_token_digests(spark):
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_guessed_password_must_not_overlap_another_secret():
+    # Credentials made up for the test.
+    text = 'password: "x!0123456789abcdef0123" then secret: "v9$Kq2!xLz" then 0123456789abcdef0'
+    assert [(text[s:e], kind) for s, e, kind in secret_scan.find_secrets(text)] == [
+        ("0123456789abcdef0123", "hex"), ("v9$Kq2!xLz", "guess"), ("0123456789abcdef0", "hex")]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_secret_digests(spark, name):
     folder = os.path.join(data_root(), name)
