@@ -11,19 +11,22 @@ from flightlens.config import ACCEL_THRESHOLD, LOOKBACK_S, MAX_GAP_S
 from flightlens.functions.text import alert_line, anomaly_summary, round_half_even
 from flightlens.functions.time import seconds_between
 from flightlens.operators.recency import recent
-from flightlens.operators.sequence import DEFAULT_SLICE_S, with_previous
+from flightlens.operators.sequence import DEFAULT_SLICE_S, with_previous, with_recent_previous
 from flightlens.schemas import EVIDENCE_COLUMNS
 
 
-def consecutive_pairs(positions: DataFrame, slice_seconds: int = DEFAULT_SLICE_S) -> DataFrame:
+def consecutive_pairs(positions: DataFrame, slice_seconds: int = DEFAULT_SLICE_S,
+                      within: float | None = None) -> DataFrame:
     """Pair each speed-bearing position with the aircraft's previous one.
 
     Null speeds are dropped first, so they are bridged; the first row of an
-    aircraft has no pair. ``time_gap_seconds`` is exact.
+    aircraft has no pair. ``time_gap_seconds`` is exact. With ``within``, pairs
+    farther apart than so many seconds are left out, and the input is read only once.
     """
     speeds = positions.filter(F.col("velocity").isNotNull()).select(
         "icao24", "callsign", "velocity", "last_contact")
-    paired = with_previous(speeds, "icao24", "last_contact", ["velocity"], slice_seconds)
+    paired = (with_previous(speeds, "icao24", "last_contact", ["velocity"], slice_seconds) if within is None
+              else with_recent_previous(speeds, "icao24", "last_contact", ["velocity"], within))
     return paired.filter(F.col("prev_last_contact").isNotNull()).select(
         "icao24", "callsign",
         F.col("prev_velocity"), F.col("velocity").alias("new_velocity"),
@@ -60,8 +63,7 @@ def anomaly_evidence(pairs: DataFrame, threshold: float = ACCEL_THRESHOLD) -> Da
 
 def detect_anomalies(positions: DataFrame, threshold: float = ACCEL_THRESHOLD,
                      max_gap: float = MAX_GAP_S, as_of: dt.datetime | None = None,
-                     lookback: float = LOOKBACK_S,
-                     slice_seconds: int = DEFAULT_SLICE_S) -> DataFrame:
+                     lookback: float = LOOKBACK_S) -> DataFrame:
     """Evidence rows of implausible speed changes.
 
     Without ``as_of`` this is a backfill over all history; with it, one
@@ -70,7 +72,7 @@ def detect_anomalies(positions: DataFrame, threshold: float = ACCEL_THRESHOLD,
     """
     if as_of is not None:
         positions = recent(positions, "last_contact", as_of, lookback)
-    pairs = consecutive_pairs(positions, slice_seconds)
+    pairs = consecutive_pairs(positions, within=max_gap)
     return anomaly_evidence(acceleration_outliers(pairs, threshold, max_gap),
                             threshold).select(*EVIDENCE_COLUMNS)
 

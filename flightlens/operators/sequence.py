@@ -11,6 +11,7 @@ partition keys does not shuffle the rows again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -70,6 +71,25 @@ def with_previous(df: DataFrame, entity: str, order_col: str, carry: Sequence[st
     return out.drop(*drop)
 
 
+def with_recent_previous(df: DataFrame, entity: str, order_col: str, carry: Sequence[str],
+                         reach: float, prefix: str = "prev_") -> DataFrame:
+    """:func:`with_previous` for a predecessor at most ``reach`` seconds back; an earlier one
+    reads as null. Rows near the end of a slice are also dealt to the next slice, so that one
+    window over one read of the input finds every predecessor. Adds ``slice`` too, by which
+    (with ``entity``) the result is partitioned."""
+    cols = list(dict.fromkeys([order_col, *carry]))
+    size = max(DEFAULT_SLICE_S, math.ceil(reach))
+    micros, reach_micros = F.unix_micros(F.col(order_col)), F.lit(round(reach * 1_000_000))
+    own = _slice_of(order_col, size)
+    near_end = F.pmod(micros, F.lit(size * 1_000_000)) + reach_micros >= size * 1_000_000
+    dealt = df.withColumn("_own", own).withColumn("slice", F.explode(
+        F.when(near_end, F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own"))))
+    w = Window.partitionBy(entity, "slice").orderBy(order_col)
+    lagged = dealt.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols]).filter("slice = _own")
+    near = micros - F.unix_micros(F.col(f"_lag_{order_col}")) <= reach_micros
+    return lagged.select(*df.columns, "slice", *[F.when(near, F.col(f"_lag_{c}")).alias(prefix + c) for c in cols])
+
+
 def forward_fill(df: DataFrame, entity: str, order_col: str, value_col: str, out_col: str,
                  slice_seconds: int = DEFAULT_SLICE_S) -> DataFrame:
     """Add ``out_col``: the last non-null ``value_col`` of the same ``entity``

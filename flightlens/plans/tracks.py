@@ -9,7 +9,7 @@ from flightlens.config import ANOMALY_TTL_S, MAX_GAP_S
 from flightlens.functions.geometry import great_circle_m
 from flightlens.functions.time import seconds_between
 from flightlens.operators.kinematics import detect_anomalies
-from flightlens.operators.sequence import forward_fill, with_previous
+from flightlens.operators.sequence import forward_fill, with_previous, with_recent_previous
 from flightlens.operators.spatial import classify_sector
 from flightlens.plans.common import positions, sector_grid
 
@@ -30,20 +30,23 @@ def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments(pos: DataFrame, max_gap: float = MAX_GAP_S) -> DataFrame:
     """Continuous track segments: a new one starts at an aircraft's first
-    position and after every gap longer than ``max_gap`` seconds."""
-    prev = with_previous(pos.select("icao24", "last_contact", "velocity"),
-                         "icao24", "last_contact", [])
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_last_contact").isNull()
-                         | (seconds_between("prev_last_contact", "last_contact") > max_gap),
-                         F.col("last_contact")))
-    filled = forward_fill(starts, "icao24", "last_contact", "_start", "segment_start")
-    seg = filled.groupBy("icao24", "segment_start").agg(
-        F.min("last_contact").alias("started"), F.max("last_contact").alias("ended"),
+    position and after every gap longer than ``max_gap`` seconds.
+
+    Each time slice is first cut into pieces; only the pieces, about one an
+    aircraft and hour, are then numbered and joined up per aircraft."""
+    prev = with_recent_previous(pos.select("icao24", "last_contact", "velocity"),
+                                "icao24", "last_contact", [], max_gap)
+    opens = F.col("prev_last_contact").isNull().cast("int")
+    in_slice = Window.partitionBy("icao24", "slice").orderBy("last_contact")
+    pieces = prev.withColumn("_opens", opens).withColumn("_piece", F.sum("_opens").over(in_slice)).groupBy(
+        "icao24", "slice", "_piece").agg(
+        F.max("_opens").alias("_opens"), F.min("last_contact").alias("started"), F.max("last_contact").alias("ended"),
         F.count("*").alias("positions"), F.max("velocity").alias("max_speed"))
-    w = Window.partitionBy("icao24").orderBy("segment_start")
-    return seg.select("icao24", F.row_number().over(w).cast("int").alias("segment_no"),
-                      "started", "ended", "positions", "max_speed")
+    numbered = pieces.withColumn("segment_no", F.sum("_opens").over(
+        Window.partitionBy("icao24").orderBy("started")).cast("int"))
+    return numbered.groupBy("icao24", "segment_no").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("positions").alias("positions"), F.max("max_speed").alias("max_speed"))
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +71,9 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     several transmitters share one, with the speed anomalies they cause."""
     pos = positions(spark, data_dir)
     gap = seconds_between("prev_last_contact", "last_contact")
-    prev = (with_previous(pos.select("icao24", "last_contact", "longitude", "latitude", "callsign"),
-                          "icao24", "last_contact", ["longitude", "latitude"])
-            .withColumn("_gap", F.when(gap <= MAX_GAP_S, gap))
+    prev = (with_recent_previous(pos.select("icao24", "last_contact", "longitude", "latitude", "callsign"),
+                                 "icao24", "last_contact", ["longitude", "latitude"], MAX_GAP_S)
+            .withColumn("_gap", gap)
             .withColumn("_metres", great_circle_m("prev_longitude", "prev_latitude", "longitude", "latitude"))
             .withColumn("_jump", F.when(F.col("_metres") / F.col("_gap") > IMPOSSIBLE_SPEED, F.col("_metres"))))
     jumping = prev.groupBy("icao24").agg(

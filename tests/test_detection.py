@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from flightlens.functions.time import utc
 from flightlens.operators.kinematics import (anomaly_alerts, anomaly_evidence, consecutive_pairs,
                                              detect_anomalies)
-from flightlens.operators.sequence import with_previous
+from flightlens.operators.sequence import with_previous, with_recent_previous
+from flightlens.plans.tracks import segments
 
 T0 = utc(2026, 1, 15, 3, 30, 0)
+T = utc(2026, 1, 15, 3)
 SCHEMA = ("seq long, icao24 string, callsign string, velocity double, heading double, "
           "last_contact timestamp, longitude double, latitude double")
 
@@ -96,3 +100,22 @@ def test_sliced_previous_row_equals_a_plain_lag(spark):
     rows = nxt.orderBy("last_contact").collect()
     assert all(a.next_last_contact == b.last_contact for a, b in zip(rows, rows[1:]))
     assert rows[-1].next_last_contact is None
+
+
+def test_recent_predecessors_across_slice_ends(spark):
+    """Reports at, just before and just after a full hour, and gaps of exactly the reach and more."""
+    seconds = [3550, 3575, 3600, 3625.5, 3626, 7199.9, 7200, 90000]
+    track = spark.createDataFrame([("a", T + dt.timedelta(seconds=s)) for s in seconds], "icao24 string, at timestamp")
+    found = with_recent_previous(track, "icao24", "at", [], 25).orderBy("at").collect()
+    gaps = [r.prev_at and round((r["at"] - r.prev_at).total_seconds(), 1) for r in found]
+    assert gaps == [None, 25, 25, None, 0.5, None, 0.1, None]
+
+
+def test_segments_join_across_hours(spark):
+    seconds = [3580, 3600, 3620, 3700, 7190, 7210]
+    track = spark.createDataFrame([("a", T + dt.timedelta(seconds=s), float(s)) for s in seconds],
+                                  "icao24 string, last_contact timestamp, velocity double")
+    seconds_in = lambda c: F.unix_seconds(c) - int(T.timestamp())
+    found = segments(track, 25).orderBy("segment_no").select(
+        seconds_in("started"), seconds_in("ended"), "positions", "max_speed").collect()
+    assert [tuple(r) for r in found] == [(3580, 3620, 3, 3620), (3700, 3700, 1, 3700), (7190, 7210, 2, 7210)]

@@ -4,6 +4,8 @@ the broadcast sector join never shuffles the points."""
 import pytest
 
 from flightlens.plans import detection, feed, ingest, replay, spatial, tracks
+from flightlens.plans.common import vectors
+from flightlens.sources.state_vectors import load_state_vectors
 from tests.conftest import data_root
 
 
@@ -19,7 +21,7 @@ def data_dir(spark):
 
 
 def test_validity_and_box_filters_reach_the_scan(spark, data_dir):
-    plan = _plan(ingest.load_state_vectors(spark, data_dir))
+    plan = _plan(load_state_vectors(vectors(spark, data_dir)))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "GreaterThanOrEqual(latitude,38.0)" in scan and "IsNotNull(icao24)" in scan
     # Columns no job needs are never read.
@@ -27,7 +29,7 @@ def test_validity_and_box_filters_reach_the_scan(spark, data_dir):
 
 
 def test_first_write_limits_before_the_exchange(spark, data_dir):
-    plan = _plan(ingest.load_state_vectors(spark, data_dir))
+    plan = _plan(load_state_vectors(vectors(spark, data_dir)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
@@ -57,3 +59,8 @@ def test_one_sector_query_is_a_pushed_box_and_codegen_filter(spark, data_dir):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "GreaterThan(longitude" in scan and "LessThan(latitude" in scan
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("job", [tracks.track_segments, detection.backfill_evidence])
+def test_history_is_read_once(spark, data_dir, job):
+    assert _plan(job(spark, data_dir)).count("FileScan parquet") == 1
