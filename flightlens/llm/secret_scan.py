@@ -8,10 +8,10 @@ If even the cheapest cut takes many guesses, the value is a secret.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 from math import log10
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,23 +79,34 @@ def guesses(value: str) -> float:
     return cheapest[-1]
 
 
+def _joined(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The parts of a text that the spans cover, in order; spans that touch make one part."""
+    parts: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if parts and start <= parts[-1][1]:
+            parts[-1] = parts[-1][0], max(parts[-1][1], end)
+        else:
+            parts.append((start, end))
+    return parts
+
+
 def find_secrets(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret by start and kind, in code points.
 
     A ``guess`` span is a credential value of letters and digits that takes at least
-    10**least_guesses guesses, is no placeholder such as ``${NAME}``, and overlaps no other kind.
+    10**least_guesses guesses, is no placeholder such as ``${NAME}``, and is not wholly inside other
+    kinds. One that they cover only in part is given whole.
     """
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12] if ":" in text or "=" in text else []
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        known = sorted(found)
-        starts, reached = [s for s, _, _ in known], list(accumulate((e for _, e, _ in known), max))
+        known = _joined(found)
         for m in CONTEXT.finditer(text):
             start, end = next(m.span(g) for g in (2, 3, 4) if m[g])
-            value, before = text[start:end], bisect_left(starts, end)
+            value, before = text[start:end], bisect_right(known, start, key=itemgetter(0))
             if (any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and not value.startswith(PLACEHOLDERS)
-                    and (before == 0 or reached[before - 1] <= start)
+                    and (before == 0 or known[before - 1][1] < end)
                     and guesses(value) >= least_guesses):
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))

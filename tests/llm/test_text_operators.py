@@ -128,11 +128,15 @@ def test_token_digests(spark):
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
-def test_guessed_password_must_not_overlap_another_secret():
+def test_guessed_password_is_whole_where_another_secret_covers_a_part():
     # Credentials made up for the test.
     text = 'password: "x!0123456789abcdef0123" then secret: "v9$Kq2!xLz" then 0123456789abcdef0'
     assert [(text[s:e], kind) for s, e, kind in secret_scan.find_secrets(text)] == [
-        ("0123456789abcdef0123", "hex"), ("v9$Kq2!xLz", "guess"), ("0123456789abcdef0", "hex")]
+        ("x!0123456789abcdef0123", "guess"), ("0123456789abcdef0123", "hex"), ("v9$Kq2!xLz", "guess"), ("0123456789abcdef0", "hex")]
+    text = "token=abcdefghijkl$Secret99xyz and token=0123456789abcdef0123"
+    spans = secret_scan.find_secrets(text)
+    assert [kind for _, _, kind in spans] == ["assign", "guess", "assign", "hex"]
+    assert secret_scan.redact(text, spans) == "[SECRET] and [SECRET]"
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
