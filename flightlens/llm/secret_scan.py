@@ -3,6 +3,9 @@
 A value that stands in a credential context (``password: ...``) is cut into dictionary words,
 dates, repeats, keyboard walks and brute-force spans in the way that makes it cheapest to guess.
 If even the cheapest cut takes many guesses, the value is a secret.
+
+``common_words.txt`` ranks the words: the words and word parts of three letters or more in the 32k
+SentencePiece vocabulary, most frequent first. The most common passwords come before them.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from importlib.resources import files
 from math import log10
 from operator import itemgetter
 
@@ -33,7 +37,8 @@ KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "1qa
 LEET = str.maketrans("@4301!$57", "aaeoiisst")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
-RANK = {word: i for i, word in enumerate(MOST_COMMON, 1)}
+WORDS = files(__package__).joinpath("common_words.txt").read_text("utf-8").split()
+RANK = {word: i for i, word in enumerate(dict.fromkeys([*MOST_COMMON, *WORDS]), 1)}
 WALKS = tuple(row[::way] for row in KEY_ROWS for way in (1, -1))
 LONGEST_WORD = max(map(len, RANK))
 
@@ -93,9 +98,9 @@ def _joined(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
 def find_secrets(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret by start and kind, in code points.
 
-    A ``guess`` span is a credential value of letters and digits that takes at least
-    10**least_guesses guesses, is no placeholder such as ``${NAME}``, and is not wholly inside other
-    kinds. One that they cover only in part is given whole.
+    A ``guess`` span is a credential value that takes at least 10**least_guesses guesses, is no
+    placeholder such as ``${NAME}``, and is not wholly inside other kinds. One that they cover only
+    in part is given whole.
     """
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12] if ":" in text or "=" in text else []
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
@@ -105,8 +110,7 @@ def find_secrets(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[
         for m in CONTEXT.finditer(text):
             start, end = next(m.span(g) for g in (2, 3, 4) if m[g])
             value, before = text[start:end], bisect_right(known, start, key=itemgetter(0))
-            if (any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and not value.startswith(PLACEHOLDERS)
-                    and (before == 0 or known[before - 1][1] < end)
+            if (not value.startswith(PLACEHOLDERS) and (before == 0 or known[before - 1][1] < end)
                     and guesses(value) >= least_guesses):
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))

@@ -89,6 +89,13 @@ def test_guessed_passwords_are_added_and_redacted(spark):
     assert [r.redacted for r in rows] == ['password: "[SECRET]" ok', *texts[1:]]
 
 
+def test_cost_alone_tells_passwords_from_words():
+    # Credentials made up for the test.
+    for text, secret in (("password: Gr$mx!Kv#pQz", True), ("pwd: kdurhsgwpq", True), ("passcode: 4839201745", True),
+                         ("token: version2", False), ("secret: understood", False), ("password: __________", False)):
+        assert [text[s:e] for s, e, _ in secret_scan.find_secrets(text)] == [text.split()[1]] * secret, text
+
+
 def test_language_is_learned(spark):
     rng = random.Random(1)
     made = {"xx": ["thelo", "winda", "shorth"], "yy": ["éauré", "çoile", "queux"]}
