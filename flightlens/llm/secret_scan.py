@@ -13,8 +13,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 from importlib.resources import files
-from math import log10
+from math import inf, log10
 from operator import itemgetter
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "guess")
 
-CONTEXT = re.compile(r"""((?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?))["']?[ \t]*[:=][ \t]*(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"',;]{6,128}))""", re.ASCII)
+CONTEXT = re.compile(r"""((?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?))["']?[ \t]*[:=][ \t]*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"',;]{6,}))""", re.ASCII)
 PLACEHOLDERS = ("${", "$(", "{{", "%(", "<")
 LEAST_GUESSES = 8.0
 MOST_COMMON = ("password passwd secret admin login welcome letmein master user test guest default changeme example dragon "
@@ -43,10 +44,11 @@ WALKS = tuple(row[::way] for row in KEY_ROWS for way in (1, -1))
 LONGEST_WORD = max(map(len, RANK))
 
 
-def _span_costs(value: str, start: int) -> Iterator[tuple[int, float]]:
-    """Ends and log10 guesses of the patterns that begin at ``start``."""
-    lower = value.lower()
-    plain = lower.translate(LEET)
+def _span_costs(value: str, lower: str, plain: str, start: int) -> Iterator[tuple[int, float]]:
+    """Ends and log10 guesses of the patterns that begin at ``start``.
+
+    Of a repeat only the last three ends are given: no word or date that begins inside it reaches further back.
+    """
     for end in range(start + 3, min(start + LONGEST_WORD, len(value)) + 1):
         for word, extra in ((lower[start:end], 0.0), (plain[start:end], 0.5)):
             if word in RANK:
@@ -55,10 +57,11 @@ def _span_costs(value: str, start: int) -> Iterator[tuple[int, float]]:
         if start + size <= len(value) and DATE.fullmatch(value, start, start + size):
             yield start + size, 4.6 if size > 4 else 2.1
     for unit in range(1, 5):
-        end = start + unit
-        while value.startswith(value[start:start + unit], end):
+        again, end = value[start:start + unit], start + unit
+        while value.startswith(again, end) and end < len(value):
             end += unit
-            yield end, unit * 1.3 + log10((end - start) // unit)
+        for last in range(end, max(start + unit, end - 3 * unit), -unit):
+            yield last, unit * 1.3 + log10((last - start) // unit)
     for row in WALKS:
         at = row.find(lower[start])
         end = start
@@ -68,20 +71,30 @@ def _span_costs(value: str, start: int) -> Iterator[tuple[int, float]]:
                 yield end, 1.7 + log10(end - start)
 
 
-def guesses(value: str) -> float:
+def guesses(value: str, enough: float = inf) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes.
 
-    ``cheapest[i]`` is the least cost of the first i characters. A brute-force character costs
-    its alphabet's size; every pattern after the first adds a factor for its place in the order.
+    Positions are visited by the least cost of the characters before them. A brute-force character
+    costs its alphabet's size; every pattern after the first adds a factor for its place in the order.
+    Once no way on costs less than ``enough``, a lower bound of at least that is returned, so a long
+    random value is read only at its start.
     """
-    cheapest = [0.0] + [float("inf")] * len(value)
-    for start, char in enumerate(value):
-        so_far = cheapest[start]
-        alone = 1.0 if char.isdigit() else 1.4 if char.islower() else 1.5
-        cheapest[start + 1] = min(cheapest[start + 1], so_far + alone)
-        for end, cost in _span_costs(value, start):
-            cheapest[end] = min(cheapest[end], so_far + cost + (0.3 if start else 0.0))
-    return cheapest[-1]
+    lower = value.lower()
+    plain = lower.translate(LEET)
+    cheapest, ahead = {0: 0.0}, [(0.0, 0)]
+    while True:
+        so_far, start = heappop(ahead)
+        if start == len(value) or so_far >= enough:
+            return so_far
+        if so_far > cheapest[start]:
+            continue
+        char = value[start]
+        steps = [(start + 1, 1.0 if char.isdigit() else 1.4 if char.islower() else 1.5)]
+        steps += [(end, cost + (0.3 if start else 0.0)) for end, cost in _span_costs(value, lower, plain, start)]
+        for end, cost in steps:
+            if so_far + cost < cheapest.get(end, inf):
+                cheapest[end] = so_far + cost
+                heappush(ahead, (so_far + cost, end))
 
 
 def _joined(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
@@ -111,7 +124,7 @@ def find_secrets(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[
             start, end = next(m.span(g) for g in (2, 3, 4) if m[g])
             value, before = text[start:end], bisect_right(known, start, key=itemgetter(0))
             if (not value.startswith(PLACEHOLDERS) and (before == 0 or known[before - 1][1] < end)
-                    and guesses(value) >= least_guesses):
+                    and guesses(value, least_guesses) >= least_guesses):
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 

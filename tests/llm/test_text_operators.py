@@ -96,6 +96,16 @@ def test_cost_alone_tells_passwords_from_words():
         assert [text[s:e] for s, e, _ in secret_scan.find_secrets(text)] == [text.split()[1]] * secret, text
 
 
+def test_long_credentials_are_found_whole():
+    # Credentials made up for the test.
+    rng = random.Random(8)
+    value = "".join(rng.choice("GHJKxyz!$#%&*") for _ in range(100_000))
+    for before, secret, after in (("credentials: ", value[:300], " ok"), ('pwd = "', value[:300], '" ok'), ("credentials: ", value, ""),
+                                  ("pwd: ", "=-" * 50_000 + value[:20], "")):
+        assert secret_scan.find_secrets(before + secret + after) == [(len(before), len(before + secret), "guess")]
+    assert secret_scan.find_secrets(f"pwd: {'=' * 100_000}") == []
+
+
 def test_language_is_learned(spark):
     rng = random.Random(1)
     made = {"xx": ["thelo", "winda", "shorth"], "yy": ["éauré", "çoile", "queux"]}
