@@ -4,6 +4,8 @@ A short item inside a long document hardly shows in the document's own MinHash.
 partitioned by size, and for each partition the documents are read in overlapping windows of matching
 length, so an item and the window that holds it always have a fair similarity. Any equal MinHash value
 makes a candidate; a candidate counts if the document holds enough of the item's shingles.
+
+The shortest items would still be missed now and then, so any shingle shared with one makes a candidate.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ WORDS = 5
 THRESHOLD = 0.8
 HASHES = 48
 SMALLEST = 3
+FEW_SHINGLES = 4
 BLOCK_SHINGLES = 2_000_000
 TOP_SHIFT = np.uint64(48)
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
+Lookup = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def least(shingles: np.ndarray, starts: np.ndarray, which: int) -> np.ndarray:
@@ -32,38 +36,55 @@ def least(shingles: np.ndarray, starts: np.ndarray, which: int) -> np.ndarray:
     return np.minimum.reduceat((shingles ^ _SEEDS[2 * which]) * (_SEEDS[2 * which + 1] | np.uint64(1)), starts)
 
 
+def lookup(values: np.ndarray, items: np.ndarray) -> Lookup:
+    """The sorted values, their items, and which leading bits occur among them."""
+    order = np.argsort(values)
+    tops = np.zeros(1 << 16, bool)
+    tops[values >> TOP_SHIFT] = True
+    return values[order], items[order], tops
+
+
+def shared(table: Lookup, hashes: np.ndarray, owner: np.ndarray) -> list[tuple[int, int]]:
+    """(text, item) for the hashes that occur in the table; ``owner`` is the text of each hash."""
+    values, items, tops = table
+    likely = np.flatnonzero(tops[hashes >> TOP_SHIFT])
+    low, high = (np.searchsorted(values, hashes[likely], side) for side in ("left", "right"))
+    held = np.flatnonzero(high > low)
+    spans = set(zip(owner[likely[held]].tolist(), low[held].tolist(), high[held].tolist()))
+    return [(text, item) for text, start, end in spans for item in items[start:end]]
+
+
 @dataclass
 class ItemIndex:
-    """Benchmark items with their shingles, and for each size class and hash function the sorted
-    MinHash values, their items, and which leading bits occur among them."""
+    """Benchmark items with their shingles, a lookup of the shingles of short items, and lookups of
+    the MinHash values of the others for each size class and hash function."""
 
     ids: list
     shingles: list[np.ndarray]
-    tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+    short: Lookup
+    tables: dict[int, list[Lookup]]
 
     @classmethod
     def build(cls, ids: list, texts: list[str], words: int) -> ItemIndex:
         hashed = [word_hashes([t]) for t in texts]
         long_enough = [i for i, (h, _) in enumerate(hashed) if len(h) >= words]
         sets = [np.unique(shingle_hashes(*hashed[i], words)[0]) for i in long_enough]
-        classes = np.array([max(SMALLEST, int(len(s) - 1).bit_length()) for s in sets], int)
+        few = [i for i, s in enumerate(sets) if len(s) <= FEW_SHINGLES]
+        short = lookup(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in few)]),
+                       np.repeat(np.array(few, int), [len(sets[i]) for i in few]))
+        classes = np.array([max(SMALLEST, int(len(s) - 1).bit_length()) if len(s) > FEW_SHINGLES else 0 for s in sets], int)
         tables = {}
-        for size in np.unique(classes):
+        for size in np.unique(classes[classes > 0]):
             own = np.flatnonzero(classes == size)
             flat, starts = np.concatenate([sets[i] for i in own]), np.cumsum([0] + [len(sets[i]) for i in own[:-1]])
-            tables[int(size)] = []
-            for which in range(HASHES):
-                values = least(flat, starts, which)
-                order = np.argsort(values)
-                tops = np.zeros(1 << 16, bool)
-                tops[values >> TOP_SHIFT] = True
-                tables[int(size)].append((values[order], own[order], tops))
-        return cls([ids[i] for i in long_enough], sets, tables)
+            tables[int(size)] = [lookup(least(flat, starts, which), own) for which in range(HASHES)]
+        return cls([ids[i] for i in long_enough], sets, short, tables)
 
     def candidates(self, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Distinct (text, item) pairs in which a window of the text and the item share a MinHash value."""
-        found = []
-        levels = window_levels(first, min(self.tables), max(self.tables))
+        """Distinct (text, item) pairs in which the text has a shingle of a short item, or a window of
+        the text and the item share a MinHash value."""
+        found = shared(self.short, shingles, np.repeat(np.arange(len(first) - 1), np.diff(first)))
+        levels = window_levels(first, min(self.tables), max(self.tables)) if self.tables else {}
         for which in range(HASHES):
             blocks = shingles
             for size, (starts, owner, joined) in levels.items():
@@ -72,11 +93,7 @@ class ItemIndex:
                     continue
                 window = blocks.copy()
                 window[joined] = np.minimum(blocks[joined], blocks[joined + 1])
-                values, items, tops = self.tables[size][which]
-                likely = np.flatnonzero(tops[window >> TOP_SHIFT])
-                low, high = (np.searchsorted(values, window[likely], side) for side in ("left", "right"))
-                for at in np.flatnonzero(high > low):
-                    found += [(owner[likely[at]], item) for item in items[low[at]:high[at]]]
+                found += shared(self.tables[size][which], window, owner)
         return np.unique(np.array(found, int).reshape(-1, 2), axis=0)
 
 
@@ -105,7 +122,7 @@ def _matches(batches: Iterable[pa.RecordBatch], index: ItemIndex, item_type: pa.
             hashes, begins = word_hashes(part)
             shingles, first = shingle_hashes(hashes, begins, words)
             filled = np.flatnonzero(np.diff(first))
-            if not len(filled) or not index.tables:
+            if not len(filled) or not index.ids:
                 continue
             for text, item in index.candidates(shingles, np.append(first[filled], first[-1])):
                 own, wanted = shingles[first[filled[text]]:first[filled[text] + 1]], index.shingles[item]

@@ -103,6 +103,15 @@ def test_contamination_equals_exact_containment(spark):
     assert find_contamination(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_shortest_items_are_always_found(spark):
+    rng = random.Random(9)
+    items = made_texts(rng, 300, 5) + made_texts(rng, 100, 6)
+    texts = [f"{item} {after}" for item, after in zip(items, made_texts(rng, 400, 100))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, texts), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(400)]
+
+
 def test_neighbours_recall_and_exact_scores(spark):
     folder = os.path.join(data_root(), "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()
