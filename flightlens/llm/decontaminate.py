@@ -164,7 +164,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     return found.select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "containment")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns. Null ids stay."""
-    leaks = find_contamination(docs, benchmark, id_col, **options).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaks, docs[id_col] == leaks["_leaked"], "left_anti")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         **options: object) -> DataFrame:
+    """The documents that hold no benchmark item, with their columns.
+
+    A row is known by its id, which may be null, and its text, so a clean row stays if another with its id goes.
+    """
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    found = find_contamination(docs.select(row.alias("_row"), F.col(text_col).alias("_text")), benchmark, "_row", "_text", **options)
+    leaks = found.select(F.col("_row.id").alias("_leaked_id"), F.col("_row.text_key").alias("_leaked_key")).distinct()
+    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leaked_id")) & (F.xxhash64(text_col) == F.col("_leaked_key")), "left_anti")

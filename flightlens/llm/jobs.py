@@ -36,7 +36,7 @@ def piece_model() -> str:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents say nearly the same, and how many others is each linked to?"""
-    return near_duplicate_classes(_table(spark, data_dir, "documents")).drop("text_key")
+    return near_duplicate_classes(_table(spark, data_dir, "documents")).drop("text_key", "class_key")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

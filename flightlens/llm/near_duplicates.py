@@ -205,12 +205,13 @@ def _by_task(df: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                            threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per document: (``id_col``, text_key, class_id, n_links).
+    """One row per document: (``id_col``, text_key, class_id, class_key, n_links).
 
     Two documents are linked when the Jaccard similarity of their sets of ``words``-word shingles
     (case and punctuation ignored) is at least ``threshold``. ``class_id`` is the smallest id
     that a document is connected to by links, ``n_links`` counts the other documents it is linked
-    to, copies included. ``text_key`` is ``xxhash64`` of the text. Null, empty and wordless texts
+    to, copies included. ``text_key`` is ``xxhash64`` of the text, and ``class_key`` that of the
+    document that names the class, the least one if several have its id. Null, empty and wordless texts
     are linked to nothing; a text shorter than a shingle is linked to texts of the same words.
     Null ids take part and never name a class that has another id. Other columns are ignored.
     """
@@ -222,8 +223,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     worded = sketches.where("content is not null")
     contents = saved(worded.groupBy("content").agg(
-        F.count("*").alias("copies"), F.min("id").alias("least_id"), F.min("text_key").alias("text_key"),
-        F.min("bands").alias("bands"), F.min("signature").alias("signature")), "contents")
+        F.count("*").alias("copies"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("least"),
+        F.min("bands").alias("bands"), F.min("signature").alias("signature")).withColumn("text_key", F.col("least.text_key")), "contents")
 
     banded = contents.select("content", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
@@ -246,25 +247,27 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                   .mapInArrow(lambda batches: _verified(batches, threshold), "a binary, b binary, links long"), "links")
 
     classes = connected_components(links).withColumnRenamed("node", "content")
-    named = classes.join(contents.select("content", "least_id"), "content")
-    names = named.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    linked = (named.join(names, "component").select("content", "class_id")
+    named = classes.join(contents.select("content", "least"), "content")
+    names = named.groupBy("component").agg(F.min("least").alias("first"))
+    linked = (named.join(names, "component").select("content", "first")
               .join(links.groupBy(F.col("a").alias("content")).agg(F.sum("links").alias("links")), "content"))
-    known = contents.select("content", "copies", "least_id").join(linked, "content", "left").select(
-        "content", F.coalesce("class_id", "least_id").alias("class_id"),
+    known = contents.select("content", "copies", "least").join(linked, "content", "left").select(
+        "content", F.coalesce("first", "least").alias("first"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sketches.select("id", "text_key", "content").join(known, "content", "left").select(
-        F.col("id").alias(id_col), "text_key", F.coalesce("class_id", "id").alias("class_id"),
+        F.col("id").alias(id_col), "text_key", F.coalesce("first.id", "id").alias("class_id"),
+        F.coalesce("first.text_key", "text_key").alias("class_key"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
-    """The documents without their near duplicates: of each class the one with the smallest id stays.
+    """The documents without their near duplicates: of each class the one with the smallest id stays,
+    or any one if all its ids are null.
 
     Rows that repeat an id with the same text count as one document. Columns stay as they are.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, **options)
-    kept = classes.where(F.col(id_col).eqNullSafe(F.col("class_id"))).select(
+    kept = classes.where(F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))).select(
         F.col(id_col).alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
     keyed = docs.withColumn("_key", F.xxhash64(text_col))
     return (keyed.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")))

@@ -112,6 +112,19 @@ def test_shortest_items_are_always_found(spark):
     assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(400)]
 
 
+def test_rows_are_removed_by_id_and_text(spark):
+    rng = random.Random(6)
+    item, clean, other = made_texts(rng, 3, 30)
+    rows = [(None, f"so {item}"), (None, clean), (1, f"{item} too"), (1, other), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert {tuple(r) for r in without_contaminated(docs, benchmark).collect()} == {(None, clean), (1, other), (2, None)}
+    for doc_id in (None, 7):
+        copies = spark.createDataFrame([(doc_id, clean), (doc_id, f"{clean} end"), (doc_id, other)], "doc_id long, text string")
+        kept = [r.text for r in keep_one_per_class(copies).collect()]
+        assert len(kept) == 2 and other in kept
+
+
 def test_neighbours_recall_and_exact_scores(spark):
     folder = os.path.join(data_root(), "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()
