@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm.collocations import find_collocations
 from flightlens.llm.decontaminate import find_contamination
 from flightlens.llm.frames import saved
 from flightlens.llm.language import identify_languages, train_language_model
@@ -15,6 +16,7 @@ from flightlens.llm.nearest import nearest_neighbours
 from flightlens.llm.quality import score_quality, train_quality_model
 from flightlens.llm.secret_scan import scan_secrets
 from flightlens.llm.sentencepiece_bpe import encode_and_decode
+from flightlens.llm.sharding import assign_shards
 from flightlens.llm.warc import normalise_archives, read_archives, write_archives
 from flightlens.session import work_path
 
@@ -90,3 +92,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(_table(spark, data_dir, "pages"), raw)
     archives = saved(normalise_archives(spark, raw, ready), "archive-list")
     return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shard does each document go to, copies together and all shards equally long?"""
+    dealt = assign_shards(_table(spark, data_dir, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which phrases does each language use far more often than their parts would suggest?"""
+    return find_collocations(_table(spark, data_dir, "documents"))
