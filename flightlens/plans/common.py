@@ -54,14 +54,14 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     files sorted by aircraft and time, in the shared work folder. It is built
     again once other vectors have landed.
     """
-    return spark.read.parquet(stored_positions_path(spark, data_dir)).drop(PART)
+    return read_stored(spark, stored_positions_path(spark, data_dir)).drop(PART)
 
 
 def positions_between(spark: SparkSession, data_dir: str, lo: dt.datetime,
                       hi: dt.datetime) -> DataFrame:
     """Stored positions with ``lo <= last_contact <= hi``, reading only the
     hour partitions that can hold them."""
-    table = spark.read.parquet(stored_positions_path(spark, data_dir))
+    table = read_stored(spark, stored_positions_path(spark, data_dir))
     lo_h, hi_h = int(lo.timestamp() // 3600), int(hi.timestamp() // 3600)
     return (table.filter(F.col(PART).between(lo_h, hi_h))
             .filter(F.col("last_contact").between(F.lit(lo), F.lit(hi))).drop(PART))
@@ -113,6 +113,15 @@ def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "anomaly_events")
 
 
+def open_positions(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """The positions table that a job changes: the one at ``path``, or a new one that starts with the
+    stored positions, so that other jobs keep theirs."""
+    path = path or work_path(spark, "positions")
+    if not path_exists(spark, path):
+        write_table(positions(spark, data_dir), path, "last_contact")
+    return path
+
+
 def open_log(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """The anomaly log that detection runs append to: the one at ``path``, or a new one that
     starts with the landed evidence."""

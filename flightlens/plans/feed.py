@@ -14,11 +14,11 @@ from flightlens.operators.feed import (annotate_flights as _annotate, feed_chang
                                        fleet_summary as _summary, newest_anomaly as _newest)
 from flightlens.operators.recency import (latest_anomalies as _latest_anomalies,
                                           latest_positions as _latest_positions, recent)
-from flightlens.plans.common import (AS_OF, PREVIOUS_REFRESH, anomaly_log, positions,
-                                     positions_between, sector_grid, sectors, stored_positions_path)
+from flightlens.plans.common import (AS_OF, PREVIOUS_REFRESH, anomaly_log, open_log, open_positions, positions,
+                                     positions_between, sector_grid, sectors)
 from flightlens.session import work_path
 from flightlens.sinks.geojson import anomalies_geojson, flights_geojson, tracks_geojson, write_feature_collection
-from flightlens.sinks.tables import prune_history as _prune, write_table
+from flightlens.sinks.tables import prune_history as _prune
 from flightlens.sources.tables import read_table
 
 # Retention runs at this instant (24 h retention, so the cutoff is 06:00 of the live day).
@@ -134,11 +134,8 @@ def hidden_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return hidden.join(heard, "icao24", "left")
 
 
-def prune_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store positions and the anomaly log, then apply 24 h retention at
-    PRUNE_AS_OF, writing the surviving rows as new table versions."""
-    pos_path, log_path = stored_positions_path(spark, data_dir), work_path(spark, "anomalies")
-    write_table(anomaly_log(spark, data_dir), log_path, "detected_at")
-    return _prune(spark, pos_path, log_path, PRUNE_AS_OF,
-                  work_path(spark, "positions"), work_path(spark, "anomalies"))
-
+def prune_history(spark: SparkSession, data_dir: str, table: str | None = None, log: str | None = None) -> DataFrame:
+    """Apply 24 h retention at PRUNE_AS_OF to the positions in ``table`` and the anomaly log ``log``, and
+    say how many rows went. Tables that are not named are started from the landed data."""
+    removed = _prune(spark, open_positions(spark, data_dir, table), open_log(spark, data_dir, log), PRUNE_AS_OF)
+    return spark.createDataFrame([removed], "positions_pruned long, anomalies_pruned long")

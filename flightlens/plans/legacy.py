@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.plans.common import positions
+from flightlens.plans.common import open_positions
 from flightlens.schemas import POSITION_COLUMNS
 from flightlens.session import use_utc, work_path
 from flightlens.sinks.tables import append_positions, write_table
@@ -31,9 +31,7 @@ def merge_legacy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the upgraded legacy rows whose key is not already stored to a
     positions table (a copy of the stored one, so other jobs keep theirs);
     stored rows win and a re-run appends nothing. Returns the appended rows."""
-    table = work_path(spark, "positions-merged")
-    write_table(positions(spark, data_dir), table, "last_contact")
-    return append_positions(spark, _upgrade(legacy(spark, data_dir)), table)
+    return append_positions(spark, _upgrade(legacy(spark, data_dir)), open_positions(spark, data_dir))
 
 
 def legacy_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:

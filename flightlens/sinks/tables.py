@@ -1,8 +1,11 @@
-"""Stored position and anomaly tables: hour-partitioned Parquet folders.
-
-Writes only ever add files: an append writes the rows whose key is not yet
-stored, and retention writes the surviving rows to a new folder, so a reader
-never sees a half-rewritten table and no job deletes data it did not create.
+"""Stored position and anomaly tables: Parquet folders partitioned by generation and hour.
+
+Writes only ever add files. An append writes the rows whose key is not yet
+stored. Retention drops whole hours by a note beside the data, which
+:func:`read_stored` follows, and writes the rows that survive in the hour at
+the cutoff again, as part of a new generation; later appends join that
+generation, so a late row may return to a dropped hour. Files that no reader
+sees any more can be deleted by the storage's own life-cycle rules.
 Uniqueness of the key is kept by an anti join against the stored rows of the
 hours the batch touches (partition pruning), with one writer per table.
 """
@@ -10,6 +13,7 @@ hours the batch touches (partition pruning), with one writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ from flightlens.functions.time import epoch_hour
 from flightlens.schemas import KEY
 
 PART = "part_hour"
+GENERATION = "generation"
+FIRST_GENERATION = "g0"
+RETENTION_NOTES = "_retention"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,10 +44,28 @@ def content_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
+def _retention_notes(spark: SparkSession, path: str) -> list:
+    """What retention has done to the table, in order: one short row for each run that removed rows."""
+    notes = f"{path}/{RETENTION_NOTES}"
+    return spark.read.parquet(notes).orderBy("run").collect() if path_exists(spark, notes) else []
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None where there is none yet. A table that cannot be
-    read is an error."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The stored table at ``path`` without the rows that retention removed, or None where there is
+    none yet. A table that cannot be read is an error."""
+    if not path_exists(spark, path):
+        return None
+    table = spark.read.parquet(path)
+    notes = _retention_notes(spark, path)
+    if notes:
+        newest = notes[-1]
+        table = table.filter(F.col(GENERATION).isin([FIRST_GENERATION, *(n.generation for n in notes)])
+                             & ((F.col(GENERATION) == newest.generation) | (F.col(PART) >= newest.kept_from)))
+    return table.drop(GENERATION)
+
+
+def _generation_path(path: str, generation: str) -> str:
+    return f"{path}/{GENERATION}={generation}"
 
 
 def _clustered(df: DataFrame, time_col: str) -> DataFrame:
@@ -54,8 +79,10 @@ def _clustered(df: DataFrame, time_col: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, time_col: str, mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by the epoch hour of ``time_col``."""
+    notes = _retention_notes(df.sparkSession, path)
+    target = _generation_path(path, notes[-1].generation if notes else FIRST_GENERATION)
     (_clustered(df.withColumn(PART, epoch_hour(time_col)), time_col)
-     .write.mode(mode).partitionBy(PART).parquet(path))
+     .write.mode(mode).partitionBy(PART).parquet(target))
 
 
 def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, time_col: str,
@@ -68,15 +95,13 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, time_col:
     stored = read_stored(spark, path)
     candidates = batch.withColumn(PART, epoch_hour(time_col))
     if stored is not None:
-        bounds = candidates.agg(F.min(PART).alias("lo"), F.max(PART).alias("hi")).first()
-        if bounds["lo"] is None:
-            return batch.limit(0)
-        stored_keys = stored.filter(F.col(PART).between(bounds["lo"], bounds["hi"])).select(
-            *key, PART)
+        # Only the hours that the batch holds: one very late row does not widen the read.
+        hours = [r[0] for r in candidates.select(PART).distinct().collect()]
+        stored_keys = stored.filter(F.col(PART).isin(hours)).select(*key, PART)
         candidates = candidates.join(stored_keys, [*key, PART], "left_anti")
-    new = candidates.checkpoint(eager=True)
-    _clustered(new, time_col).write.mode("append").partitionBy(PART).parquet(path)
-    return new.drop(PART).select(*batch.columns)
+    new = candidates.drop(PART).select(*batch.columns).checkpoint(eager=True)
+    write_table(new, path, time_col, mode="append")
+    return new
 
 
 def append_positions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
@@ -109,22 +134,32 @@ def _checkpoint_append(stamped: DataFrame, path: str) -> DataFrame:
     return new
 
 
-def prune_history(spark: SparkSession, positions_path: str, anomalies_path: str,
-                  as_of: dt.datetime, positions_out: str, anomalies_out: str,
-                  retention: float = RETENTION_S) -> DataFrame:
-    """Retention: write the positions with ``last_contact >= cutoff`` and the
-    anomalies with ``detected_at >= cutoff`` (processing time) to new table
-    folders, and return one row with how many of each were removed. Rows at
-    the cutoff survive, so running it again removes nothing."""
+def prune_table(spark: SparkSession, path: str, time_col: str, cutoff: dt.datetime) -> int:
+    """Remove the rows with ``time_col`` before ``cutoff`` from the table at ``path``; returns their
+    number. Rows at the cutoff stay, and a second run removes nothing.
+
+    Only the hours up to the cutoff are read, and only the surviving rows of the last of them are
+    written again. They become visible together with the removal, by one small file; a run that
+    stops before leaves the table as it was.
+    """
+    hour = int(cutoff.timestamp() // 3600)
+    old = read_stored(spark, path).filter(F.col(PART) <= hour)
+    expired = F.col(time_col) < F.lit(cutoff).cast("timestamp")
+    removed = old.filter(expired).count()
+    if removed:
+        notes, generation = _retention_notes(spark, path), f"g{uuid.uuid4().hex[:12]}"
+        (old.filter((F.col(PART) == hour) & ~expired).write.partitionBy(PART).parquet(_generation_path(path, generation)))
+        kept_from = max([hour + 1, *(n.kept_from for n in notes)])
+        (spark.range(1).select(F.lit(len(notes)).alias("run"), F.lit(generation).alias("generation"),
+                               F.lit(kept_from).cast("long").alias("kept_from"))
+         .write.mode("append").parquet(f"{path}/{RETENTION_NOTES}"))
+    return removed
+
+
+def prune_history(spark: SparkSession, positions_path: str, anomalies_path: str, as_of: dt.datetime,
+                  retention: float = RETENTION_S) -> tuple[int, int]:
+    """Retention: remove positions by ``last_contact`` and anomalies by ``detected_at`` (processing
+    time) where they are more than ``retention`` seconds older than ``as_of``; returns how many of each."""
     cutoff = as_of - dt.timedelta(seconds=retention)
-    lit_cut = F.lit(cutoff).cast("timestamp")
-    counts = {}
-    for name, src, dst, col in (("positions", positions_path, positions_out, "last_contact"),
-                                ("anomalies", anomalies_path, anomalies_out, "detected_at")):
-        table = spark.read.parquet(src)
-        counts[name] = table.filter(F.col(col) < lit_cut).count()
-        keep = table.filter(F.col(col) >= lit_cut)
-        keep.write.mode("errorifexists").partitionBy(PART).parquet(dst)
-    return spark.createDataFrame(
-        [(counts["positions"], counts["anomalies"])],
-        "positions_pruned long, anomalies_pruned long")
+    return (prune_table(spark, positions_path, "last_contact", cutoff),
+            prune_table(spark, anomalies_path, "detected_at", cutoff))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from flightlens.functions.time import utc
 from flightlens.operators.kinematics import anomaly_alerts, detect_anomalies
 from flightlens.plans import common, ingest
-from flightlens.plans.ingest import SNAPSHOT_POSITION_COLUMNS, snapshot_positions
+from flightlens.plans.ingest import SNAPSHOT_POSITION_COLUMNS, run_snapshot_ingest, snapshot_positions
+from flightlens.sinks.tables import read_stored, write_table
 from flightlens.sources.state_vectors import load_state_vectors
 from flightlens.streaming.alerts import start_alert_stream
 from flightlens.streaming.detection import start_detection_stream
-from flightlens.streaming.ingest import start_snapshot_ingest
+from flightlens.streaming.ingest import ingest_batch, start_snapshot_ingest
 from flightlens.streaming.sources import stream_table
 from tests.conftest import data_root
 
@@ -215,3 +216,17 @@ def test_retried_ingest_batch_reports_what_it_first_did(spark, scratch_dir):
         return stats.agg(F.count("*"), F.sum("inserted")).first(), bad.count()
     first = run()
     assert first[0][1] > 0 and run() == first
+
+
+def test_ingest_stream_drops_expired_history(spark, scratch_dir):
+    snaps = spark.read.parquet(f"{data_root()}/sf0.01/snapshots.parquet")
+    table, log = f"{scratch_dir}/positions", f"{scratch_dir}/log"
+    write_table(spark.createDataFrame([("a", utc(2026, 3, 1)), ("b", utc(2026, 3, 3, 12))], "icao24 string, detected_at timestamp"),
+                log, "detected_at")
+    everything = run_snapshot_ingest(spark, snaps, f"{scratch_dir}/all")
+    hour = snaps.agg(F.floor(F.max(F.unix_seconds("fetched_at")) / 3600) * 3600).first()[0]
+    seconds = F.unix_seconds("last_contact")
+    middle = everything.agg(F.percentile_approx(seconds, 0.5)).first()[0]
+    ingest_batch(spark, snaps, 0, table, f"{scratch_dir}/seen", f"{scratch_dir}/report", log, retention=hour - middle)
+    assert 0 < read_stored(spark, table).count() == everything.filter(seconds >= middle).count() < everything.count()
+    assert [r.icao24 for r in read_stored(spark, log).collect()] == ["b"]

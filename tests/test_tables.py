@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flightlens.functions.time import utc
-from flightlens.plans import common, detection, ingest
-from flightlens.sinks.tables import append_anomalies, append_positions, prune_history, write_table
+from flightlens.functions.time import epoch_to_timestamp, utc
+from flightlens.operators.validity import airborne_only, within_bbox
+from flightlens.plans import common, detection, feed, ingest, legacy, service
+from flightlens.sinks.tables import append_anomalies, append_positions, prune_history, prune_table, read_stored, write_table
 from flightlens.sources.legacy import upgrade_legacy_positions
 from flightlens.sources.state_vectors import load_state_vectors
 from tests.conftest import data_root
@@ -69,19 +70,71 @@ def test_anomaly_append_stamps_and_never_changes(spark, scratch_dir):
     assert spark.read.parquet(path).first().implied_accel == 4.9
 
 
-def test_retention_keeps_the_cutoff_row_and_is_idempotent(spark, scratch_dir):
-    pos = _pos(spark, [(1, "a", 0, 1.0), (2, "a", 1, 1.0), (3, "a", 7200, 1.0)])
-    write_table(pos, f"{scratch_dir}/p", "last_contact")
-    log = spark.createDataFrame([("a", T0), ("b", T0 + dt.timedelta(seconds=1))],
-                                "icao24 string, detected_at timestamp")
-    write_table(log, f"{scratch_dir}/a", "detected_at")
+def test_retention_keeps_the_cutoff_row_and_takes_effect(spark, scratch_dir):
+    table, log = f"{scratch_dir}/p", f"{scratch_dir}/a"
+    write_table(_pos(spark, [(1, "a", 0, 1.0), (2, "a", 1, 1.0), (3, "a", 7200, 1.0)]), table, "last_contact")
+    write_table(spark.createDataFrame([("a", T0), ("b", T0 + dt.timedelta(seconds=1))],
+                                      "icao24 string, detected_at timestamp"), log, "detected_at")
     as_of = T0 + dt.timedelta(seconds=1) + dt.timedelta(hours=24)
-    (r,) = prune_history(spark, f"{scratch_dir}/p", f"{scratch_dir}/a", as_of,
-                         f"{scratch_dir}/p2", f"{scratch_dir}/a2").collect()
-    assert (r.positions_pruned, r.anomalies_pruned) == (1, 1)
-    (r2,) = prune_history(spark, f"{scratch_dir}/p2", f"{scratch_dir}/a2", as_of,
-                          f"{scratch_dir}/p3", f"{scratch_dir}/a3").collect()
-    assert (r2.positions_pruned, r2.anomalies_pruned) == (0, 0)
+    assert prune_history(spark, table, log, as_of) == (1, 1)
+    assert sorted(r.seq for r in read_stored(spark, table).collect()) == [2, 3]
+    assert [r.icao24 for r in read_stored(spark, log).collect()] == ["b"]
+    assert prune_history(spark, table, log, as_of) == (0, 0)
+
+    # A removed key may be stored again, until retention runs again; stored keys still block repeats.
+    late = _pos(spark, [(9, "a", 0, 5.0), (10, "a", 1, 5.0)])
+    assert [r.seq for r in append_positions(spark, late, table).collect()] == [9]
+    assert append_positions(spark, late, table).count() == 0
+    assert sorted(r.seq for r in read_stored(spark, table).collect()) == [2, 3, 9]
+    assert prune_history(spark, table, log, as_of + dt.timedelta(hours=1)) == (2, 1)
+    assert [r.seq for r in read_stored(spark, table).collect()] == [3]
+    assert prune_history(spark, table, log, as_of) == (0, 0)
+
+
+def test_interrupted_retention_changes_nothing(spark, scratch_dir):
+    table = f"{scratch_dir}/p"
+    rows = _pos(spark, [(1, "a", 0, 1.0), (2, "a", 1, 1.0)])
+    write_table(rows, table, "last_contact")
+    prune_table(spark, table, "last_contact", T0 + dt.timedelta(seconds=1))
+    # Survivors that were written without the note that makes them visible.
+    rows.withColumn("part_hour", F.lit(0)).write.partitionBy("part_hour").parquet(f"{table}/generation=gstopped")
+    assert [r.seq for r in read_stored(spark, table).collect()] == [2]
+
+
+def test_retention_job_removes_nothing_the_second_time(spark, scratch_dir):
+    tables = f"{data_root()}/sf0.001", f"{scratch_dir}/p", f"{scratch_dir}/a"
+    first, second = feed.prune_history(spark, *tables).first(), feed.prune_history(spark, *tables).first()
+    assert first.positions_pruned > 0 and tuple(second) == (0, 0)
+
+
+def walk_service_day(vectors, legacy, events):
+    """The service day row by row: a set of stored keys, hour after hour."""
+    stored, log, day = set(legacy), list(events), dt.timedelta(hours=24)
+    arrivals = {}
+    for polled, seq, key in vectors:
+        arrivals.setdefault(polled.replace(minute=0, second=0, microsecond=0), {})[seq] = key
+    for hour, rows in sorted(arrivals.items()):
+        valid = {key for key in rows.values() if key}
+        new, cutoff = valid - stored, hour + dt.timedelta(hours=1) - day
+        stored |= new
+        gone, old = {k for k in stored if k[1] < cutoff}, [e for e in log if e < cutoff]
+        stored, log = stored - gone, [e for e in log if e >= cutoff]
+        yield hour, len(rows), sum(1 for k in rows.values() if k), len(new), len(gone), len(old), len(stored)
+
+
+def test_service_day_equals_a_walk_over_the_rows(spark, scratch_dir):
+    data_dir = f"{data_root()}/sf0.001"
+    rows = common.vectors(spark, data_dir)
+    valid = rows.transform(airborne_only).transform(within_bbox).select("seq").distinct().withColumn("valid", F.lit(True))
+    arrived = rows.join(valid, "seq", "left").select(
+        "polled_at", "seq", "valid", "icao24", epoch_to_timestamp("last_contact").alias("at")).collect()
+    vectors = [(r.polled_at, r.seq, (r.icao24, r.at) if r.valid else None) for r in arrived]
+    old = [(r.icao24, r.last_contact) for r in legacy.upgrade_legacy_positions(spark, data_dir).collect()]
+    events = [r.detected_at for r in common.anomaly_log(spark, data_dir).collect()]
+    table = f"{scratch_dir}/p"
+    found = service.ingest_service_day(spark, data_dir, table).orderBy("hour").collect()
+    assert list(map(tuple, found)) == list(walk_service_day(vectors, old, events))
+    assert read_stored(spark, table).count() == found[-1].positions_stored
 
 
 def test_legacy_upgrade_is_idempotent_and_reads_utc(spark):
