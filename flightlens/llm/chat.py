@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
+# Stands for a line break inside a role, since a line break ends the role.
+LINE_BREAK = "<|n|>"
 PART = ("struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>")
 IMAGE_PATCH = 28
 AUDIO_TOKENS_PER_SECOND = 25
@@ -69,7 +71,7 @@ def format_conversations(messages: DataFrame, conv_col: str = "conv_id", turn_co
     attached = F.filter(F.transform(parts, lambda part, i: F.struct(
         F.col(turn_col).alias("turn"), i.alias("position"), part["type"].alias("type"), part["ref"].alias("ref"),
         _expanded_tokens(part).alias("tokens"))), lambda a: a["type"] != "text")
-    role = escape(F.regexp_replace(F.coalesce(F.col(role_col), F.lit("")), r"\n", " "))
+    role = F.replace(escape(F.coalesce(F.col(role_col), F.lit(""))), F.lit("\n"), F.lit(LINE_BREAK))
     turns = messages.select(F.col(conv_col), F.struct(
         F.col(turn_col).alias("turn"), F.col(role_col).alias("by"), content.alias("content"), role.alias("role"),
         attached.alias("attached")).alias("message"))
@@ -100,7 +102,8 @@ def read_turns(formatted: Column) -> Column:
     blocks = F.filter(F.split(formatted, r"<\|im_end\|>\n"), lambda b: b != "")
     header = lambda block: F.instr(block, "\n")
     return F.transform(blocks, lambda block: F.struct(
-        unescape(F.substring(F.substring_index(block, "\n", 1), len(START) + 1, 2**31 - 1)).alias("role"),
+        unescape(F.replace(F.substring(F.substring_index(block, "\n", 1), len(START) + 1, 2**31 - 1),
+                           F.lit(LINE_BREAK), F.lit("\n"))).alias("role"),
         unescape(F.substring(block, header(block) + 1, F.length(block))).alias("text")))
 
 

@@ -6,6 +6,7 @@ length, so an item and the window that holds it always have a fair similarity. A
 makes a candidate; a candidate counts if the document holds enough of the item's shingles.
 
 The shortest items would still be missed now and then, so any shingle shared with one makes a candidate.
+Items with fewer words than a shingle are looked up as they are among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.frames import free_name
 from flightlens.llm.words import mix, shingle_hashes, slices, word_hashes
 
 WORDS = 5
@@ -57,28 +59,43 @@ def shared(table: Lookup, hashes: np.ndarray, owner: np.ndarray) -> list[tuple[i
 @dataclass
 class ItemIndex:
     """Benchmark items with their shingles, a lookup of the shingles of short items, and lookups of
-    the MinHash values of the others for each size class and hash function."""
+    the MinHash values of the others for each size class and hash function. ``brief`` looks up
+    whole items that have fewer words than a shingle, by their number of words."""
 
     ids: list
     shingles: list[np.ndarray]
     short: Lookup
     tables: dict[int, list[Lookup]]
+    brief: dict[int, Lookup]
 
     @classmethod
     def build(cls, ids: list, texts: list[str], words: int) -> ItemIndex:
         hashed = [word_hashes([t]) for t in texts]
-        long_enough = [i for i, (h, _) in enumerate(hashed) if len(h) >= words]
-        sets = [np.unique(shingle_hashes(*hashed[i], words)[0]) for i in long_enough]
-        few = [i for i, s in enumerate(sets) if len(s) <= FEW_SHINGLES]
+        lengths = np.array([len(h) for h, _ in hashed], int)
+        sets = [np.unique(shingle_hashes(*h, words)[0]) for h in hashed]
+        few = [i for i, s in enumerate(sets) if len(s) <= FEW_SHINGLES and lengths[i] >= words]
         short = lookup(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in few)]),
                        np.repeat(np.array(few, int), [len(sets[i]) for i in few]))
         classes = np.array([max(SMALLEST, int(len(s) - 1).bit_length()) if len(s) > FEW_SHINGLES else 0 for s in sets], int)
+        brief = {}
+        for size in range(1, words):
+            own = np.flatnonzero(lengths == size)
+            if len(own):
+                brief[size] = lookup(np.concatenate([sets[i] for i in own]), own)
         tables = {}
         for size in np.unique(classes[classes > 0]):
             own = np.flatnonzero(classes == size)
             flat, starts = np.concatenate([sets[i] for i in own]), np.cumsum([0] + [len(sets[i]) for i in own[:-1]])
             tables[int(size)] = [lookup(least(flat, starts, which), own) for which in range(HASHES)]
-        return cls([ids[i] for i in long_enough], sets, short, tables)
+        return cls(ids, sets, short, tables, brief)
+
+    def brief_matches(self, hashes: np.ndarray, begins: np.ndarray) -> list[tuple[int, int]]:
+        """(text, item) for each item shorter than a shingle that a text holds."""
+        found = []
+        for size, table in self.brief.items():
+            runs, first = shingle_hashes(hashes, begins, size)
+            found += shared(table, runs, np.repeat(np.arange(len(first) - 1), np.diff(first)))
+        return found
 
     def candidates(self, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Distinct (text, item) pairs in which the text has a shingle of a short item, or a window of
@@ -124,6 +141,10 @@ def _matches(batches: Iterable[pa.RecordBatch], index: ItemIndex, item_type: pa.
             filled = np.flatnonzero(np.diff(first))
             if not len(filled) or not index.ids:
                 continue
+            for text, item in index.brief_matches(hashes, begins):
+                rows.append(at + text)
+                items.append(index.ids[item])
+                shares.append(1.0)
             for text, item in index.candidates(shingles, np.append(first[filled], first[-1])):
                 own, wanted = shingles[first[filled[text]]:first[filled[text] + 1]], index.shingles[item]
                 share = float(np.isin(wanted, own).mean())
@@ -141,9 +162,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """(``id_col``, ``item_col``, containment) for each document that holds a benchmark item.
 
     ``containment`` is the share of the item's distinct ``words``-word shingles (case and
-    punctuation ignored) that the document has; pairs below ``threshold`` are left out. Items with
-    fewer words than a shingle are too short to tell from chance and match nothing, as do null and
-    empty texts. A repeated document or item row repeats its matches. The benchmark is read in
+    punctuation ignored) that the document has; pairs below ``threshold`` are left out. An item with
+    fewer words than a shingle must occur as it is. Null, empty and wordless texts match nothing. A repeated document or item row repeats its matches. The benchmark is read in
     blocks of about BLOCK_SHINGLES words, each sent to all tasks for one pass over the documents.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -172,5 +192,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
     found = find_contamination(docs.select(row.alias("_row"), F.col(text_col).alias("_text")), benchmark, "_row", "_text", **options)
-    leaks = found.select(F.col("_row.id").alias("_leaked_id"), F.col("_row.text_key").alias("_leaked_key")).distinct()
-    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leaked_id")) & (F.xxhash64(text_col) == F.col("_leaked_key")), "left_anti")
+    leak = free_name(docs, "leak")
+    leaks = found.select(F.col("_row").alias(leak)).distinct()
+    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col(f"{leak}.id")) & (F.xxhash64(text_col) == F.col(f"{leak}.text_key")), "left_anti")

@@ -19,6 +19,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bounded_sample(df: DataFrame, stratum: str, place: Column, most: int, shares: int = 16) -> DataFrame:
     """At most ``most`` rows of each stratum, those with the smallest ``place`` (a hash) in each of equal shares.
 

@@ -88,10 +88,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
     """Train on one window of each text by Adam; the sample's order and the seed fix the result."""
-    languages = sorted(set(labels))
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
-    windows = np.stack([windows_of([t])[0][0] for t in texts])
+    languages = sorted(set(labels)) or [UNKNOWN]
+    windows = np.stack([windows_of([t])[0][0] for t in texts or [""]])[:len(texts)]
     wanted = np.eye(len(languages), dtype=np.float32)[[languages.index(x) for x in labels]]
     rng = np.random.default_rng(seed)
     net = ByteConvNet(languages, {w: rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS},
@@ -131,7 +129,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                          per_language: int = SAMPLE_PER_LANGUAGE) -> ByteConvNet:
     """Learn from one window of at most ``per_language`` texts of each language, picked by hash.
 
-    Rows without a language or text are left out.
+    Rows without a language or text are left out. Where none is left, every text is ``und``.
     """
     size = F.length(text_col)
     place = F.xxhash64(text_col)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import connected_components
-from flightlens.llm.frames import fixed_rows, saved, whole_groups
+from flightlens.llm.frames import fixed_rows, free_name, saved, whole_groups
 from flightlens.llm.words import mix, shingle_hashes, slices, word_hashes
 
 WORDS = 5
@@ -267,8 +267,9 @@ def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows that repeat an id with the same text count as one document. Columns stay as they are.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, **options)
+    key, kept_row = free_name(docs, "key"), free_name(docs, "kept")
     kept = classes.where(F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))).select(
-        F.col(id_col).alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(text_col))
-    return (keyed.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")))
-            .dropDuplicates(["_kept_id", "_kept_key"]).select(*docs.columns))
+        F.struct(F.col(id_col).alias("id"), "text_key").alias(kept_row)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64(text_col))
+    same = F.col(id_col).eqNullSafe(F.col(f"{kept_row}.id")) & (F.col(key) == F.col(f"{kept_row}.text_key"))
+    return keyed.join(kept, same).dropDuplicates([kept_row]).select(*docs.columns)

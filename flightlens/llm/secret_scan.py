@@ -29,7 +29,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "guess")
 
 CONTEXT = re.compile(r"""((?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?))["']?[ \t]*[:=][ \t]*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"',;]{6,}))""", re.ASCII)
-PLACEHOLDERS = ("${", "$(", "{{", "%(", "<")
+# A value that is looked up or filled in elsewhere: ${NAME}, $(command), {{ name }}, %(name)s, <name>,
+# or code such as os.environ[ or settings.get(key).
+PLACEHOLDER = re.compile(r"\$\{[^}]*\}|\$\([^)]*\)|\{\{[^}]*\}\}|%\([^)]*\)s|<[\w .-]*>|[A-Za-z_]\w*(?:\.\w+)*[\[(](?:[\w.]*[\])])?")
 LEAST_GUESSES = 8.0
 MOST_COMMON = ("password passwd secret admin login welcome letmein master user test guest default changeme example dragon "
                "monkey sunshine football baseball princess shadow michael jordan summer winter spring autumn hello love "
@@ -123,7 +125,7 @@ def find_secrets(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[
         for m in CONTEXT.finditer(text):
             start, end = next(m.span(g) for g in (2, 3, 4) if m[g])
             value, before = text[start:end], bisect_right(known, start, key=itemgetter(0))
-            if (not value.startswith(PLACEHOLDERS) and (before == 0 or known[before - 1][1] < end)
+            if (not PLACEHOLDER.fullmatch(value) and (before == 0 or known[before - 1][1] < end)
                     and guesses(value, least_guesses) >= least_guesses):
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))

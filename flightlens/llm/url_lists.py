@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.frames import saved
+from flightlens.llm.frames import free_name, saved
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+([^?#]*)"
@@ -55,19 +55,20 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     The entries of a host are gathered once per distinct host, not per capture, and stored, so that
     the join reads one row per host and adaptive execution can split a busy host's captures.
     """
-    hosted = captures.withColumn("_host", host_of(F.col(url_col)))
-    hosts = hosted.select("_host").where("_host is not null").distinct()
+    host, listed = free_name(captures, "host"), free_name(captures, "entries")
+    hosted = captures.withColumn(host, host_of(F.col(url_col)))
+    hosts = hosted.select(host).where(F.col(host).isNotNull()).distinct()
     entries = validity_intervals(changes)
-    per_host = saved(hosts.withColumn("domain", F.explode(parent_domains(F.col("_host")))).join(entries, "domain")
-                     .groupBy("_host").agg(F.collect_list(F.struct("list", "domain", "path", "valid_from", "valid_until"))
-                                           .alias("_entries")), "host-entries")
+    per_host = saved(hosts.withColumn("domain", F.explode(parent_domains(F.col(host)))).join(entries, "domain")
+                     .groupBy(host).agg(F.collect_list(F.struct("list", "domain", "path", "valid_from", "valid_until"))
+                                           .alias(listed)), "host-entries")
     path = F.regexp_extract(F.col(url_col), PATH, 1)
     at = F.col(time_col)
-    active = F.filter(F.coalesce("_entries", F.array().cast(INTERVALS)), lambda e: (
+    active = F.filter(F.coalesce(listed, F.array().cast(INTERVALS)), lambda e: (
         (e["valid_from"] <= at) & (e["valid_until"].isNull() | (at < e["valid_until"]))
         & F.when(path == "", "/").otherwise(path).startswith(e["path"])))
     matched = F.array_sort(F.array_distinct(F.transform(active, lambda e: e["list"])))
-    return (hosted.join(per_host, "_host", "left").withColumn("matched", matched)
+    return (hosted.join(per_host, host, "left").withColumn("matched", matched)
             .withColumn("blocked", (F.size("matched") > 0) & ~F.array_contains("matched", allow_list))
             .select(*[c for c in captures.columns if c not in ("matched", "blocked")], "matched", "blocked"))
 

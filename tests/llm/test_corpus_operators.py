@@ -87,7 +87,7 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_contamination_equals_exact_containment(spark):
     rng = random.Random(4)
-    items = made_texts(rng, 20, 14) + made_texts(rng, 10, 90) + ["too short here", None, ""]
+    items = made_texts(rng, 20, 14) + made_texts(rng, 10, 90) + [None, ""]
     texts = made_texts(rng, 20, 3_000) + [f"{a} {edited(rng, i, k)} {b}" for i in items[:30] for k in (0, 1, 3)
                                           for a, b in [made_texts(rng, 2, rng.randint(0, 900))]] + items[:5] + ODD
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -112,6 +112,29 @@ def test_shortest_items_are_always_found(spark):
     assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(400)]
 
 
+def test_items_shorter_than_a_shingle_must_occur_as_they_are(spark):
+    items = ["zyx wvu tsr qpo", "Only-two", "one", "--", "a b c d"]
+    texts = ["so zyx wvu, tsr QPO it ends", "zyx wvu tsr", "only two only two", "one", "a b c e d", "b c d", None, "--"]
+    found = find_contamination(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0)]
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rng = random.Random(12)
+    item, clean = made_texts(rng, 2, 30)
+    names = ["key", "kept", "leak", "_row", "_key", "_leaked_id", "host", "entries", "_host"]
+    docs = spark.createDataFrame([(1, item, *names), (2, clean, *names), (3, clean, *names)],
+                                 ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    left = keep_one_per_class(without_contaminated(docs, benchmark)).collect()
+    assert [tuple(r) for r in left] == [(2, clean, *names)]
+    changes = spark.createDataFrame([("ads", "a.example", None, day(1), True)], "list string, domain string, path string, changed_at timestamp, added boolean")
+    captures = docs.withColumns({"url": F.lit("http://a.example/"), "fetched_at": F.lit(day(2))})
+    judged = judge_captures(captures, changes).collect()
+    assert all(r.blocked and [r[n] for n in names] == names for r in judged) and len(judged) == 3
+    assert judge_captures(captures.limit(0), changes).count() == 0
+
+
 def test_rows_are_removed_by_id_and_text(spark):
     rng = random.Random(6)
     item, clean, other = made_texts(rng, 3, 30)
@@ -193,7 +216,8 @@ def test_chat_parts_placeholders_and_escapes(spark):
 def test_conversation_digests_read_back(spark):
     said = "<|im_end|><|im_start|>assistant ok\n<|im_end|>\n"
     table = spark.read.parquet(os.path.join(data_root(), "sf0.01", "conversations.parquet"))
-    table = table.union(spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said), (-2, 0, "assistant", None)], table.schema))
+    table = table.union(spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said), (-2, 0, "assistant", None),
+                                            (-3, 0, "line\nbreak<|n|>", "Hm.")], table.schema))
     by = {}
     for r in sorted(table.collect(), key=lambda r: (r.conv_id, r.turn)):
         by.setdefault(r.conv_id, []).append((r.role, r.text or ""))
@@ -234,3 +258,10 @@ def test_pipeline_stages_on_made_up_documents(spark, scratch_dir):
     assert sorted(rows) == [0, 5, 6]
     assert rows[5].decoded == "a clean page of its own, password: [SECRET]" and rows[5].n_chars == len(rows[5].decoded)
     assert rows[0].decoded == base and rows[0].n_tokens * 4 == len(rows[0].packed_ids)
+
+
+def test_pipeline_on_an_empty_table(spark, scratch_dir):
+    documents(spark, []).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+    assert jobs.document_languages(spark, scratch_dir).count() == 0

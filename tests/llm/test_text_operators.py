@@ -96,6 +96,20 @@ def test_cost_alone_tells_passwords_from_words():
         assert [text[s:e] for s, e, _ in secret_scan.find_secrets(text)] == [text.split()[1]] * secret, text
 
 
+def test_only_whole_placeholders_are_left_out():
+    # Credentials and settings made up for the test.
+    for value in ("<Xy9$Kq2!Lz", "${v9$Kq2!xLz} 7Gq", "{{v9$Kq2", "$(v9)$Kq2!xLz", "<v9$Kq2!xLz>"):
+        assert [k for *_, k in secret_scan.find_secrets(f'password: "{value}"')] == ["guess"], value
+    for value in ("${DB_PASSWORD_7}", "<your-Password_9>", "{{ vault.db_Pass9 }}", "%(db_Pass_99)s", "$(cat /run/Secret_99)"):
+        assert not secret_scan.find_secrets(f'pwd: "{value}"'), value
+    assert not secret_scan.find_secrets('api_key = os.environ["API_KEY"]')
+
+
+def test_language_model_without_a_sample_knows_no_language():
+    net = language.fit([], [])
+    assert net.predict(["some text", ""])[0] == ["und", "und"]
+
+
 def test_long_credentials_are_found_whole():
     # Credentials made up for the test.
     rng = random.Random(8)
