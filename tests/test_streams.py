@@ -219,7 +219,7 @@ def test_retried_ingest_batch_reports_what_it_first_did(spark, scratch_dir):
 
 
 def test_ingest_stream_drops_expired_history(spark, scratch_dir):
-    snaps = spark.read.parquet(f"{data_root()}/sf0.01/snapshots.parquet")
+    snaps = spark.read.parquet(f"{data_root()}/sf0.1/snapshots.parquet")
     table, log = f"{scratch_dir}/positions", f"{scratch_dir}/log"
     write_table(spark.createDataFrame([("a", utc(2026, 3, 1)), ("b", utc(2026, 3, 3, 12))], "icao24 string, detected_at timestamp"),
                 log, "detected_at")
