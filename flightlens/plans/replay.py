@@ -141,8 +141,8 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                            "tick timestamp, icao24 string, detected_at timestamp"))
 
 
-def vector_versions(v: DataFrame) -> DataFrame:
-    """For every key, the rows that become its first write as polls arrive.
+def vector_versions(v: DataFrame, *more: str) -> DataFrame:
+    """For every key, the rows that become its first write as polls arrive, with the columns ``more``.
 
     At tick t the stored row of a key is the smallest ``seq`` among its rows
     polled by t. Only a row with a smaller ``seq`` than every earlier-polled
@@ -151,12 +151,12 @@ def vector_versions(v: DataFrame) -> DataFrame:
     valid = (v.filter(is_airborne_valid() & in_box())
              .select("icao24", epoch_to_timestamp("last_contact").alias("last_contact"),
                      "polled_at", "seq", strip_blank_to_null("callsign").alias("callsign"),
-                     F.col("velocity").cast("double").alias("velocity"))
+                     F.col("velocity").cast("double").alias("velocity"), *more)
              .filter(F.col("last_contact").isNotNull()))
     # Only the smallest seq of each poll can take over, so reduce per poll first
     # (partial aggregation shrinks a hot key's repeats on the map side).
     per_poll = (valid.groupBy("icao24", "last_contact", "polled_at")
-                .agg(F.min(F.struct("seq", "callsign", "velocity")).alias("_r"))
+                .agg(F.min(F.struct("seq", "callsign", "velocity", *more)).alias("_r"))
                 .select("icao24", "last_contact", "polled_at", "_r.*"))
     key = ["icao24", "last_contact"]
     w = Window.partitionBy(*key).orderBy("polled_at", "seq")
@@ -194,16 +194,78 @@ def live_detection_log(v: DataFrame, start: dt.datetime = REPLAY_START,
         *EVIDENCE_COLUMNS, _tick_ts(F.col("k"), start, step_s).alias("detected_at"))
 
 
-def live_detection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly log the live detector would have written over the live day.
-    Only vectors that can be seen at a tick of the day are read (pushed to the
-    scan): contact within the lookback before the first tick or later, and
-    polled by the last tick."""
-    start_s = int(REPLAY_START.timestamp() - LOOKBACK_S)
-    end_s = int(REPLAY_END.timestamp())
-    v = vectors(spark, data_dir).filter(
+def _seen_during_replay(spark: SparkSession, data_dir: str, window: float) -> DataFrame:
+    """The vectors that can be seen at a tick of the live day (pushed to the scan): contact
+    within ``window`` seconds before the first tick or later, and polled by the last tick."""
+    start_s, end_s = int(REPLAY_START.timestamp() - window), int(REPLAY_END.timestamp())
+    return vectors(spark, data_dir).filter(
         F.col("last_contact").between(start_s, end_s) & (F.col("polled_at") <= F.lit(REPLAY_END)))
-    return live_detection_log(v)
+
+
+def live_detection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly log the live detector would have written over the live day."""
+    return live_detection_log(_seen_during_replay(spark, data_dir, LOOKBACK_S))
+
+
+def live_map_at_ticks(v: DataFrame, start: dt.datetime = REPLAY_START, end: dt.datetime = REPLAY_END,
+                      step_s: int = REFRESH_S, active_window: float = ACTIVE_WINDOW_S) -> DataFrame:
+    """The aircraft on the live map at every tick ``k``, each with its newest position among the vectors
+    that had arrived by then. A silent aircraft is gone once its window has passed."""
+    ver = vector_versions(v, "longitude", "latitude")
+    contact = F.unix_micros("last_contact")
+    until = F.least(contact + F.lit(int(active_window * _US)), F.coalesce(F.unix_micros("valid_to") - 1, F.lit(2 ** 62)))
+    ticks = _tick_range(F.greatest(contact, F.unix_micros("polled_at")), until, start, end, step_s)
+    return (ver.select("icao24", F.struct("last_contact", "callsign", "longitude", "latitude").alias("newest"), F.explode(ticks).alias("k"))
+            .groupBy("icao24", "k").agg(F.max("newest").alias("newest")))
+
+
+def map_visits(shown: DataFrame, start: dt.datetime = REPLAY_START, end: dt.datetime = REPLAY_END,
+               step_s: int = REFRESH_S) -> DataFrame:
+    """Join the ticks of each aircraft on the map into unbroken visits. An aircraft has at most one row
+    per tick, so its part of the window is bounded by the length of the replay."""
+    run = F.col("k") - F.row_number().over(Window.partitionBy("icao24").orderBy("k"))
+    visits = shown.withColumn("run", run).groupBy("icao24", "run").agg(
+        F.min("k").alias("first"), F.max("k").alias("last"), F.count("*").alias("ticks"),
+        F.min_by("newest", "k").alias("came"), F.max_by("newest", "k").alias("went"))
+    final = (_us(end) - _us(start)) // (step_s * _US)
+    return visits.select(
+        "icao24", _tick_ts(F.col("first"), start, step_s).alias("appeared"),
+        F.when(F.col("last") < final, _tick_ts(F.col("last") + 1, start, step_s)).alias("vanished"), "ticks",
+        F.coalesce("went.callsign", F.lit("UNKNOWN")).alias("callsign"),
+        F.col("came.longitude").alias("first_longitude"), F.col("came.latitude").alias("first_latitude"),
+        F.col("went.longitude").alias("last_longitude"), F.col("went.latitude").alias("last_latitude"))
+
+
+def live_map_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When did each aircraft appear on the live map, and when did it vanish after falling silent?"""
+    return map_visits(live_map_at_ticks(_seen_during_replay(spark, data_dir, ACTIVE_WINDOW_S)))
+
+
+def flag_times(log: DataFrame, shown: DataFrame, start: dt.datetime = REPLAY_START, end: dt.datetime = REPLAY_END,
+               step_s: int = REFRESH_S, ttl: float = ANOMALY_TTL_S) -> DataFrame:
+    """When each event of the log was the flag of an aircraft on the map (``icao24``, ``k``).
+
+    An event is a candidate at the ticks of its time-to-live; of an aircraft's candidates the one
+    detected last is its flag, so each event holds until a newer one replaces it.
+    """
+    det = F.unix_micros("detected_at")
+    held = (log.select("icao24", F.struct("detected_at", "last_contact").alias("event"),
+                       F.explode(_tick_range(det, det + F.lit(int(ttl * _US)), start, end, step_s)).alias("k"))
+            .groupBy("icao24", "k").agg(F.max("event").alias("event")))
+    seen = (held.join(shown.select("icao24", "k"), ["icao24", "k"])
+            .groupBy("icao24", F.col("event.last_contact").alias("last_contact"))
+            .agg(F.min("k").alias("first"), F.max("k").alias("last"), F.count("*").alias("ticks")))
+    first = _tick_ts(F.col("first"), start, step_s)
+    return log.select(*KEY, "detected_at").join(seen, KEY, "left").select(
+        *KEY, "detected_at", first.alias("first_shown"), _tick_ts(F.col("last"), start, step_s).alias("last_shown"),
+        F.coalesce("ticks", F.lit(0)).cast("long").alias("ticks_shown"),
+        ((F.unix_micros(first) - F.unix_micros("last_contact")) / F.lit(1e6)).alias("latency_seconds"))
+
+
+def live_service_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When did each anomaly of the live day reach the map, for how long, and which never did?"""
+    log = live_detection_replay(spark, data_dir).checkpoint(eager=True)
+    return flag_times(log, live_map_at_ticks(_seen_during_replay(spark, data_dir, ACTIVE_WINDOW_S)))
 
 
 def evidence_differences(streamed: DataFrame, backfill: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ keys only); the view is then recomputed at the batch's arrival instant from
 the trailing partitions of the positions table and the anomaly log, so
 silent aircraft and expired flags drop out. The change log records which
 aircraft were added, kept or removed since the previous refresh.
+
+Where vectors are stored by another job, :func:`start_feed_clock` refreshes the
+view by the clock instead, whether or not anything has arrived.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +34,12 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, position
     if as_of is None:
         return
     append_positions(spark, load_state_vectors(batch), positions_path)
+    refresh_view(spark, as_of, batch_id, positions_path, anomalies, sectors, work)
+
+
+def refresh_view(spark: SparkSession, as_of: dt.datetime, batch_id: int, positions_path: str,
+                 anomalies: Callable[[], DataFrame], sectors, work: str) -> None:
+    """Store the fleet view at ``as_of`` and its changes since the refresh before, from the stored positions."""
     stored = read_stored(spark, positions_path)
     lo_hour = epoch_hour(F.lit(as_of).cast("timestamp")) - 1
     recent = stored.filter(F.col(PART) >= lo_hour).drop(PART)
@@ -75,3 +85,16 @@ def start_feed_stream(spark: SparkSession, vectors: DataFrame, anomalies: Callab
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def start_feed_clock(spark: SparkSession, anomalies: Callable[[], DataFrame], sectors, positions_path: str, work: str,
+                     now: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc),
+                     processing_time: str = "10 seconds") -> StreamingQuery:
+    """Refresh the fleet view every ``processing_time`` from the positions stored so far.
+
+    A source that ticks once a second drives it, so a silent aircraft leaves the view on time even
+    if no vector arrives any more. ``now`` gives the instant that each refresh shows.
+    """
+    beat = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (beat.writeStream.trigger(processingTime=processing_time).option("checkpointLocation", f"{work}/checkpoint")
+            .foreachBatch(lambda _, bid: refresh_view(spark, now(), bid, positions_path, anomalies, sectors, work)).start())
