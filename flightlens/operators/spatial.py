@@ -7,6 +7,10 @@ that strictly contains it, so every point yields exactly one row, and the
 lowest id wins where outlines overlap. Points strictly inside a box always
 fall in one of the box's cells, because ``floor(v / cell)`` is monotonic.
 
+A sector whose box would cover too many cells is indexed with larger ones:
+each level doubles their side, and points are looked up once for every level
+in use, nearly always one.
+
 When the index is small enough (checked before planning) it is broadcast
 and the points are never shuffled; otherwise both sides are hash-partitioned
 by cell, with an optional salt that spreads a busy cell over several tasks.
@@ -22,14 +26,15 @@ from pyspark.sql import functions as F
 from flightlens.functions.geometry import contains, literal_edges, ring_edges
 
 DEFAULT_CELL_DEGREES = 0.1
+MOST_CELLS = 4096
 # Estimated bytes per indexed edge and per cell row of the broadcast index.
 _EDGE_BYTES = 48
 _CELL_BYTES = 96
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
-def _cell(v: Column, cell: float) -> Column:
-    return F.floor(v / F.lit(float(cell))).cast("long")
+def _cell(v: Column, cell: float | Column) -> Column:
+    return F.floor(v / (cell if isinstance(cell, Column) else F.lit(float(cell)))).cast("long")
 
 
 # Margin (degrees) by which a cell is widened when its edges are selected, far
@@ -47,27 +52,36 @@ def sector_cells(sectors: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES)
     dropped, which leaves the containment test exact and makes it cheap.
     """
     c = float(cell_degrees)
+    across = lambda lo, hi: (_cell(F.col(hi), c) - _cell(F.col(lo), c) + 1).cast("double")
+    covered = across("min_lon", "max_lon") * across("min_lat", "max_lat")
+    level = F.greatest(F.lit(0), F.ceil(F.log2(covered / MOST_CELLS) / 2)).cast("int")
+    side = F.col("side")
     cells = (sectors.select(
         "sector_id", "min_lon", "min_lat", "max_lon", "max_lat",
-        ring_edges(F.col("rings")).alias("all_edges"),
-        F.explode(F.sequence(_cell(F.col("min_lon"), c), _cell(F.col("max_lon"), c))).alias("cx"))
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("min_lat"), c),
-                                               _cell(F.col("max_lat"), c)))))
-    band_lo = F.col("cy") * F.lit(c) - F.lit(_CELL_MARGIN)
-    band_hi = (F.col("cy") + 1) * F.lit(c) + F.lit(_CELL_MARGIN)
-    west = F.col("cx") * F.lit(c) - F.lit(_CELL_MARGIN)
+        ring_edges(F.col("rings")).alias("all_edges"), level.alias("level"))
+        .withColumn("side", F.lit(c) * F.pow(F.lit(2.0), "level"))
+        .withColumn("cx", F.explode(F.sequence(_cell(F.col("min_lon"), side), _cell(F.col("max_lon"), side))))
+        .withColumn("cy", F.explode(F.sequence(_cell(F.col("min_lat"), side), _cell(F.col("max_lat"), side)))))
+    band_lo = F.col("cy") * side - F.lit(_CELL_MARGIN)
+    band_hi = (F.col("cy") + 1) * side + F.lit(_CELL_MARGIN)
+    west = F.col("cx") * side - F.lit(_CELL_MARGIN)
     needed = F.filter("all_edges", lambda e: (F.greatest(e.y1, e.y2) >= band_lo)
                       & (F.least(e.y1, e.y2) <= band_hi) & (F.greatest(e.x1, e.x2) >= west))
-    return cells.withColumn("edges", needed).drop("all_edges")
+    return cells.withColumn("edges", needed).drop("all_edges", "side")
 
 
 def sector_index(sectors: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """``cx, cy, candidates``: each cell's sectors sorted by ``sector_id``."""
+    """``level, cx, cy, candidates``: each cell's sectors sorted by ``sector_id``."""
     cand = F.struct("sector_id", "min_lon", "min_lat", "max_lon", "max_lat", "edges")
-    return (sector_cells(sectors, cell_degrees).groupBy("cx", "cy")
+    return (sector_cells(sectors, cell_degrees).groupBy("level", "cx", "cy")
             .agg(F.array_sort(F.collect_list(cand)).alias("candidates")))
 
 
+def index_levels(index: DataFrame) -> tuple[int, ...]:
+    """The cell levels in use."""
+    return tuple(sorted(r.level for r in index.select("level").distinct().collect())) or (0,)
+
+
 def index_size_bytes(index: DataFrame) -> int:
     """Estimated in-memory size of a sector index (a small aggregate action)."""
     row = index.select(
@@ -79,14 +93,15 @@ def index_size_bytes(index: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class SectorIndex:
-    """A materialised grid index, its estimated size in bytes, and the
-    sector names (``sector_id, code, name``) the index refers to."""
+    """A materialised grid index, its estimated size in bytes, the levels in use, and
+    the sector names (``sector_id, code, name``) the index refers to."""
 
     cells: DataFrame
     size_bytes: int
     cell_degrees: float
     names: DataFrame
     names_bytes: int
+    levels: tuple[int, ...]
 
 
 def build_sector_index(sectors: DataFrame,
@@ -96,7 +111,8 @@ def build_sector_index(sectors: DataFrame,
     reuse it without recomputing either."""
     cells = sector_index(sectors, cell_degrees).checkpoint(eager=True)
     names = sectors.select("sector_id", "code", "name").checkpoint(eager=True)
-    return SectorIndex(cells, index_size_bytes(cells), cell_degrees, names, names_size_bytes(names))
+    return SectorIndex(cells, index_size_bytes(cells), cell_degrees, names, names_size_bytes(names),
+                       index_levels(cells))
 
 
 def names_size_bytes(names: DataFrame) -> int:
@@ -128,29 +144,37 @@ def assign_sectors(points: DataFrame, sectors: DataFrame | SectorIndex,
     if isinstance(sectors, SectorIndex):
         index, cell_degrees = sectors.cells, sectors.cell_degrees
         size, names, names_bytes = sectors.size_bytes, sectors.names, sectors.names_bytes
+        levels = sectors.levels
     else:
         index = sector_index(sectors, cell_degrees)
         size = index_size_bytes(index) if strategy == "auto" else 0
         names = sectors.select("sector_id", "code", "name")
         names_bytes = names_size_bytes(names)
+        levels = index_levels(index)
     if strategy == "auto":
         strategy = "broadcast" if size <= broadcast_limit else "shuffle"
     x, y = F.col(lon), F.col(lat)
-    pts = points.withColumn("_cx", _cell(x, cell_degrees)).withColumn("_cy", _cell(y, cell_degrees))
-    idx = index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
-    keys = ["_cx", "_cy"]
-    if strategy == "broadcast":
-        joined = pts.join(F.broadcast(idx), keys, "left")
-    else:
-        if salt_buckets > 1:
-            pts = pts.withColumn("_salt", F.pmod(F.xxhash64(x, y, *[F.col(c) for c in points.columns[:2]]),
-                                                 F.lit(salt_buckets)))
-            idx = idx.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                               F.lit(salt_buckets - 1).cast("long"))))
-            keys = keys + ["_salt"]
-        joined = pts.join(idx.hint("shuffle_hash"), keys, "left")
-    hit = _first_containing(F.col("candidates"), x, y)
-    located = joined.select(*points.columns, hit.sector_id.alias("sector_id"))
+    located, hits = points, []
+    for level in levels:
+        side = float(cell_degrees) * 2 ** level
+        located = located.withColumn("_cx", _cell(x, side)).withColumn("_cy", _cell(y, side))
+        cells = index.filter(F.col("level") == level).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "candidates")
+        keys = ["_cx", "_cy"]
+        if strategy == "broadcast":
+            cells = F.broadcast(cells)
+        else:
+            if salt_buckets > 1:
+                located = located.withColumn("_salt", F.pmod(F.xxhash64(x, y, *[F.col(c) for c in points.columns[:2]]),
+                                                             F.lit(salt_buckets)))
+                cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                       F.lit(salt_buckets - 1).cast("long"))))
+                keys = keys + ["_salt"]
+            cells = cells.hint("shuffle_hash")
+        hit = _first_containing(F.col("candidates"), x, y).sector_id.alias(f"_hit{level}")
+        located = located.join(cells, keys, "left").select(*points.columns, *hits, hit)
+        hits.append(f"_hit{level}")
+    lowest = F.least(*hits) if len(hits) > 1 else F.col(hits[0])
+    located = located.select(*points.columns, lowest.alias("sector_id"))
     # Names come from the sector dimension, so the per-point candidate arrays
     # stay small. The names are broadcast when their measured size allows;
     # otherwise points outside every sector (null id, usually most of them)

@@ -6,12 +6,16 @@ from flightlens.sources.snapshots import decode_vectors, read_snapshots, snapsho
 from flightlens.sources.state_vectors import positions_from_vectors
 from flightlens.functions.time import utc
 
-# A state vector made up for the tests (address, callsign and values are invented).
-SAMPLE = ["0c55aa", "TST 42  ", "Nowhere", 1772000000, 1772000003, 12.25, -3.5, 900.0,
-          False, 88.25, 14.5, -1.5, None, 950.0, "7000", False, 1]
 EVERYWHERE = dict(min_lat=-90.0, max_lat=90.0, min_lon=-180.0, max_lon=180.0)
 
 
+def vector(icao24="0c55aa", callsign="TST 42  ", last_contact=1772000003, longitude=12.25, latitude=-3.5,
+           on_ground=False, velocity=88.25, heading=14.5):
+    """A state vector with made-up values, its slots in the order in which a poll sends them."""
+    return [icao24, callsign, "Nowhere", 1772000000, last_contact, longitude, latitude, 900.0, on_ground, velocity, heading,
+            -1.5, None, 950.0, "7000", False, 1]
+
+
 def _positions(spark, states, box=None):
     from flightlens.config import BoundingBox
     body = json.dumps({"time": 1, "states": states})
@@ -21,17 +25,8 @@ def _positions(spark, states, box=None):
                                   order_cols=("snapshot_id", "slot")).collect()
 
 
-def _with(**changes):
-    v = list(SAMPLE)
-    slots = {"icao24": 0, "callsign": 1, "last_contact": 4, "longitude": 5, "latitude": 6,
-             "on_ground": 8, "velocity": 9, "heading": 10}
-    for k, val in changes.items():
-        v[slots[k]] = val
-    return v
-
-
 def test_valid_vector_is_kept_with_stripped_callsign_and_utc_time(spark):
-    (row,) = _positions(spark, [SAMPLE])
+    (row,) = _positions(spark, [vector()])
     assert row.icao24 == "0c55aa" and row.callsign == "TST 42"
     assert row.last_contact.replace(tzinfo=None) == utc(2026, 2, 25, 6, 13, 23).replace(tzinfo=None)
     assert (row.velocity, row.heading) == (88.25, 14.5)
@@ -40,33 +35,33 @@ def test_valid_vector_is_kept_with_stripped_callsign_and_utc_time(spark):
 def test_missing_fields_and_ground_rows_are_dropped(spark):
     for change in [dict(latitude=None), dict(longitude=None), dict(on_ground=True),
                    dict(last_contact=None), dict(icao24=None), dict(icao24="")]:
-        assert _positions(spark, [_with(**change)]) == [], change
+        assert _positions(spark, [vector(**change)]) == [], change
 
 
 def test_zero_and_null_speed_and_blank_callsign_are_kept(spark):
-    assert _positions(spark, [_with(velocity=0.0)])[0].velocity == 0.0
-    row = _positions(spark, [_with(velocity=None, heading=None)])[0]
+    assert _positions(spark, [vector(velocity=0.0)])[0].velocity == 0.0
+    row = _positions(spark, [vector(velocity=None, heading=None)])[0]
     assert row.velocity is None and row.heading is None
     for blank in ["   ", None, "\t　  "]:
-        assert _positions(spark, [_with(callsign=blank)])[0].callsign is None
-    assert _positions(spark, [_with(callsign=" AB C\t")])[0].callsign == "AB C"
+        assert _positions(spark, [vector(callsign=blank)])[0].callsign is None
+    assert _positions(spark, [vector(callsign=" AB C\t")])[0].callsign == "AB C"
 
 
 def test_null_on_ground_counts_as_airborne(spark):
-    assert len(_positions(spark, [_with(on_ground=None)])) == 1
+    assert len(_positions(spark, [vector(on_ground=None)])) == 1
 
 
 def test_malformed_elements_cost_only_themselves(spark):
     # Deliberately malformed elements, made up for the test.
-    states = [[], ["0c55aa", "X"], None, "text", 5, {"a": 1}, SAMPLE,
-              _with(last_contact="1772000003"), SAMPLE + ["extra", 1]]
+    states = [[], ["0c55aa", "X"], None, "text", 5, {"a": 1}, vector(),
+              vector(last_contact="1772000003"), vector() + ["extra", 1]]
     rows = _positions(spark, states)
     # The good vector and the longer one share a key: the first write wins.
     assert [r.slot for r in rows] == [6]
 
 
 def test_numbers_written_as_strings_read_as_null(spark):
-    body = json.dumps({"states": [_with(velocity="88.25", on_ground="false")]})
+    body = json.dumps({"states": [vector(velocity="88.25", on_ground="false")]})
     snaps = spark.createDataFrame([(1, body)], "snapshot_id long, body string")
     (row,) = decode_vectors(read_snapshots(snaps)).collect()
     assert row.velocity is None and row.on_ground is None and row.last_contact == 1772000003
@@ -74,16 +69,16 @@ def test_numbers_written_as_strings_read_as_null(spark):
 
 def test_box_edges_are_inclusive(spark):
     from flightlens.config import BoundingBox
-    edge = _with(longitude=-78.0, latitude=43.0)
-    outside = _with(longitude=-78.0001, latitude=40.0, last_contact=1772000004)
+    edge = vector(longitude=-78.0, latitude=43.0)
+    outside = vector(longitude=-78.0001, latitude=40.0, last_contact=1772000004)
     assert len(_positions(spark, [edge, outside], box=BoundingBox().__dict__)) == 1
 
 
 def test_snapshot_quality_kinds(spark):
     # Poll bodies made up for the test, some deliberately truncated or malformed.
     bodies = [(1, '{"states": null}'), (2, '{"time": 1}'), (3, '{"states": [1, 2'),
-              (4, '{"states": {"a": 1}}'), (5, json.dumps({"states": [SAMPLE, SAMPLE, [1]]})),
-              (5, json.dumps({"states": [SAMPLE, SAMPLE, [1]]}))]
+              (4, '{"states": {"a": 1}}'), (5, json.dumps({"states": [vector(), vector(), [1]]})),
+              (5, json.dumps({"states": [vector(), vector(), [1]]}))]
     snaps = spark.createDataFrame(bodies, "snapshot_id long, body string")
     got = {r.snapshot_id: r for r in snapshot_quality(snaps).collect()}
     assert [got[i].states_kind for i in range(1, 6)] == ["null", "missing", "invalid", "other", "array"]
@@ -93,7 +88,7 @@ def test_snapshot_quality_kinds(spark):
 
 def test_ingest_quarantines_and_counts(spark, scratch_dir):
     from flightlens.plans.ingest import run_snapshot_ingest
-    inside = _with(longitude=-74.0, latitude=40.0)
+    inside = vector(longitude=-74.0, latitude=40.0)
     # Poll bodies made up for the test, some deliberately truncated or malformed.
     bodies = [(1, json.dumps({"states": [inside, [1, 2], "x"]})), (2, '{"states": [1,'),
               (3, '{"time": 5}'), (4, json.dumps({"states": [inside]})),
@@ -114,7 +109,7 @@ def test_far_future_times_are_stored(spark, scratch_dir):
     """A time in milliseconds reads as seconds of the year 58000 or so; it is kept like any other."""
     from flightlens.config import BoundingBox
     from flightlens.sinks.tables import append_positions
-    body = json.dumps({"states": [_with(last_contact=1772000003000)]})
+    body = json.dumps({"states": [vector(last_contact=1772000003000)]})
     snaps = spark.createDataFrame([(1, body)], "snapshot_id long, body string")
     rows = positions_from_vectors(decode_vectors(read_snapshots(snaps)), BoundingBox(**EVERYWHERE),
                                   order_cols=("snapshot_id", "slot"))
@@ -126,6 +121,6 @@ def test_far_future_times_are_stored(spark, scratch_dir):
 
 def test_repeated_key_keeps_the_body(spark):
     # A poll body with a repeated key, made up for the test.
-    body = '{"time": 1, "time": 2, "states": [' + json.dumps(SAMPLE) + "]}"
+    body = '{"time": 1, "time": 2, "states": [' + json.dumps(vector()) + "]}"
     snaps = spark.createDataFrame([(1, body)], "snapshot_id long, body string")
     assert decode_vectors(read_snapshots(snaps)).count() == 1
