@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from flightlens.config import ANOMALY_TTL_S, MAX_GAP_S
 from flightlens.functions.geometry import great_circle_m
 from flightlens.functions.time import seconds_between
+from flightlens.operators.encounters import close_encounters as _close_encounters
 from flightlens.operators.kinematics import detect_anomalies
 from flightlens.operators.sequence import forward_fill, with_previous, with_recent_previous
 from flightlens.operators.spatial import classify_sector
-from flightlens.plans.common import positions, sector_grid
+from flightlens.plans.common import positions, sector_grid, vectors
+from flightlens.sources.state_vectors import positions_from_vectors
 
 # Faster than any airliner flies, in metres a second.
 IMPOSSIBLE_SPEED = 400.0
@@ -130,3 +132,9 @@ def aircraft_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("anomalies", F.lit(0)).cast("long").alias("anomalies"),
                     F.coalesce("sectors", F.lit(0)).cast("long").alias("sectors"),
                     "callsigns"))
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which aircraft came closer to each other than standard separation allows, and how close?"""
+    # The stored positions have no altitude, so each is taken from its own vector.
+    return _close_encounters(positions_from_vectors(vectors(spark, data_dir), order_cols=("seq", "baro_altitude")))
