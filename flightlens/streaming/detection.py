@@ -10,11 +10,10 @@ watermark runs on ``least(last_contact, polled_at)``, so a future-dated row
 cannot push it ahead for everyone. Rounding and the threshold record are
 applied outside the state function, so stream and batch share them.
 
-State per aircraft is bounded by the watermark (about two minutes of
-observations, one per second at most). The rows one trigger delivers for an
-aircraft are handled by one task, so a transponder address shared by many
-transmitters costs that task its share of the trigger, not of history; keep
-triggers short (the default is the 10 s poll cadence).
+State is kept per aircraft and time slice and bounded by the watermark (about
+two minutes of observations, one per second at most). A transponder address
+shared by many transmitters therefore spreads over as many groups as one
+trigger holds time slices of it.
 """
 
 from __future__ import annotations
@@ -37,6 +36,9 @@ from flightlens.sinks.tables import append_anomalies
 
 STATE_SCHEMA = ("lc array<long>, seq array<long>, vel array<double>, cs array<string>, "
                 "emitted array<long>")
+# Length of the time slices that state is kept for, in seconds.
+SLICE_S = 600
+
 PAIR_SCHEMA = ("icao24 string, callsign string, prev_velocity double, new_velocity double, "
                "prev_contact timestamp, last_contact timestamp, time_gap_seconds double")
 _PAIR_COLUMNS = ["icao24", "callsign", "prev_velocity", "new_velocity", "prev_contact",
@@ -44,12 +46,14 @@ _PAIR_COLUMNS = ["icao24", "callsign", "prev_velocity", "new_velocity", "prev_co
 
 
 def pair_detector(threshold: float = ACCEL_THRESHOLD, max_gap: float = MAX_GAP_S,
-                  horizon: float = LOOKBACK_S + MAX_GAP_S):
-    """The per-aircraft state function, built as a closure so it ships by value."""
+                  horizon: float = LOOKBACK_S + MAX_GAP_S, slice_s: int = SLICE_S):
+    """The state function of one aircraft's time slice, built as a closure so it ships by value.
+
+    Rows from before the slice only serve as earlier observations; the slice they belong to flags them."""
     max_gap_us = int(max_gap * 1_000_000)
 
     def step(key, pdfs, state):
-        icao24 = key[0]
+        icao24, begins = key[0], key[1] * slice_s * 1_000_000
         if state.hasTimedOut:
             state.remove()
             yield pd.DataFrame(columns=_PAIR_COLUMNS)
@@ -71,7 +75,7 @@ def pair_detector(threshold: float = ACCEL_THRESHOLD, max_gap: float = MAX_GAP_S
         out = []
         for (t0, r0), (t1, r1) in zip(speed, speed[1:]):
             gap_us = t1 - t0
-            if t1 in emitted or gap_us <= 0 or gap_us > max_gap_us:
+            if t1 < begins or t1 in emitted or gap_us <= 0 or gap_us > max_gap_us:
                 continue
             gap = gap_us / 1_000_000
             if abs(r1[1] - r0[1]) / gap > threshold:
@@ -93,8 +97,13 @@ def pair_detector(threshold: float = ACCEL_THRESHOLD, max_gap: float = MAX_GAP_S
 
 
 def streaming_pairs(vectors: DataFrame, threshold: float = ACCEL_THRESHOLD,
-                    max_gap: float = MAX_GAP_S, lookback: float = LOOKBACK_S) -> DataFrame:
-    """Flagged observation pairs from a stream of state vectors."""
+                    max_gap: float = MAX_GAP_S, lookback: float = LOOKBACK_S, slice_s: int = SLICE_S) -> DataFrame:
+    """Flagged observation pairs from a stream of state vectors.
+
+    State is kept per aircraft and time slice. A row within ``max_gap`` of a slice's end is dealt to the next
+    slice too, so no pair is lost, and an address that many transmitters share spreads over many groups
+    however much of its history arrives at once."""
+    slice_of = lambda us: F.floor(us / F.lit(slice_s * 1_000_000)).cast("long")
     rows = (vectors.filter(is_airborne_valid() & in_box(COVERAGE_BOX))
             .select("icao24", "seq", "polled_at",
                     epoch_to_timestamp("last_contact").alias("last_contact"),
@@ -102,10 +111,12 @@ def streaming_pairs(vectors: DataFrame, threshold: float = ACCEL_THRESHOLD,
                     strip_blank_to_null("callsign").alias("callsign"))
             .filter(F.col("last_contact").isNotNull())
             .withColumn("event_time", F.least("last_contact", "polled_at"))
-            .withColumn("lc", F.unix_micros("last_contact")))
+            .withColumn("lc", F.unix_micros("last_contact"))
+            .withColumn("slice", F.explode(F.array_distinct(F.array(
+                slice_of(F.col("lc")), slice_of(F.col("lc") + F.lit(int(max_gap * 1_000_000))))))))
     return (rows.withWatermark("event_time", f"{int(lookback)} seconds")
-            .groupBy("icao24")
-            .applyInPandasWithState(pair_detector(threshold, max_gap, lookback + max_gap),
+            .groupBy("icao24", "slice")
+            .applyInPandasWithState(pair_detector(threshold, max_gap, lookback + max_gap, slice_s),
                                     PAIR_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 

@@ -230,3 +230,17 @@ def test_ingest_stream_drops_expired_history(spark, scratch_dir):
     ingest_batch(spark, snaps, 0, table, f"{scratch_dir}/seen", f"{scratch_dir}/report", log, retention=hour - middle)
     assert 0 < read_stored(spark, table).count() == everything.filter(seconds >= middle).count() < everything.count()
     assert [r.icao24 for r in read_stored(spark, log).collect()] == ["b"]
+
+
+def test_detection_state_is_split_by_time(spark, scratch_dir):
+    """A busy address spreads over its time slices, and pairs across a slice's end are still flagged, once."""
+    from flightlens.streaming.detection import SLICE_S
+    base = int(utc(2026, 3, 2, 10).timestamp())
+    contacts = range(0, 3 * SLICE_S, 5)
+    rows = [(i, utc(2026, 3, 2, 12), "aaa", "CS", base + s, -74.0, 40.0, False, 100.0 if i % 2 else 200.0, 0.0) for i, s in enumerate(contacts)]
+    spark.createDataFrame(rows, VECTOR_SCHEMA).write.parquet(f"{scratch_dir}/vectors")
+    stream = start_detection_stream(spark, stream_table(spark, f"{scratch_dir}/vectors"), f"{scratch_dir}/log", f"{scratch_dir}/checkpoint")
+    stream.awaitTermination()
+    found = read_stored(spark, f"{scratch_dir}/log").select(F.unix_seconds("last_contact") - base).collect()
+    assert sorted(r[0] for r in found) == list(contacts)[1:]
+    assert stream.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] >= 3
