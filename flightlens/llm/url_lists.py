@@ -1,7 +1,8 @@
 """Judge captured URLs by the list entries that were active when they were fetched.
 
 A list's history is a log of entries added and removed. It becomes one validity interval per stay
-on the list; a capture is then held against the entries for its host and the domains above it.
+on the list; each capture is then joined to the entries for its host, the domains above it and the beginnings
+of its path that were active at its fetch time.
 """
 
 from __future__ import annotations
@@ -9,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.frames import free_name, saved
+from flightlens.llm.frames import free_name
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+([^?#]*)"
-INTERVALS = "array<struct<list:string,domain:string,path:string,valid_from:timestamp,valid_until:timestamp>>"
 
 
 def host_of(url: Column) -> Column:
@@ -52,40 +52,48 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     covers its domain, the hosts below it, and paths that start with its own. A URL without a host
     or a capture without a time matches nothing. Captures are kept row for row.
 
-    The entries of a host are gathered once per distinct host, not per capture, and stored, so that
-    the join reads one row per host and adaptive execution can split a busy host's captures.
+    Each distinct URL and time is looked up once. An entry is one row throughout: a domain with very
+    many listed paths only adds the distinct lengths of those paths to what its captures look up.
     """
-    host, listed = free_name(captures, "host"), free_name(captures, "entries")
-    hosted = captures.withColumn(host, host_of(F.col(url_col)))
-    hosts = hosted.select(host).where(F.col(host).isNotNull()).distinct()
+    address, fetched, found = (free_name(captures, name) for name in ("address", "fetched", "found"))
+    asked = captures.select(F.col(url_col).alias("url"), F.col(time_col).alias("at")).where("at is not null").distinct()
+    path = F.regexp_extract("url", PATH, 1)
+    hosted = (asked.withColumn("host", host_of(F.col("url"))).where("host is not null")
+              .select("url", "at", F.explode(parent_domains(F.col("host"))).alias("domain"),
+                      F.when(path == "", "/").otherwise(path).alias("whole")))
     entries = validity_intervals(changes)
-    per_host = saved(hosts.withColumn("domain", F.explode(parent_domains(F.col(host)))).join(entries, "domain")
-                     .groupBy(host).agg(F.collect_list(F.struct("list", "domain", "path", "valid_from", "valid_until"))
-                                           .alias(listed)), "host-entries")
-    path = F.regexp_extract(F.col(url_col), PATH, 1)
-    at = F.col(time_col)
-    active = F.filter(F.coalesce(listed, F.array().cast(INTERVALS)), lambda e: (
-        (e["valid_from"] <= at) & (e["valid_until"].isNull() | (at < e["valid_until"]))
-        & F.when(path == "", "/").otherwise(path).startswith(e["path"])))
-    matched = F.array_sort(F.array_distinct(F.transform(active, lambda e: e["list"])))
-    return (hosted.join(per_host, host, "left").withColumn("matched", matched)
+    lengths = entries.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
+    begun = (hosted.join(lengths, "domain").withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("whole"))
+             .select("url", "at", "domain", F.substring("whole", F.lit(1), F.col("length")).alias("path")))
+    active = begun.join(entries, ["domain", "path"]).where("at >= valid_from and (valid_until is null or at < valid_until)")
+    lists = active.groupBy(F.col("url").alias(address), F.col("at").alias(fetched)).agg(
+        F.array_sort(F.collect_set("list")).alias(found))
+    same = (F.col(url_col) == F.col(address)) & (F.col(time_col) == F.col(fetched))
+    return (captures.join(lists, same, "left")
+            .withColumn("matched", F.coalesce(found, F.array().cast("array<string>")))
             .withColumn("blocked", (F.size("matched") > 0) & ~F.array_contains("matched", allow_list))
             .select(*[c for c in captures.columns if c not in ("matched", "blocked")], "matched", "blocked"))
 
 
 BLOCKED_PAGES_SQL = r"""
-with turns as (
+with log as (
+    select distinct list, lower(domain) as domain, coalesce(path, '/') as path, changed_at, added from changes
+    where list is not null and domain is not null and changed_at is not null and added is not null),
+turns as (
     select *, lead(changed_at) over entry as valid_until from (
         select *, lag(added, 1, false) over (partition by list, domain, path order by changed_at, added desc) as before
-        from changes)
+        from log)
     where added != before
     window entry as (partition by list, domain, path order by changed_at, added desc)),
+seen as (
+    select page_id, fetched_at, rtrim(lower(regexp_extract(url, '//([^/?#:]+)', 1)), '.') as host,
+           coalesce(nullif(regexp_extract(url, '//[^/?#]+([^?#]*)', 1), ''), '/') as path
+    from captures),
 active as (
-    select distinct c.page_id, t.list
-    from captures c join turns t
-      on t.added and c.fetched_at >= t.changed_at and (t.valid_until is null or c.fetched_at < t.valid_until)
-     and ('.' || regexp_extract(lower(c.url), '//([^/?#:]+)', 1)) like ('%.' || t.domain)
-     and regexp_extract(c.url, '//[^/?#]+([^?#]*)', 1) like (t.path || '%'))
+    select distinct s.page_id, t.list
+    from seen s join turns t
+      on t.added and s.fetched_at >= t.changed_at and (t.valid_until is null or s.fetched_at < t.valid_until)
+     and ends_with('.' || s.host, '.' || t.domain) and starts_with(s.path, t.path))
 select c.page_id, coalesce(list_sort(list(a.list) filter (a.list is not null)), []) as matched,
        count(a.list) > 0 and not coalesce(bool_or(a.list = 'allow'), false) as blocked
 from captures c left join active a using (page_id) group by c.page_id

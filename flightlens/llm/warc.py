@@ -32,16 +32,18 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
 
     Pages of one payload (by SHA-256, from LEAST_REVISIT_BYTES bytes on) are stored once: the one
     with the smallest id is the response, the others are revisits that refer to it. A null payload
-    is empty, a null URL leaves out its header. Only digests and ids are shuffled to find revisits;
-    rows that repeat the smallest id are all responses. Ids must be whole numbers.
+    is empty, a null URL leaves out its header. Revisits are found from digests and ids alone and then
+    joined on the page's own id, so a payload that many pages share never meets in one task. Rows that
+    repeat the smallest id are all responses. Ids must be whole numbers.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(payload_col, F.lit("")).alias("payload"))
     described = rows.withColumn("bytes", F.octet_length("payload")).withColumn("digest", F.sha2("payload", 256))
-    first = (described.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("id").alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
-    known = described.join(first, "digest", "left")
-    revisit = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
+    digests = described.where(F.col("bytes") >= LEAST_REVISIT_BYTES).select("id", "digest")
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    revisits = digests.join(first, "digest").where("id != first").distinct()
+    known = described.join(revisits, ["id", "digest"], "left")
+    revisit = F.col("first").isNotNull()
     field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     body = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("payload")))
     record = F.concat(
