@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.time import utc, utc_hour
@@ -165,11 +165,23 @@ def run_snapshot_ingest(spark: SparkSession, snaps: DataFrame, table: str,
     malformed elements are quarantined under ``report/quarantine``, and the
     per-snapshot counts are written to ``report/stats``. With ``batch_id`` both
     go to a folder of that batch, which a retry replaces, and inserted rows are
-    counted from the table, so that a retry reports what the batch first did."""
+    counted from the table, so that a retry reports what the batch first did;
+    ``report/batches`` then gets one row of totals for each attempt, which the
+    append itself counts on its way. A batch must hold no copies for these."""
     parsed = parse_bodies(snaps).persist(StorageLevel.MEMORY_AND_DISK)
     elements = elements_of(parsed)
     decoded = _decode(elements)
-    inserted = _append(spark, _winners(decoded), table)
+    counted = report is not None and batch_id is not None
+    if counted:
+        fetched, kept, new = Observation(), Observation(), Observation()
+        valid = F.count_if(is_airborne_valid() & in_box()).alias("rows")
+        arriving = _decode(elements.observe(fetched, F.count("*").alias("rows"))).observe(kept, valid)
+        inserted = _append(spark, _winners(arriving), table, new)
+        totals = [(name, seen.get["rows"]) for name, seen in (("fetched", fetched), ("kept", kept), ("inserted", new))]
+        (spark.range(1).select(*(F.lit(n).cast("long").alias(name) for name, n in totals))
+         .write.mode("append").parquet(f"{report}/batches/batch_id={batch_id}"))
+    else:
+        inserted = _append(spark, _winners(decoded), table)
     if report is not None:
         bad_bodies = (parsed.groupBy("snapshot_id").agg(F.first("states_kind").alias("kind"))
                       .filter(F.col("kind") != "array")

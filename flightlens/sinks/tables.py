@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.config import RETENTION_S
@@ -86,11 +86,12 @@ def write_table(df: DataFrame, path: str, time_col: str, mode: str = "errorifexi
 
 
 def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, time_col: str,
-                    key: list[str] | None = None) -> DataFrame:
+                    key: list[str] | None = None, inserted: Observation | None = None) -> DataFrame:
     """Append the rows of ``batch`` whose key is absent from the table at
     ``path`` and return them. The new rows are materialised (checkpointed to
     the shared checkpoint folder) before the append, so that the returned
-    frame is not re-evaluated against the grown table."""
+    frame is not re-evaluated against the grown table. ``inserted`` takes their
+    number (``rows``) on the way."""
     key = key or KEY
     stored = read_stored(spark, path)
     candidates = batch.withColumn(PART, epoch_hour(time_col))
@@ -99,15 +100,19 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, time_col:
         hours = [r[0] for r in candidates.select(PART).distinct().collect()]
         stored_keys = stored.filter(F.col(PART).isin(hours)).select(*key, PART)
         candidates = candidates.join(stored_keys, [*key, PART], "left_anti")
-    new = candidates.drop(PART).select(*batch.columns).checkpoint(eager=True)
+    new = candidates.drop(PART).select(*batch.columns)
+    if inserted is not None:
+        new = new.observe(inserted, F.count("*").alias("rows"))
+    new = new.checkpoint(eager=True)
     write_table(new, path, time_col, mode="append")
     return new
 
 
-def append_positions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def append_positions(spark: SparkSession, batch: DataFrame, path: str,
+                     inserted: Observation | None = None) -> DataFrame:
     """Insert positions whose (icao24, last_contact) is not stored; a replay
     inserts nothing. ``batch`` must already be first-write de-duplicated."""
-    return append_new_keys(spark, batch, path, "last_contact")
+    return append_new_keys(spark, batch, path, "last_contact", inserted=inserted)
 
 
 def append_anomalies(spark: SparkSession, evidence: DataFrame, path: str,

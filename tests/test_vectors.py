@@ -86,6 +86,15 @@ def test_snapshot_quality_kinds(spark):
     assert (got[5].elements, got[5].malformed, got[5].repeated) == (3, 1, 1)
 
 
+def test_repeated_elements_compare_numbers_by_value(spark):
+    # Poll bodies made up for the test: the same numbers written in several ways, and strings that only look alike.
+    bodies = [(1, '{"states": [[1500], [1.5e3], [1500.0], [15e2, 1]]}'), (2, '{"states": [[1e-4], [0.0001], [1.25e7], [12500000]]}'),
+              (3, '{"states": [["1.5E3 \\" 2.0"], ["1500 \\" 2"], [1.0], ["1.0"]]}'), (4, '{"states": [[1e30], [1e31], [123456785e-1], [12345678.5]]}'),
+              (5, '{"states": [{"b": 2e0, "a": null}, {"a": null, "b": 2}, true, true, "", "é"]}')]
+    got = snapshot_quality(spark.createDataFrame(bodies, "snapshot_id long, body string")).collect()
+    assert {r.snapshot_id: r.repeated for r in got} == {1: 2, 2: 2, 3: 0, 4: 1, 5: 2}
+
+
 def test_ingest_quarantines_and_counts(spark, scratch_dir):
     from flightlens.plans.ingest import run_snapshot_ingest
     inside = vector(longitude=-74.0, latitude=40.0)
