@@ -3,7 +3,9 @@
 Each hash function is one random projection, kept as an array sorted by projected value. A query
 opens a window around its own projection in every array and widens all windows together (virtual
 rehashing: the next radius reuses the same arrays). A vector met in enough windows is a candidate,
-whose true distance is then computed. Every task indexes its own rows and answers all queries.
+whose true distance is then computed. Widening ends once the neighbours found lie so near that the
+windows would have shown any nearer one, or enough candidates were met where distances hardly differ.
+Every task indexes its own rows and answers all queries.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from flightlens.session import work_path
 NEIGHBOURS = 10
 PROJECTIONS = 64
 COLLISIONS = 0.7
+# At this many times its distance a radius covers a vector in 81 % of the projections on average,
+# so that 98 % of such vectors reach the collision threshold.
+SURE = 1.3
 FIRST_RADIUS, GROWTH, RADII = 0.08, 1.2, 12
 VERIFIED, VERIFIED_SHARE = 300, 0.2
 BLOCK_ROWS = 50_000
@@ -45,38 +50,42 @@ class ProjectionIndex:
         self.order = np.argsort(projected, axis=1).astype(np.int64)
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
 
+        spread = float(np.median(self.sorted[:, -1] - self.sorted[:, 0])) or 1.0
+        self.radii = np.append(spread * FIRST_RADIUS * GROWTH ** np.arange(RADII), np.inf)
+
     def windows(self, queries: np.ndarray) -> np.ndarray:
         """Positions (query, radius, projection, side) at which each query's windows begin and end."""
-        centre = queries @ self.lines
-        spread = float(np.median(self.sorted[:, -1] - self.sorted[:, 0])) or 1.0
-        radii = np.append(spread * FIRST_RADIUS * GROWTH ** np.arange(RADII), np.inf)
+        centre, radii = queries @ self.lines, self.radii
         edges = [np.stack((np.searchsorted(line, c[:, None] - radii), np.searchsorted(line, c[:, None] + radii, "right")), -1)
                  for line, c in zip(self.sorted, centre.T)]
         return np.stack(edges, axis=2)
 
-    def candidates(self, windows: np.ndarray, wanted: int) -> np.ndarray:
-        """Rows met in enough windows, at the first radius that gives ``wanted`` of them."""
+    def verified(self, query_id: int, query: np.ndarray, windows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows met in enough windows, and their distances, up to the radius at which the search may end."""
+        enough = min(len(self.ids), k + 1 + VERIFIED + int(VERIFIED_SHARE * len(self.ids)))
         counts = np.zeros(len(self.ids), np.int64)
+        open_rows = self.ids != query_id
+        rows, apart = np.zeros(0, np.int64), np.zeros(0)
         inner = np.repeat(windows[0, :, :1], 2, axis=1)
-        for outer in windows:
+        for radius, outer in zip(self.radii, windows):
             met = [part for line, (low, high), (left, right) in zip(self.order, inner.tolist(), outer.tolist())
                    for part in (line[left:low], line[high:right])]
             counts += np.bincount(np.concatenate(met), minlength=len(counts))
-            often = np.flatnonzero(counts >= COLLISIONS * PROJECTIONS)
-            if len(often) >= wanted:
+            new = np.flatnonzero((counts >= COLLISIONS * PROJECTIONS) & open_rows)
+            open_rows[new] = False
+            rows = np.concatenate((rows, new))
+            apart = np.concatenate((apart, np.sqrt(((self.data[new] - query) ** 2).sum(axis=1))))
+            if len(rows) >= enough or len(rows) >= k and np.partition(apart, k - 1)[k - 1] * SURE <= radius:
                 break
             inner = outer
-        return often
+        return rows, apart
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids and distances of each query's neighbours."""
-        wanted = min(len(self.ids), k + 1 + VERIFIED + int(VERIFIED_SHARE * len(self.ids)))
         for start in range(0, len(queries), 200):
             part = slice(start, start + 200)
             for query_id, query, windows in zip(query_ids[part], queries[part], self.windows(queries[part])):
-                rows = self.candidates(windows, wanted)
-                rows = rows[self.ids[rows] != query_id]
-                apart = np.sqrt(((self.data[rows] - query) ** 2).sum(axis=1))
+                rows, apart = self.verified(query_id, query, windows, k)
                 best = np.lexsort((self.ids[rows], apart))[:k]
                 yield self.ids[rows[best]], apart[best]
 

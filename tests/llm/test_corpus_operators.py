@@ -15,7 +15,7 @@ from flightlens.llm import chat, jobs, near_duplicates, warc
 from flightlens.llm.components import connected_components
 from flightlens.llm.decontaminate import find_contamination, without_contaminated
 from flightlens.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
-from flightlens.llm.nearest import nearest_neighbours
+from flightlens.llm.nearest import ProjectionIndex, nearest_neighbours
 from flightlens.llm.url_lists import judge_captures, validity_intervals
 from flightlens.session import work_path
 from tests.conftest import data_root
@@ -164,6 +164,23 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert found.query_id.nunique() == (ids % 100 == 0).sum()
 
 
+def test_clustered_vectors_need_few_distances():
+    """Made-up clusters of 100 vectors: under a tenth of all rows is verified, and hardly a neighbour is lost."""
+    random = np.random.default_rng(3)
+    data = np.repeat(random.normal(size=(60, 48)), 100, axis=0) + 0.1 * random.normal(size=(6000, 48))
+    ids = np.arange(len(data))
+    index, asked = ProjectionIndex(ids, data), ids[::40]
+    seen = hits = 0
+    for query, windows in zip(asked, index.windows(data[asked])):
+        rows, apart = index.verified(query, data[query], windows, 10)
+        exact = np.sqrt(((data - data[query]) ** 2).sum(axis=1))
+        assert query not in rows and np.allclose(apart, exact[rows])
+        seen += len(rows)
+        hits += len(set(rows[np.argsort(apart)[:10]]) & set(np.argsort(exact)[1:11]))
+    assert seen < 0.1 * len(asked) * len(data)
+    assert hits >= 0.95 * 10 * len(asked)
+
+
 def test_neighbours_leave_out_unusable_vectors(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [1.0, None]), (6, [1.0, 0.0]), (5, [1.0, 0.0]), (None, [1.0, 1.0])]
