@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightlens.session import work_path
 
@@ -27,6 +28,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_last_text(docs: DataFrame, text_col: str, keep: list[str] | None, results: tuple[str, ...]) -> tuple[DataFrame, StructType]:
+    """The columns ``keep`` (default: all but the text) without those named like a result, then the text as
+    the last column; and the schema of the kept ones."""
+    kept = docs.select(*[c for c in (docs.columns if keep is None else keep) if c not in (text_col, *results)])
+    return docs.select(*kept.columns, F.col(text_col).alias(free_name(kept, "text"))), kept.schema
+
+
 def bounded_sample(df: DataFrame, stratum: str, place: Column, most: int, shares: int = 16) -> DataFrame:
     """At most ``most`` rows of each stratum, those with the smallest ``place`` (a hash) in each of equal shares.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.frames import bounded_sample
+from flightlens.llm.frames import bounded_sample, with_last_text
 from flightlens.llm.words import CHAR_BASE, char_codes, mix, slices, span_hashes
 
 BITS = 18
@@ -121,7 +121,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
 def _scored(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = score_texts([t or "" for t in batch.column("text").to_pylist()], weights)
+        scores = score_texts([t or "" for t in batch.columns[-1].to_pylist()], weights)
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], "score"])
 
 
@@ -130,6 +130,5 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
 
     A null text scores as an empty one, by the bias alone. A kept column named ``score`` is replaced.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, "text", "score")]
-    source = docs.select(*kept, F.col(text_col).alias("text"))
-    return source.mapInArrow(lambda batches: _scored(batches, weights), source.drop("text").schema.add("score", "double"))
+    source, schema = with_last_text(docs, text_col, keep, ("score",))
+    return source.mapInArrow(lambda batches: _scored(batches, weights), schema.add("score", "double"))

@@ -20,9 +20,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from flightlens.llm.frames import with_last_text
+
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -147,7 +148,7 @@ SPANS = ArrayType(StructType().add("start", "integer").add("end", "integer").add
 def _scanned(batches: Iterable[pa.RecordBatch], least_guesses: float, redacted: bool) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
     for batch in batches:
-        texts = batch.column("text").to_pylist()
+        texts = batch.columns[-1].to_pylist()
         spans = [find_secrets(t or "", least_guesses) for t in texts]
         columns, names = [*batch.columns[:-1]], batch.schema.names[:-1]
         columns.append(pa.array([[dict(zip(("start", "end", "kind"), s)) for s in row] for row in spans], kind))
@@ -162,10 +163,8 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
 
     A null text has no spans and stays null. A kept column named like a result is replaced by it.
     """
-    results = ("secret_spans", "redacted")
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, "text", *results)]
-    source = docs.select(*kept, F.col(text_col).alias("text"))
-    schema = source.drop("text").schema.add("secret_spans", SPANS)
+    source, schema = with_last_text(docs, text_col, keep, ("secret_spans", "redacted"))
+    schema = schema.add("secret_spans", SPANS)
     if redacted:
         schema = schema.add("redacted", "string")
     return source.mapInArrow(lambda batches: _scanned(batches, least_guesses, redacted), schema)

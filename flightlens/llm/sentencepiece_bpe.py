@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from flightlens.llm.frames import with_last_text
 
 SPACE = "▁"
 REMEMBERED_WORDS = 500_000
@@ -130,7 +131,7 @@ def _round_trip(batches: Iterable[pa.RecordBatch], model_file: str) -> Iterator[
     tokens = encoder(model_file)
     for batch in batches:
         start, size, packed, decoded = 0, 0, [], []
-        for at, text in enumerate(batch.column("text"), 1):
+        for at, text in enumerate(batch.columns[-1], 1):
             packed.append(tokens.encode(text.as_py() or ""))
             decoded.append(tokens.decode(packed[-1]))
             size += len(decoded[-1])
@@ -148,7 +149,6 @@ def encode_and_decode(docs: DataFrame, model_file: str, text_col: str = "text",
     32-bit integers, the layout of training shards; ``decoded`` is the text read back from them.
     A null text counts as empty. A kept column named like a result is replaced by it.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, "packed_ids", "decoded", "text")]
-    source = docs.select(*kept, F.col(text_col).alias("text"))
-    schema = source.drop("text").schema.add("packed_ids", "binary").add("decoded", "string")
+    source, schema = with_last_text(docs, text_col, keep, ("packed_ids", "decoded"))
+    schema = schema.add("packed_ids", "binary").add("decoded", "string")
     return source.mapInArrow(lambda batches: _round_trip(batches, model_file), schema)

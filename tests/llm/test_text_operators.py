@@ -170,6 +170,17 @@ def test_guessed_password_is_whole_where_another_secret_covers_a_part():
     assert secret_scan.redact(text, spans) == "[SECRET] and [SECRET]"
 
 
+def test_a_column_named_text_stays_where_the_texts_have_another_name(spark):
+    # The credential is made up for the test.
+    docs = spark.createDataFrame([(1, "title", 'password: "v9$Kq2!xLz"'), (2, None, None)], "id int, text string, body string")
+    model = jobs.piece_model()
+    for found in (secret_scan.scan_secrets(docs, "body", redacted=True), encode_and_decode(docs, model, "body"),
+                  quality.score_quality(docs, np.zeros(1 << quality.BITS), "body")):
+        assert found.columns[:2] == ["id", "text"]
+        assert [r.text for r in found.orderBy("id").collect()] == ["title", None]
+    assert secret_scan.scan_secrets(docs, "body", redacted=True).orderBy("id").first().redacted == 'password: "[SECRET]"'
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_secret_digests(spark, name):
     folder = os.path.join(data_root(), name)
